@@ -176,3 +176,22 @@ def reconcile(
         )
         .select(*REPORT_COLUMNS)
     )
+
+
+def reconcile_pastes(exports: DataFrame, flag_unrequested: bool = False, strip_leading_zeros: bool = False) -> DataFrame:
+    """The report of runs delivered as raw pastes, leaving out runs that fail validation.
+
+    Per run and side only the file with the latest exported_at counts,
+    whatever order files landed in; its data lines are the current lines.
+    """
+    from loadrecon.sources import exports as pastes
+
+    invalid = pastes.validate_exports(exports).select("run_id")
+    latest = pastes.latest_files(exports).join(invalid, "run_id", "left_anti")
+    parsed = pastes.read_exports(latest)
+    return reconcile(
+        pastes.conform_request_lines(parsed),
+        pastes.conform_load_lines(parsed),
+        flag_unrequested=flag_unrequested,
+        strip_leading_zeros=strip_leading_zeros,
+    )

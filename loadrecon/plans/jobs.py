@@ -16,6 +16,7 @@ from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import fresh_output_dir
 from loadrecon.sinks.report_tables import write_report
+from loadrecon.sources import exports as pastes
 from loadrecon.sources import tables
 
 META_COLUMNS = ["project", "load_sheet"]
@@ -166,3 +167,40 @@ def priority_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def requested_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.requested_items(report_of(spark, tables_dir))
+
+
+# --- raw pastes --------------------------------------------------------------------------------
+
+
+def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "exports")
+
+
+def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pastes.read_exports(_exports(spark, tables_dir))
+
+
+def conform_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pastes.conform_request_lines(read_exports(spark, tables_dir))
+
+
+def conform_load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pastes.conform_load_lines(read_exports(spark, tables_dir))
+
+
+def validate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pastes.validate_exports(_exports(spark, tables_dir))
+
+
+def late_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pastes.late_exports(_exports(spark, tables_dir))
+
+
+def reconcile_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report of the pasted runs; invalid runs go to a quarantine table with their problems."""
+    exports = _exports(spark, tables_dir)
+    out = fresh_output_dir(spark, "reconcile_exports")
+    pastes.validate_exports(exports).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    report = rec.reconcile_pastes(exports)
+    report.sortWithinPartitions("run_id").write.mode("errorifexists").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
