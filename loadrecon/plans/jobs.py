@@ -9,18 +9,25 @@ back, which also cuts the lineage for anything built on top.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loadrecon.operators import cleaning, current, reconcile as rec, summary
+from loadrecon.operators import cleaning, current, outbox, reconcile as rec, summary
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import fresh_output_dir
 from loadrecon.sinks.report_tables import write_report
 from loadrecon.sources import exports as pastes
+from loadrecon.sources import manifests as stored_manifests
+from loadrecon.sources import recipients as allow_list
 from loadrecon.sources import tables
 
 META_COLUMNS = ["project", "load_sheet"]
 
+# Evaluation time of the retention listing when the caller gives none.
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def _request_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.current_lines(tables.request_lines(spark, tables_dir), cleaning.REQUEST_COLUMNS)
@@ -204,3 +211,97 @@ def reconcile_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = rec.reconcile_pastes(exports)
     report.sortWithinPartitions("run_id").write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
+
+
+# --- recipients, names and manifests -----------------------------------------------------------
+
+
+def _routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "routing")
+
+
+def read_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return allow_list.read_recipients(tables.read_table(spark, tables_dir, "allowed_recipients"))
+
+
+def authorize_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.authorize_recipients(_routing(spark, tables_dir), read_recipients(spark, tables_dir))
+
+
+def recipient_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.recipient_coverage(_routing(spark, tables_dir), read_recipients(spark, tables_dir))
+
+
+def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = report_of(spark, tables_dir)
+    return outbox.artifact_names(summaries_of(report, spark, tables_dir), _routing(spark, tables_dir))
+
+
+def artifact_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _names(spark, tables_dir).select("run_id", "file_name", "manifest_name", "body_name")
+
+
+def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.build_manifests(_names(spark, tables_dir), authorize_recipients(spark, tables_dir))
+
+
+def unrouted_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = report_of(spark, tables_dir)
+    return outbox.unrouted_runs(
+        summary.run_kpis(report), _routing(spark, tables_dir), authorize_recipients(spark, tables_dir)
+    )
+
+
+def report_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.report_latency(latest_exports(spark, tables_dir), _routing(spark, tables_dir))
+
+
+# --- the stored outbox -------------------------------------------------------------------------
+
+
+def _outbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "outbox_files")
+
+
+def read_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_manifests.read_manifests(_outbox_files(spark, tables_dir))
+
+
+def malformed_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_manifests.malformed_manifests(_outbox_files(spark, tables_dir))
+
+
+def pending_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.pending_deliveries(read_manifests(spark, tables_dir))
+
+
+def _ready(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.deliveries_ready(pending_deliveries(spark, tables_dir), _outbox_files(spark, tables_dir))
+
+
+def deliveries_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ready(spark, tables_dir).select(
+        "path", "recipient", "subject", "body", "attachment_name", "attachment", "ready"
+    )
+
+
+def daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.daily_deliveries(_ready(spark, tables_dir))
+
+
+def expired_artifacts(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = outbox.RETENTION_DAYS
+) -> DataFrame:
+    return outbox.expired_artifacts(_outbox_files(spark, tables_dir), as_of, days)
+
+
+def outbox_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.outbox_consistency(_outbox_files(spark, tables_dir))
+
+
+def overwritten_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.overwritten_artifacts(_outbox_files(spark, tables_dir))
+
+
+def early_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbox.early_manifests(pending_deliveries(spark, tables_dir), _outbox_files(spark, tables_dir))

@@ -117,8 +117,9 @@ summaries AS (
 """
 
 
-def _with(select: str) -> str:
-    return f"WITH {CURRENT_LINES}\n{select}"
+def _with(select: str, more_ctes: str = "") -> str:
+    ctes = CURRENT_LINES.rstrip() + (",\n" + more_ctes.strip() if more_ctes else "")
+    return f"WITH {ctes}\n{select}"
 
 
 RECONCILED_REPORT = _with("SELECT * FROM report")
@@ -199,3 +200,146 @@ GROUP BY run_id"""
 
 
 LATEST_EXPORTS = _latest("request_lines", "request") + "\nUNION ALL\n" + _latest("load_lines", "loaded")
+
+
+RECIPIENTS = f"""
+WITH r AS (SELECT line_no, {_strip('line')} AS recipient FROM allowed_recipients)
+SELECT line_no, recipient FROM r WHERE recipient <> '' AND NOT starts_with(recipient, '#') AND contains(recipient, '@')"""
+
+AUTHORIZED_RECIPIENTS = f"""
+WITH allowed AS ({RECIPIENTS})
+SELECT run_id, recipient FROM routing WHERE recipient IN (SELECT recipient FROM allowed)"""
+
+RECIPIENT_COVERAGE = f"""
+WITH allowed AS ({RECIPIENTS})
+SELECT recipient, count(*) AS runs,
+       coalesce(recipient IN (SELECT recipient FROM allowed), false) AS authorised
+FROM routing GROUP BY recipient"""
+
+_STAMP = "strftime(generated_at, '%Y%m%d_%H%M%S')"
+_NAMES = f"""
+names AS (
+  SELECT s.run_id, s.project, s.load_sheet, r.generated_at,
+    'Conciliacion_' || translate(s.project, ' /\\', '_--') || '_' || translate(s.load_sheet, ' /\\', '_--')
+      || '_' || {_STAMP} AS stem
+  FROM summaries s JOIN routing r USING (run_id))"""
+
+ARTIFACT_NAMES = _with(
+    """SELECT run_id, stem || '.csv' AS file_name, stem || '_metadata.json' AS manifest_name,
+       stem || '_email.html' AS body_name FROM names""",
+    _NAMES,
+)
+
+MANIFESTS = _with(
+    """SELECT n.run_id,
+  strftime(generated_at, '%Y-%m-%dT%H:%M:%S')
+    || CASE WHEN microsecond(generated_at) % 1000000 <> 0
+            THEN '.' || lpad(CAST(microsecond(generated_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+    AS fecha_generacion,
+  stem || '.csv' AS nombre_archivo, 'informes/' || stem || '.csv' AS ruta_archivo,
+  project AS obra, load_sheet AS hoja_carga, a.recipient AS correo_destino,
+  a.recipient IS NOT NULL AS enviar_correo
+FROM names n LEFT JOIN authorized a USING (run_id)""",
+    f"""{_NAMES.strip()},
+allowed AS ({RECIPIENTS}),
+authorized AS (SELECT run_id, recipient FROM routing WHERE recipient IN (SELECT recipient FROM allowed))""",
+)
+
+UNROUTED_RUNS = _with(
+    """SELECT s.run_id, CASE WHEN r.run_id IS NULL THEN 'no_routing' WHEN r.recipient IS NULL THEN 'no_recipient'
+                      ELSE 'not_authorised' END AS reason
+FROM (SELECT DISTINCT run_id FROM report) s LEFT JOIN routing r USING (run_id)
+WHERE s.run_id NOT IN (SELECT run_id FROM authorized)""",
+    f"""allowed AS ({RECIPIENTS}),
+authorized AS (SELECT run_id, recipient FROM routing WHERE recipient IN (SELECT recipient FROM allowed))""",
+)
+
+REPORT_LATENCY = f"""
+WITH latest AS ({LATEST_EXPORTS}),
+per_run AS (SELECT run_id, max(current_exported_at) AS latest_export_at FROM latest GROUP BY run_id)
+SELECT run_id, latest_export_at, generated_at,
+       CAST(floor((epoch_us(generated_at) - epoch_us(latest_export_at)) / 1e6) AS BIGINT) AS latency_seconds
+FROM per_run JOIN routing USING (run_id)"""
+
+_TEXT_KEYS = ["fecha_generacion", "nombre_archivo", "ruta_archivo", "obra", "hoja_carga", "correo_destino"]
+_MANIFEST_ROWS = (
+    "SELECT path, modified_at, "
+    + ", ".join(
+        f"CASE WHEN json_type(content, '$.{k}') = 'VARCHAR' THEN content ->> '$.{k}' END AS {k}" for k in _TEXT_KEYS
+    )
+    + ", CASE WHEN json_type(content, '$.enviar_correo') = 'BOOLEAN' "
+    "THEN CAST(content ->> '$.enviar_correo' AS BOOLEAN) END AS enviar_correo "
+    "FROM outbox_files WHERE ends_with(path, '_metadata.json') AND json_valid(content) "
+    "AND json_type(content) = 'OBJECT'"
+)
+
+MANIFEST_ROWS = _MANIFEST_ROWS
+
+MALFORMED_MANIFESTS = """
+SELECT path, modified_at,
+  CASE WHEN NOT coalesce(json_valid(content) AND json_type(content) = 'OBJECT', false) THEN 'unparseable'
+       ELSE 'missing_key' END AS reason
+FROM outbox_files WHERE ends_with(path, '_metadata.json')
+  AND NOT coalesce(json_valid(content) AND json_type(content) = 'OBJECT'
+      AND json_exists(content, '$.fecha_generacion') AND json_exists(content, '$.nombre_archivo')
+      AND json_exists(content, '$.ruta_archivo') AND json_exists(content, '$.obra')
+      AND json_exists(content, '$.hoja_carga') AND json_exists(content, '$.correo_destino')
+      AND json_exists(content, '$.enviar_correo'), false)"""
+
+_PENDING = f"""
+pending AS (
+  SELECT path, modified_at, correo_destino AS recipient,
+    'Informe de Conciliación - ' || coalesce(obra, '') || ' - Hoja ' || coalesce(hoja_carga, '') AS subject,
+    nombre_archivo AS attachment_name, ruta_archivo AS attachment_path,
+    'informes/' || regexp_replace(nombre_archivo, '\\.(csv|xlsx)$', '_email.html') AS body_path
+  FROM ({_MANIFEST_ROWS}) m
+  WHERE modified_at = (SELECT max(modified_at) FROM ({_MANIFEST_ROWS}) m2 WHERE m2.path = m.path)
+    AND enviar_correo),
+latest AS (SELECT path, max(modified_at) AS modified_at, arg_max(content, modified_at) AS content
+           FROM outbox_files GROUP BY path),
+ready AS (
+  SELECT p.*, b.content AS body, a.content AS attachment,
+         p.recipient IS NOT NULL AND b.content IS NOT NULL AND a.content IS NOT NULL AS ready
+  FROM pending p LEFT JOIN latest b ON b.path = p.body_path LEFT JOIN latest a ON a.path = p.attachment_path)"""
+
+PENDING_DELIVERIES = f"WITH {_PENDING.strip()}\nSELECT * FROM pending"
+
+DELIVERIES_READY = (
+    f"WITH {_PENDING.strip()}\n"
+    "SELECT path, recipient, subject, body, attachment_name, attachment, ready FROM ready"
+)
+
+DAILY_DELIVERIES = (
+    f"WITH {_PENDING.strip()}\n"
+    "SELECT CAST(modified_at AS DATE) AS day, recipient, count(*) AS deliveries, count(*) FILTER (WHERE ready) AS ready "
+    "FROM ready GROUP BY ALL"
+)
+
+EARLY_MANIFESTS = (
+    f"WITH {_PENDING.strip()},\nfirst AS (SELECT path, min(modified_at) AS first_at FROM outbox_files GROUP BY path)\n"
+    "SELECT p.path, p.body_path, CAST(floor((epoch_us(b.first_at) - epoch_us(m.first_at)) / 1000) AS BIGINT) AS lag_ms "
+    "FROM pending p JOIN first m ON m.path = p.path JOIN first b ON b.path = p.body_path WHERE b.first_at > m.first_at"
+)
+
+EXPIRED_ARTIFACTS = """
+SELECT path, max(modified_at) AS modified_at,
+  CAST(floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(max(modified_at))) / 86400e6) AS BIGINT) AS age_days
+FROM outbox_files GROUP BY path
+HAVING floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(max(modified_at))) / 86400e6) > 10"""
+
+OVERWRITTEN_ARTIFACTS = """
+SELECT path, count(*) AS versions, min(modified_at) AS first_modified_at, max(modified_at) AS last_modified_at
+FROM outbox_files GROUP BY path HAVING count(*) > 1"""
+
+OUTBOX_CONSISTENCY = """
+WITH names AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS name FROM outbox_files),
+typed AS (
+  SELECT name, CASE WHEN ends_with(name, '_metadata.json') THEN '_metadata.json'
+                    WHEN ends_with(name, '_email.html') THEN '_email.html'
+                    WHEN ends_with(name, '.csv') THEN '.csv' WHEN ends_with(name, '.xlsx') THEN '.xlsx' END AS suffix
+  FROM names WHERE NOT starts_with(name, '~$')),
+stems AS (SELECT left(name, length(name) - length(suffix)) AS stem, suffix FROM typed WHERE suffix IS NOT NULL)
+SELECT stem, bool_or(suffix = '_metadata.json') AS has_manifest, bool_or(suffix = '_email.html') AS has_body,
+       bool_or(suffix IN ('.csv', '.xlsx')) AS has_attachment
+FROM stems GROUP BY stem
+HAVING NOT (bool_or(suffix = '_metadata.json') AND bool_or(suffix = '_email.html') AND bool_or(suffix IN ('.csv', '.xlsx')))"""

@@ -40,3 +40,47 @@ def test_job_matches_reference_sql(spark, folder, job, query):
     expected = duck(tables_dir).execute(query).df()
     expected.columns = got.columns
     assert_same_rows(got, expected)
+
+
+OUTBOX_CASES = [
+    ("read_recipients", sql.RECIPIENTS),
+    ("authorize_recipients", sql.AUTHORIZED_RECIPIENTS),
+    ("recipient_coverage", sql.RECIPIENT_COVERAGE),
+    ("artifact_names", sql.ARTIFACT_NAMES),
+    ("unrouted_runs", sql.UNROUTED_RUNS),
+    ("report_latency", sql.REPORT_LATENCY),
+    ("read_manifests", sql.MANIFEST_ROWS),
+    ("malformed_manifests", sql.MALFORMED_MANIFESTS),
+    ("pending_deliveries", sql.PENDING_DELIVERIES),
+    ("deliveries_ready", sql.DELIVERIES_READY),
+    ("daily_deliveries", sql.DAILY_DELIVERIES),
+    ("early_manifests", sql.EARLY_MANIFESTS),
+    ("expired_artifacts", sql.EXPIRED_ARTIFACTS),
+    ("overwritten_artifacts", sql.OVERWRITTEN_ARTIFACTS),
+    ("outbox_consistency", sql.OUTBOX_CONSISTENCY),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,query", OUTBOX_CASES, ids=[c[0] for c in OUTBOX_CASES])
+def test_outbox_job_matches_reference_sql(spark, folder, job, query):
+    tables_dir = data_dir(folder)
+    got = getattr(jobs, job)(spark, tables_dir)
+    expected = duck(tables_dir).execute(query).df()
+    expected.columns = got.columns
+    assert_same_rows(got, expected)
+
+
+def test_build_manifests_matches_reference_sql(spark):
+    import json
+
+    tables_dir = data_dir("sf0.01")
+    got = jobs.build_manifests(spark, tables_dir)
+    expected = duck(tables_dir).execute(sql.MANIFESTS).df()
+    fields = got.drop("json")
+    expected.columns = fields.columns
+    assert_same_rows(fields, expected)
+    for row in got.select("json", *sql._TEXT_KEYS, "enviar_correo").collect():
+        parsed = json.loads(row["json"])
+        assert list(parsed) == sql._TEXT_KEYS + ["enviar_correo"]
+        assert parsed == {k: row[k] for k in parsed}
