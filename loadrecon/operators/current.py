@@ -84,3 +84,54 @@ def duplicate_ingestions(request_lines: DataFrame, load_lines: DataFrame) -> Dat
         )
 
     return of(request_lines, "request").unionByName(of(load_lines, "loaded"))
+
+
+def previous_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows of each run's previous export (the latest earlier one), else of its current export."""
+    times = lines.select("run_id", "exported_at").distinct()
+    latest = times.groupBy("run_id").agg(F.max("exported_at").alias("latest_at"))
+    earlier = (
+        times.join(latest, "run_id")
+        .filter(F.col("exported_at") < F.col("latest_at"))
+        .groupBy("run_id")
+        .agg(F.max("exported_at").alias("previous_at"))
+    )
+    chosen = latest.join(earlier, "run_id", "left").select(
+        "run_id", F.coalesce("previous_at", "latest_at").alias("exported_at")
+    )
+    wanted = lines.select(*KEY, *[c for c in columns if c not in KEY])
+    return wanted.join(chosen, ["run_id", "exported_at"], "left_semi").distinct()
+
+
+def reexported_runs(request_lines: DataFrame, load_lines: DataFrame) -> DataFrame:
+    """run_id of runs with more than one export on either side."""
+    per_side = [
+        t.select("run_id", "exported_at").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+        for t in (request_lines, load_lines)
+    ]
+    return per_side[0].unionByName(per_side[1]).filter(F.col("n") > 1).select("run_id").distinct()
+
+
+def report_changes(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
+    """Rows whose status, requested or loaded units differ between two reports, or that exist in one only."""
+    key = ["run_id", "item_code", "product_name"]
+    old = old_report.select(*key, *[F.col(c).alias(f"old_{c}") for c in ("status", "requested_qty", "loaded_qty")])
+    new = new_report.select(*key, *[F.col(c).alias(f"new_{c}") for c in ("status", "requested_qty", "loaded_qty")])
+    changed = (
+        ~F.col("old_status").eqNullSafe(F.col("new_status"))
+        | ~F.col("old_requested_qty").eqNullSafe(F.col("new_requested_qty"))
+        | ~F.col("old_loaded_qty").eqNullSafe(F.col("new_loaded_qty"))
+    )
+    return (
+        old.join(new, key, "full_outer")
+        .filter(changed)
+        .select(
+            *key,
+            "old_status",
+            "new_status",
+            "old_requested_qty",
+            "new_requested_qty",
+            "old_loaded_qty",
+            "new_loaded_qty",
+        )
+    )

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadrecon.operators import cleaning, current, outbox, reconcile as rec, summary
+from loadrecon.operators import analytics, cleaning, current, outbox, quality, reconcile as rec, summary
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import fresh_output_dir
@@ -305,3 +305,95 @@ def overwritten_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def early_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox.early_manifests(pending_deliveries(spark, tables_dir), _outbox_files(spark, tables_dir))
+
+
+# --- data quality ------------------------------------------------------------------------------
+
+
+def status_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.status_label_variants(tables.load_lines(spark, tables_dir))
+
+
+def code_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.code_quality(_request_current(spark, tables_dir), _load_current(spark, tables_dir))
+
+
+def bad_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bad_quantities(_request_current(spark, tables_dir), _load_current(spark, tables_dir))
+
+
+def negative_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.negative_loads(_credited(spark, tables_dir))
+
+
+def name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.name_conflicts(_request_current(spark, tables_dir))
+
+
+def nameless_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.nameless_request_lines(_request_current(spark, tables_dir))
+
+
+def unselected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unselected_lines(_load_current(spark, tables_dir))
+
+
+def multi_sheet_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.multi_sheet_runs(_load_current(spark, tables_dir, META_COLUMNS), metadata_of(spark, tables_dir))
+
+
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows that changed between each re-exported run's previous and current export."""
+    request, load = tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir)
+    runs = current.reexported_runs(request, load)
+
+    def of(select_lines) -> DataFrame:
+        req = select_lines(request, cleaning.REQUEST_COLUMNS).join(runs, "run_id", "left_semi")
+        ld = select_lines(load, cleaning.LOAD_COLUMNS).join(runs, "run_id", "left_semi")
+        return rec.reconcile(req, ld)
+
+    return current.report_changes(of(current.previous_lines), of(current.current_lines))
+
+
+# --- rollups across runs -----------------------------------------------------------------------
+
+
+def site_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.site_fulfilment(summaries_of(report_of(spark, tables_dir), spark, tables_dir))
+
+
+def monthly_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_fulfilment(report_of(spark, tables_dir), latest_exports(spark, tables_dir))
+
+
+def item_shortfall_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.item_shortfall_ranking(report_of(spark, tables_dir))
+
+
+def chronic_pending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.chronic_pending_items(report_of(spark, tables_dir), metadata_of(spark, tables_dir))
+
+
+def site_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.site_item_totals(report_of(spark, tables_dir), metadata_of(spark, tables_dir))
+
+
+def substitution_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.substitution_matrix(substitution_pairs(spark, tables_dir))
+
+
+def unrequested_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.unrequested_loads(report_of(spark, tables_dir))
+
+
+def pallet_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.pallet_contents(selected_lines(spark, tables_dir))
+
+
+def approx_site_item_variety(spark: SparkSession, tables_dir: str) -> DataFrame:
+    load_runs = _load_current(spark, tables_dir).select("run_id").distinct()
+    return analytics.approx_site_item_variety(metadata_of(spark, tables_dir), load_runs, _credited(spark, tables_dir))
+
+
+def approx_fulfilment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_fulfilment_quantiles(summaries_of(report_of(spark, tables_dir), spark, tables_dir))
