@@ -19,14 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadrecon.functions.text import parse_quantity
-from loadrecon.operators.cleaning import code_key, credited_lines, selected_lines, substitution_lines
-from loadrecon.operators.substitutions import (
-    ordered_join,
-    substitution_label,
-    substitution_pairs,
-    substitution_summary,
-)
+from loadrecon.functions.text import format_quantity, parse_quantity
+from loadrecon.operators.cleaning import code_key, credited_lines, selected_lines
+from loadrecon.operators.substitutions import ordered_join, substitution_label
 from loadrecon.schema import (
     COMPLETE,
     EXCESS,
@@ -59,33 +54,66 @@ def requested_totals(request_current: DataFrame, strip_zeros: bool = False) -> D
     )
 
 
-def loaded_aggregates(credited: DataFrame) -> DataFrame:
-    """run_id, credit_code, loaded_qty, pallets in two chained aggregations.
+def credited_units(credited: DataFrame) -> DataFrame:
+    """run_id, credit_code, item_code, pallet_id, quantity, first_line: units per pallet and shipped code."""
+    return credited.groupBy("run_id", "credit_code", "item_code", "pallet_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.min("line_no").alias("first_line"),
+    )
+
+
+def _first_seen(entries: Column) -> Column:
+    """Distinct pallet ids from (first_line, pallet_id) structs, in order of first line."""
+    return F.array_distinct(F.transform(F.array_sort(entries), lambda x: x["pallet_id"]))
 
-    The first reduces every (run, credit code, pallet) to its units and first
-    line, so the second only sees distinct pallets. pallets joins the non-null
-    pallet ids in order of first appearance; '' when all lines lack a pallet.
+
+def load_side(load_current: DataFrame, strip_zeros: bool = False) -> DataFrame:
+    """run_id, item_code (the credited code), loaded_qty, pallets, substituted_qty, details.
+
+    One chain of aggregates over the selected lines, each coarser than the
+    last and each partial before its shuffle: per (run, credit code, shipped
+    code, pallet), then per shipped code, then per credit code. A line is a
+    substitute exactly when its credit code differs from its own code, so
+    totals, pallet order and substitutes come out of the same pass.
     """
-    per_pallet = credited.groupBy("run_id", "credit_code", "pallet_id").agg(
+    units = credited_units(credited_lines(selected_lines(load_current, strip_zeros)))
+    pallet = F.when(F.col("pallet_id").isNotNull(), F.struct("first_line", "pallet_id"))
+    per_code = units.groupBy("run_id", "credit_code", "item_code").agg(
         F.sum("quantity").alias("quantity"),
-        F.min("line_no").alias("first_line"),
+        F.collect_list(pallet).alias("pallets"),
     )
-    pallet = F.when(F.col("pallet_id").isNotNull(), F.col("pallet_id"))
-    return per_pallet.groupBy("run_id", "credit_code").agg(
-        F.sum("quantity").alias("loaded_qty"),
-        F.coalesce(ordered_join(pallet, F.col("first_line"), ", "), F.lit("")).alias("pallets"),
+    is_sub = F.col("item_code") != F.col("credit_code")
+    entry = F.concat(F.col("item_code"), F.lit(" ("), format_quantity("quantity"), F.lit(")"))
+    details = ordered_join(F.when(is_sub, entry), F.col("item_code"), ", ")
+    return (
+        per_code.groupBy("run_id", "credit_code")
+        .agg(
+            F.sum("quantity").alias("loaded_qty"),
+            F.array_join(_first_seen(F.flatten(F.collect_list("pallets"))), ", ").alias("pallets"),
+            F.sum(F.when(is_sub, F.col("quantity"))).alias("substituted_qty"),
+            details.alias("details"),
+        )
+        .select(
+            "run_id",
+            F.col("credit_code").alias("item_code"),
+            "loaded_qty",
+            "pallets",
+            "substituted_qty",
+            F.when(F.col("substituted_qty").isNotNull(), F.col("details")).alias("details"),
+        )
     )
 
 
-def load_side(load_current: DataFrame, strip_zeros: bool = False) -> DataFrame:
-    """run_id, item_code (the credited code), loaded_qty, pallets, substituted_qty, details."""
-    credited = credited_lines(selected_lines(load_current, strip_zeros))
-    totals = loaded_aggregates(credited)
-    subs = substitution_summary(substitution_pairs(substitution_lines(credited))).withColumnRenamed(
-        "original_code", "credit_code"
+def loaded_aggregates(credited: DataFrame) -> DataFrame:
+    """run_id, credit_code, loaded_qty, pallets: totals per credited code and its pallets in first-seen order."""
+    pallet = F.when(F.col("pallet_id").isNotNull(), F.struct("first_line", "pallet_id"))
+    per_pallet = credited.groupBy("run_id", "credit_code", "pallet_id").agg(
+        F.sum("quantity").alias("quantity"), F.min("line_no").alias("first_line")
+    )
+    return per_pallet.groupBy("run_id", "credit_code").agg(
+        F.sum("quantity").alias("loaded_qty"),
+        F.array_join(_first_seen(F.collect_list(pallet)), ", ").alias("pallets"),
     )
-    # Every substituted original is also a credit code, so a left join keeps all substitutes.
-    return totals.join(subs, ["run_id", "credit_code"], "left").withColumnRenamed("credit_code", "item_code")
 
 
 def _truncate(c: Column) -> Column:

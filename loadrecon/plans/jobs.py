@@ -17,7 +17,7 @@ from loadrecon.operators import analytics, cleaning, current, outbox, quality, r
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import fresh_output_dir
-from loadrecon.sinks.report_tables import write_report
+from loadrecon.sinks.report_tables import write_table
 from loadrecon.sources import exports as pastes
 from loadrecon.sources import manifests as stored_manifests
 from loadrecon.sources import recipients as allow_list
@@ -60,11 +60,17 @@ def summaries_of(report: DataFrame, spark: SparkSession, tables_dir: str) -> Dat
 
 
 def _written_report(spark: SparkSession, tables_dir: str, name: str, **options) -> tuple[DataFrame, DataFrame]:
-    """Compute, write and read back the report and summary tables of one job run."""
-    report = report_of(spark, tables_dir, **options)
+    """Compute and write the report, then the summary from the written report, and read both back.
+
+    The summary is derived from the stored report rather than recomputing it,
+    so the reconciliation runs once per job.
+    """
     out = fresh_output_dir(spark, name)
-    report_path, summary_path = write_report(report, summaries_of(report, spark, tables_dir), out)
-    return spark.read.parquet(report_path), spark.read.parquet(summary_path)
+    report_path, summary_path = f"{out}/report", f"{out}/summary"
+    write_table(report_of(spark, tables_dir, **options), report_path, sort_by=["run_id", "item_code", "product_name"])
+    report = spark.read.parquet(report_path)
+    write_table(summaries_of(report, spark, tables_dir), summary_path, sort_by=["run_id"])
+    return report, spark.read.parquet(summary_path)
 
 
 # --- the report and its options ---------------------------------------------------------------
@@ -126,11 +132,15 @@ def requested_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loaded_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.loaded_aggregates(_credited(spark, tables_dir)).select("run_id", "credit_code", "loaded_qty")
+    return rec.loaded_aggregates(_credited(spark, tables_dir)).select(
+        "run_id", "credit_code", "loaded_qty"
+    )
 
 
 def pallet_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.loaded_aggregates(_credited(spark, tables_dir)).select("run_id", "credit_code", "pallets")
+    return rec.loaded_aggregates(_credited(spark, tables_dir)).select(
+        "run_id", "credit_code", "pallets"
+    )
 
 
 def substitution_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
