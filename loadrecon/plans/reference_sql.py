@@ -40,53 +40,78 @@ def _fmt_qty(x: str) -> str:
     )
 
 
-CURRENT_LINES = f"""
-req_latest AS (SELECT run_id, max(exported_at) AS exported_at FROM request_lines GROUP BY run_id),
-req_cur AS (
+def _clean_strip(x: str) -> str:
+    c = _clean(x)
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '[0-9]+') THEN "
+        f"CASE WHEN ltrim({c}, '0') = '' THEN '0' ELSE ltrim({c}, '0') END ELSE {c} END)"
+    )
+
+
+def _pick(table: str, pick: str) -> str:
+    if pick == "max":
+        return f"SELECT run_id, max(exported_at) AS exported_at FROM {table} GROUP BY run_id"
+    return (
+        "SELECT run_id, coalesce(max(exported_at) FILTER (WHERE rk = 2), max(exported_at)) AS exported_at "
+        f"FROM (SELECT DISTINCT run_id, exported_at, dense_rank() OVER (PARTITION BY run_id ORDER BY exported_at DESC) AS rk "
+        f"FROM {table}) GROUP BY run_id"
+    )
+
+
+def _chain(p: str = "", pick: str = "max", flag_unrequested: bool = False, strip_zeros: bool = False) -> str:
+    """The CTE chain of the report; `p` prefixes every CTE name, `pick` chooses the export per run.
+
+    pick 'max' takes each run's latest export; 'previous' the latest earlier one, else the latest.
+    """
+    ck = _clean_strip if strip_zeros else _clean
+    unreq = "WHEN requested_qty = 0 AND loaded_qty > 0 THEN 'No Solicitado'" if flag_unrequested else ""
+    return f"""
+{p}req_latest AS ({_pick('request_lines', pick)}),
+{p}req_cur AS (
   SELECT DISTINCT r.run_id, r.exported_at, r.line_no, r.item_code, r.product_name, r.quantity
-  FROM request_lines r JOIN req_latest l ON r.run_id = l.run_id AND r.exported_at = l.exported_at),
-load_latest AS (SELECT run_id, max(exported_at) AS exported_at FROM load_lines GROUP BY run_id),
-load_cur AS (
+  FROM request_lines r JOIN {p}req_latest l ON r.run_id = l.run_id AND r.exported_at = l.exported_at),
+{p}load_latest AS ({_pick('load_lines', pick)}),
+{p}load_cur AS (
   SELECT DISTINCT r.run_id, r.exported_at, r.line_no, r.item_code, r.original_code, r.quantity,
          r.issue_status, r.pallet_id, r.project, r.load_sheet
-  FROM load_lines r JOIN load_latest l ON r.run_id = l.run_id AND r.exported_at = l.exported_at),
-selected AS (
-  SELECT run_id, line_no, {_clean('item_code')} AS item_code, {_clean('original_code')} AS original_code,
+  FROM load_lines r JOIN {p}load_latest l ON r.run_id = l.run_id AND r.exported_at = l.exported_at),
+{p}selected AS (
+  SELECT run_id, line_no, {ck('item_code')} AS item_code, {ck('original_code')} AS original_code,
          {_qty('quantity')} AS quantity, pallet_id
-  FROM load_cur WHERE {_strip('issue_status')} = 'Seleccionado'),
-credited AS (
+  FROM {p}load_cur WHERE {_strip('issue_status')} = 'Seleccionado'),
+{p}credited AS (
   SELECT *, CASE WHEN original_code NOT IN ('', '0') THEN original_code ELSE item_code END AS credit_code
-  FROM selected),
-sub_lines AS (
-  SELECT * FROM selected WHERE original_code NOT IN ('', '0') AND original_code <> item_code),
-pairs AS (
+  FROM {p}selected),
+{p}sub_lines AS (
+  SELECT * FROM {p}selected WHERE original_code NOT IN ('', '0') AND original_code <> item_code),
+{p}pairs AS (
   SELECT run_id, original_code, item_code, sum(quantity) AS quantity
-  FROM sub_lines GROUP BY ALL),
-sub_summary AS (
+  FROM {p}sub_lines GROUP BY ALL),
+{p}sub_summary AS (
   SELECT run_id, original_code, sum(quantity) AS substituted_qty,
          string_agg(item_code || ' (' || {_fmt_qty('quantity')} || ')', ', ' ORDER BY item_code) AS details
-  FROM pairs GROUP BY ALL),
-req_totals AS (
-  SELECT run_id, {_clean('item_code')} AS item_code, product_name, sum({_qty('quantity')}) AS requested_qty
-  FROM req_cur WHERE product_name IS NOT NULL GROUP BY ALL),
-per_pallet AS (
+  FROM {p}pairs GROUP BY ALL),
+{p}req_totals AS (
+  SELECT run_id, {ck('item_code')} AS item_code, product_name, sum({_qty('quantity')}) AS requested_qty
+  FROM {p}req_cur WHERE product_name IS NOT NULL GROUP BY ALL),
+{p}per_pallet AS (
   SELECT run_id, credit_code, pallet_id, sum(quantity) AS quantity, min(line_no) AS first_line
-  FROM credited GROUP BY ALL),
-load_totals AS (
+  FROM {p}credited GROUP BY ALL),
+{p}load_totals AS (
   SELECT run_id, credit_code, sum(quantity) AS loaded_qty,
          coalesce(string_agg(pallet_id, ', ' ORDER BY first_line), '') AS pallets
-  FROM per_pallet GROUP BY ALL),
-joined AS (
+  FROM {p}per_pallet GROUP BY ALL),
+{p}joined AS (
   SELECT coalesce(q.run_id, l.run_id) AS run_id, coalesce(q.item_code, l.credit_code) AS item_code,
          q.product_name, coalesce(CAST(trunc(q.requested_qty) AS BIGINT), 0) AS requested_qty,
          coalesce(CAST(trunc(l.loaded_qty) AS BIGINT), 0) AS loaded_qty, l.pallets,
          s.substituted_qty, s.details
-  FROM req_totals q FULL OUTER JOIN load_totals l ON q.run_id = l.run_id AND q.item_code = l.credit_code
-  LEFT JOIN sub_summary s ON s.run_id = l.run_id AND s.original_code = l.credit_code),
-report AS (
+  FROM {p}req_totals q FULL OUTER JOIN {p}load_totals l ON q.run_id = l.run_id AND q.item_code = l.credit_code
+  LEFT JOIN {p}sub_summary s ON s.run_id = l.run_id AND s.original_code = l.credit_code),
+{p}report AS (
   SELECT run_id, item_code, coalesce(product_name, 'Artículo no en la solicitud original') AS product_name,
     CASE WHEN loaded_qty = 0 AND requested_qty > 0 THEN 'Pendiente'
-         WHEN loaded_qty - requested_qty < 0 THEN 'Incompleto'
+         WHEN loaded_qty - requested_qty < 0 THEN 'Incompleto' {unreq}
          WHEN loaded_qty - requested_qty > 0 THEN 'Excedente'
          WHEN loaded_qty - requested_qty = 0 AND requested_qty > 0 THEN 'Completo'
          ELSE 'Revisar' END AS status,
@@ -97,26 +122,29 @@ report AS (
     requested_qty, loaded_qty, loaded_qty - requested_qty AS difference,
     CASE WHEN requested_qty > 0 THEN loaded_qty / requested_qty ELSE 0.0 END AS fulfilment,
     coalesce(pallets, '---') AS pallets
-  FROM joined),
-runs AS (SELECT run_id FROM req_cur UNION SELECT run_id FROM load_cur),
-meta AS (
+  FROM {p}joined),
+{p}runs AS (SELECT run_id FROM {p}req_cur UNION SELECT run_id FROM {p}load_cur),
+{p}meta AS (
   SELECT run_id,
     arg_min({_strip('project')}, line_no) FILTER (WHERE project IS NOT NULL) AS project,
     arg_min({_strip('load_sheet')}, line_no) FILTER (WHERE load_sheet IS NOT NULL) AS load_sheet
-  FROM load_cur GROUP BY run_id),
-run_meta AS (
-  SELECT runs.run_id, coalesce(meta.project, 'Sin_Nombre') AS project,
-         coalesce(meta.load_sheet, 'Sin_Hoja') AS load_sheet
-  FROM runs LEFT JOIN meta USING (run_id)),
-summaries AS (
+  FROM {p}load_cur GROUP BY run_id),
+{p}run_meta AS (
+  SELECT rr.run_id, coalesce(mm.project, 'Sin_Nombre') AS project,
+         coalesce(mm.load_sheet, 'Sin_Hoja') AS load_sheet
+  FROM {p}runs rr LEFT JOIN {p}meta mm ON mm.run_id = rr.run_id),
+{p}summaries AS (
   SELECT r.run_id, m.project, m.load_sheet,
     CAST(sum(requested_qty) AS BIGINT) AS total_requested, CAST(sum(loaded_qty) AS BIGINT) AS total_loaded,
     CASE WHEN sum(requested_qty) > 0 THEN sum(loaded_qty) / sum(requested_qty) ELSE 0.0 END AS overall_fulfilment,
     count(*) FILTER (WHERE status = 'Pendiente') AS pending_items
-  FROM report r JOIN run_meta m USING (run_id) GROUP BY ALL)
+  FROM {p}report r JOIN {p}run_meta m USING (run_id) GROUP BY ALL)
 """
 
 
+CURRENT_LINES = _chain()
+
+
 def _with(select: str, more_ctes: str = "") -> str:
     ctes = CURRENT_LINES.rstrip() + (",\n" + more_ctes.strip() if more_ctes else "")
     return f"WITH {ctes}\n{select}"
@@ -343,3 +371,141 @@ SELECT stem, bool_or(suffix = '_metadata.json') AS has_manifest, bool_or(suffix
        bool_or(suffix IN ('.csv', '.xlsx')) AS has_attachment
 FROM stems GROUP BY stem
 HAVING NOT (bool_or(suffix = '_metadata.json') AND bool_or(suffix = '_email.html') AND bool_or(suffix IN ('.csv', '.xlsx')))"""
+
+
+REPORT_FLAG_UNREQUESTED = f"WITH {_chain(flag_unrequested=True).strip()}\nSELECT * FROM report"
+
+REPORT_STRIP_LEADING_ZEROS = f"WITH {_chain(strip_zeros=True).strip()}\nSELECT * FROM report"
+
+REPORT_CHANGES = f"""
+WITH {_chain().strip()},
+{_chain('old_', pick='previous').strip()},
+reexported AS (
+  SELECT run_id FROM (SELECT run_id, count(DISTINCT exported_at) AS n FROM request_lines GROUP BY run_id) WHERE n > 1
+  UNION SELECT run_id FROM (SELECT run_id, count(DISTINCT exported_at) AS n FROM load_lines GROUP BY run_id) WHERE n > 1),
+o AS (SELECT * FROM old_report WHERE run_id IN (SELECT run_id FROM reexported)),
+n AS (SELECT * FROM report WHERE run_id IN (SELECT run_id FROM reexported))
+SELECT coalesce(o.run_id, n.run_id) AS run_id, coalesce(o.item_code, n.item_code) AS item_code,
+       coalesce(o.product_name, n.product_name) AS product_name,
+       o.status AS old_status, n.status AS new_status, o.requested_qty AS old_requested_qty,
+       n.requested_qty AS new_requested_qty, o.loaded_qty AS old_loaded_qty, n.loaded_qty AS new_loaded_qty
+FROM o FULL OUTER JOIN n ON o.run_id = n.run_id AND o.item_code = n.item_code AND o.product_name = n.product_name
+WHERE o.status IS DISTINCT FROM n.status OR o.requested_qty IS DISTINCT FROM n.requested_qty
+   OR o.loaded_qty IS DISTINCT FROM n.loaded_qty"""
+
+STATUS_LABEL_VARIANTS = f"""
+SELECT issue_status, count(*) AS rows, {_strip('issue_status')} = 'Seleccionado' AS ships
+FROM load_lines WHERE issue_status IS NOT NULL AND issue_status <> 'Seleccionado'
+  AND lower({_strip('issue_status')}) = 'seleccionado'
+GROUP BY issue_status"""
+
+CODE_QUALITY = _with(
+    f"""SELECT run_id, side, count(*) AS lines, count(*) FILTER (WHERE c = '') AS blank_codes,
+       count(*) FILTER (WHERE item_code IS NOT NULL AND item_code <> c AND c <> '') AS reformatted_codes
+FROM (SELECT run_id, 'request' AS side, item_code, {_clean('item_code')} AS c FROM req_cur
+      UNION ALL SELECT run_id, 'loaded', item_code, {_clean('item_code')} FROM load_cur)
+GROUP BY run_id, side"""
+)
+
+_NUMBER = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+BAD_QUANTITIES = _with(
+    f"""SELECT run_id, side, line_no, quantity FROM (
+  SELECT run_id, 'request' AS side, line_no, quantity FROM req_cur
+  UNION ALL SELECT run_id, 'loaded', line_no, quantity FROM load_cur)
+WHERE quantity IS NULL OR NOT regexp_full_match({_strip('quantity')}, {_NUMBER})"""
+)
+
+NEGATIVE_LOADS = _with("SELECT run_id, line_no, item_code, credit_code, quantity FROM credited WHERE quantity < 0")
+
+NAME_CONFLICTS = _with(
+    f"""SELECT run_id, item_code, count(*) AS names, string_agg(product_name, ' | ' ORDER BY product_name) AS name_list
+FROM (SELECT DISTINCT run_id, {_clean('item_code')} AS item_code, product_name FROM req_cur WHERE product_name IS NOT NULL)
+GROUP BY run_id, item_code HAVING count(*) >= 2"""
+)
+
+NAMELESS_REQUEST_LINES = _with(
+    f"""SELECT run_id, line_no, {_clean('item_code')} AS item_code, {_qty('quantity')} AS quantity
+FROM req_cur WHERE product_name IS NULL"""
+)
+
+UNSELECTED_LINES = _with(
+    f"""SELECT run_id, issue_status, count(*) AS lines, sum({_qty('quantity')}) AS units
+FROM load_cur WHERE {_strip('issue_status')} IS DISTINCT FROM 'Seleccionado' GROUP BY run_id, issue_status"""
+)
+
+MULTI_SHEET_RUNS = _with(
+    f"""SELECT s.run_id, count(*) AS sheets, string_agg(sheet, ', ' ORDER BY sheet) AS sheet_list,
+       any_value(m.load_sheet) AS labelled_as
+FROM (SELECT DISTINCT run_id, {_strip('load_sheet')} AS sheet FROM load_cur WHERE load_sheet IS NOT NULL) s
+LEFT JOIN run_meta m USING (run_id)
+GROUP BY s.run_id HAVING count(*) >= 2"""
+)
+
+DUPLICATE_INGESTIONS = """
+SELECT side, run_id, exported_at, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeated_rows
+FROM (SELECT 'request' AS side, run_id, exported_at, n FROM (SELECT *, count(*) AS n FROM request_lines GROUP BY ALL)
+      UNION ALL SELECT 'loaded', run_id, exported_at, n FROM (SELECT *, count(*) AS n FROM load_lines GROUP BY ALL))
+GROUP BY side, run_id, exported_at HAVING sum(n) > count(*)"""
+
+SITE_FULFILMENT = _with(
+    """SELECT project, count(*) AS runs, sum(total_requested) AS total_requested, sum(total_loaded) AS total_loaded,
+       CASE WHEN sum(total_requested) > 0 THEN sum(total_loaded) / sum(total_requested) ELSE 0.0 END AS fulfilment,
+       sum(pending_items) AS pending_items, count(*) FILTER (WHERE pending_items > 0) AS runs_with_pending
+FROM summaries GROUP BY project"""
+)
+
+MONTHLY_FULFILMENT = f"""
+WITH {_chain().strip()},
+latest AS ({LATEST_EXPORTS}),
+months AS (SELECT run_id, strftime(max(current_exported_at), '%Y-%m') AS month FROM latest GROUP BY run_id)
+SELECT month, count(DISTINCT run_id) AS runs, sum(requested_qty) AS total_requested, sum(loaded_qty) AS total_loaded,
+       CASE WHEN sum(requested_qty) > 0 THEN sum(loaded_qty) / sum(requested_qty) ELSE 0.0 END AS fulfilment,
+       count(*) FILTER (WHERE status = 'Completo') AS items_complete,
+       count(*) FILTER (WHERE status IN ('Incompleto', 'Pendiente')) AS items_short
+FROM report JOIN months USING (run_id) GROUP BY month"""
+
+ITEM_SHORTFALL_RANKING = _with(
+    """SELECT CAST(row_number() OVER (ORDER BY short_units DESC, item_code) AS INTEGER) AS rank, item_code, short_units, runs
+FROM (SELECT item_code, sum(requested_qty - loaded_qty) AS short_units, count(DISTINCT run_id) AS runs
+      FROM report WHERE status IN ('Pendiente', 'Incompleto') AND requested_qty > 0 GROUP BY item_code)
+ORDER BY short_units DESC, item_code LIMIT 100"""
+)
+
+CHRONIC_PENDING_ITEMS = _with(
+    """SELECT project, item_code, count(DISTINCT run_id) FILTER (WHERE requested_qty > 0) AS requested_runs,
+       count(DISTINCT run_id) FILTER (WHERE status = 'Pendiente') AS pending_runs,
+       count(DISTINCT run_id) FILTER (WHERE status = 'Pendiente')
+         / count(DISTINCT run_id) FILTER (WHERE requested_qty > 0) AS pending_share
+FROM report JOIN run_meta USING (run_id) GROUP BY project, item_code
+HAVING count(DISTINCT run_id) FILTER (WHERE status = 'Pendiente') >= 3"""
+)
+
+SITE_ITEM_TOTALS = _with(
+    """SELECT project, item_code, count(DISTINCT run_id) AS runs, sum(requested_qty) AS requested_units,
+       sum(loaded_qty) AS loaded_units,
+       count(DISTINCT run_id) FILTER (WHERE status IN ('Pendiente', 'Incompleto')) AS short_runs,
+       CASE WHEN sum(requested_qty) > 0 THEN sum(loaded_qty) / sum(requested_qty) ELSE 0.0 END AS fulfilment
+FROM report JOIN run_meta USING (run_id) GROUP BY project, item_code"""
+)
+
+SUBSTITUTION_MATRIX = _with(
+    "SELECT original_code, item_code, count(DISTINCT run_id) AS runs, sum(quantity) AS units FROM pairs GROUP BY ALL"
+)
+
+UNREQUESTED_LOADS = _with(
+    """SELECT item_code, count(DISTINCT run_id) AS runs, sum(loaded_qty) AS loaded_units FROM report
+WHERE product_name = 'Artículo no en la solicitud original' GROUP BY item_code"""
+)
+
+PALLET_CONTENTS = _with(
+    """SELECT run_id, pallet_id, count(*) AS lines, count(DISTINCT item_code) AS items, sum(quantity) AS units
+FROM selected WHERE pallet_id IS NOT NULL GROUP BY run_id, pallet_id"""
+)
+
+LATE_EXPORTS = """
+SELECT DISTINCT a.file_name, a.run_id, a.side, a.exported_at, a.landed_at, max(b.exported_at) AS newer_exported_at
+FROM (SELECT DISTINCT file_name, run_id, side, exported_at, landed_at FROM exports) a
+JOIN (SELECT DISTINCT run_id, side, exported_at, landed_at FROM exports) b
+  ON a.run_id = b.run_id AND a.side = b.side AND b.exported_at > a.exported_at AND b.landed_at < a.landed_at
+GROUP BY ALL"""

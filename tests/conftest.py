@@ -12,6 +12,7 @@ import tempfile
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -52,7 +53,9 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, Decimal):
         return float(v)
@@ -89,7 +92,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> Non
     assert len(a) == len(b), f"{len(a)} rows != {len(b)} expected"
     for x, y in zip(a, b):
         for u, v in zip(x, y):
-            if isinstance(u, float) or isinstance(v, float):
+            if isinstance(u, (int, float)) and isinstance(v, (int, float)) and (isinstance(u, float) or isinstance(v, float)):
                 assert u is not None and v is not None and math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), (x, y)
             else:
                 assert u == v, (x, y)

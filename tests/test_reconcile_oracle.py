@@ -84,3 +84,38 @@ def test_build_manifests_matches_reference_sql(spark):
         parsed = json.loads(row["json"])
         assert list(parsed) == sql._TEXT_KEYS + ["enviar_correo"]
         assert parsed == {k: row[k] for k in parsed}
+
+
+ROLLUP_CASES = [
+    ("reconcile_flag_unrequested", sql.REPORT_FLAG_UNREQUESTED),
+    ("reconcile_strip_leading_zeros", sql.REPORT_STRIP_LEADING_ZEROS),
+    ("report_changes", sql.REPORT_CHANGES),
+    ("status_label_variants", sql.STATUS_LABEL_VARIANTS),
+    ("code_quality", sql.CODE_QUALITY),
+    ("bad_quantities", sql.BAD_QUANTITIES),
+    ("negative_loads", sql.NEGATIVE_LOADS),
+    ("name_conflicts", sql.NAME_CONFLICTS),
+    ("nameless_request_lines", sql.NAMELESS_REQUEST_LINES),
+    ("unselected_lines", sql.UNSELECTED_LINES),
+    ("multi_sheet_runs", sql.MULTI_SHEET_RUNS),
+    ("duplicate_ingestions", sql.DUPLICATE_INGESTIONS),
+    ("site_fulfilment", sql.SITE_FULFILMENT),
+    ("monthly_fulfilment", sql.MONTHLY_FULFILMENT),
+    ("item_shortfall_ranking", sql.ITEM_SHORTFALL_RANKING),
+    ("chronic_pending_items", sql.CHRONIC_PENDING_ITEMS),
+    ("site_item_totals", sql.SITE_ITEM_TOTALS),
+    ("substitution_matrix", sql.SUBSTITUTION_MATRIX),
+    ("unrequested_loads", sql.UNREQUESTED_LOADS),
+    ("pallet_contents", sql.PALLET_CONTENTS),
+    ("late_exports", sql.LATE_EXPORTS),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,query", ROLLUP_CASES, ids=[c[0] for c in ROLLUP_CASES])
+def test_rollup_job_matches_reference_sql(spark, folder, job, query):
+    tables_dir = data_dir(folder)
+    got = getattr(jobs, job)(spark, tables_dir)
+    expected = duck(tables_dir).execute(query).df()
+    assert list(expected.columns) == got.columns
+    assert_same_rows(got, expected)
