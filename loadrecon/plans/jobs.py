@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadrecon.operators import analytics, cleaning, current, outbox, quality, reconcile as rec, summary
+from loadrecon.operators import analytics, cleaning, current, documents, outbox, quality, reconcile as rec, summary
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import fresh_output_dir
@@ -407,3 +407,34 @@ def approx_site_item_variety(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_fulfilment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_fulfilment_quantiles(summaries_of(report_of(spark, tables_dir), spark, tables_dir))
+
+
+# --- documents ---------------------------------------------------------------------------------
+
+
+def display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.display_columns(report_of(spark, tables_dir))
+
+
+def status_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.status_tags(report_of(spark, tables_dir))
+
+
+def _report_and_summaries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    report = report_of(spark, tables_dir)
+    return report, summaries_of(report, spark, tables_dir)
+
+
+def text_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report, summaries = _report_and_summaries(spark, tables_dir)
+    return documents.text_digests(report, summaries, _routing(spark, tables_dir))
+
+
+def email_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report, summaries = _report_and_summaries(spark, tables_dir)
+    return documents.email_bodies(report, summaries, _routing(spark, tables_dir))
+
+
+def print_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report, summaries = _report_and_summaries(spark, tables_dir)
+    return documents.print_documents(report, summaries, summary.status_counts(report), _routing(spark, tables_dir))
