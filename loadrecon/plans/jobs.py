@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loadrecon.operators import analytics, cleaning, current, documents, outbox, quality, reconcile as rec, summary
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
-from loadrecon.session import fresh_output_dir
+from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir
+from loadrecon.sinks import publish
 from loadrecon.sinks.report_tables import write_table
 from loadrecon.sources import exports as pastes
 from loadrecon.sources import manifests as stored_manifests
@@ -438,3 +439,39 @@ def email_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def print_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     report, summaries = _report_and_summaries(spark, tables_dir)
     return documents.print_documents(report, summaries, summary.status_counts(report), _routing(spark, tables_dir))
+
+
+# --- publishing and the outbox -----------------------------------------------------------------
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish routed runs as detail and summary tables split by report date; returns the detail rows.
+
+    Each call writes a new publication folder, so a rerun yields a complete
+    replacement set and never appends to an earlier one.
+    """
+    detail_path, _ = publish.publish_reports(
+        report_of(spark, tables_dir),
+        metadata_of(spark, tables_dir),
+        _routing(spark, tables_dir),
+        fresh_output_dir(spark, "publish_reports"),
+    )
+    return spark.read.parquet(detail_path).select(*rec.REPORT_COLUMNS, "report_date")
+
+
+def build_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store attachment, e-mail body and manifest of every authorised run; manifests are written last."""
+    ensure_checkpoint_dir(spark)
+    report, summaries = _written_report(spark, tables_dir, "build_outbox_report")
+    routing = _routing(spark, tables_dir)
+    rows = publish.outbox_rows(
+        report,
+        summaries,
+        routing,
+        authorize_recipients(spark, tables_dir),
+        documents.email_bodies(report, summaries, routing),
+        stored=_outbox_files(spark, tables_dir),
+    )
+    artifacts_path, manifests_path = publish.write_outbox(rows, fresh_output_dir(spark, "build_outbox"))
+    written = spark.read.parquet(artifacts_path).unionByName(spark.read.parquet(manifests_path))
+    return written.select(*publish.OUTBOX_COLUMNS)
