@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loadrecon.operators import analytics, cleaning, current, documents, outbox, quality, reconcile as rec, summary
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
-from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir
+from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir, stable_output_dir
 from loadrecon.sinks import publish
 from loadrecon.sinks.report_tables import write_table
 from loadrecon.sources import exports as pastes
 from loadrecon.sources import manifests as stored_manifests
 from loadrecon.sources import recipients as allow_list
 from loadrecon.sources import tables
+from loadrecon.streaming import outbox as outbox_stream
 
 META_COLUMNS = ["project", "load_sheet"]
 
@@ -475,3 +476,25 @@ def build_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     artifacts_path, manifests_path = publish.write_outbox(rows, fresh_output_dir(spark, "build_outbox"))
     written = spark.read.parquet(artifacts_path).unionByName(spark.read.parquet(manifests_path))
     return written.select(*publish.OUTBOX_COLUMNS)
+
+
+# --- streams -----------------------------------------------------------------------------------
+
+
+def stream_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the stored outbox listing through the watcher and return its delivery table.
+
+    State lives in a folder fixed by the input, so running again resumes from
+    the checkpoint and emits only manifests that were not emitted before.
+    """
+    out = stable_output_dir(spark, "stream_outbox", tables.table_path(tables_dir, "outbox_files"))
+    query = outbox_stream.stream_outbox(
+        spark,
+        tables_dir,
+        f"{out}/tables",
+        f"{out}/checkpoint",
+        trigger={"availableNow": True},
+        file_glob="outbox_files.parquet",
+    )
+    query.awaitTermination()
+    return outbox_stream.deliveries(spark, f"{out}/tables")
