@@ -17,12 +17,13 @@ from loadrecon.operators import analytics, cleaning, current, documents, outbox,
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir, stable_output_dir
-from loadrecon.sinks import publish
+from loadrecon.sinks import publish, upsert
 from loadrecon.sinks.report_tables import write_table
 from loadrecon.sources import exports as pastes
 from loadrecon.sources import manifests as stored_manifests
 from loadrecon.sources import recipients as allow_list
 from loadrecon.sources import tables
+from loadrecon.streaming import exports as exports_stream
 from loadrecon.streaming import outbox as outbox_stream
 
 META_COLUMNS = ["project", "load_sheet"]
@@ -498,3 +499,40 @@ def stream_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return outbox_stream.deliveries(spark, f"{out}/tables")
+
+
+def stream_reconcile_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the received files through the continuous reconciliation and return the current report."""
+    out = stable_output_dir(spark, "stream_reconcile_exports", tables.table_path(tables_dir, "exports"))
+    query = exports_stream.stream_reconcile_exports(
+        spark,
+        tables_dir,
+        f"{out}/tables",
+        f"{out}/checkpoint",
+        trigger={"availableNow": True},
+        file_glob="exports.parquet",
+    )
+    query.awaitTermination()
+    return exports_stream.current_report(spark, f"{out}/tables")
+
+
+def upsert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a standing report current while the line tables arrive as batches out of order.
+
+    The batches are: the load lines of each run's current export, then all
+    request lines, then the load lines of superseded exports (older exports
+    arriving late, which change nothing), then the request lines again (a
+    repeated batch, which changes nothing).
+    """
+    ensure_checkpoint_dir(spark)
+    folder = fresh_output_dir(spark, "upsert_reports")
+    request = tables.request_lines(spark, tables_dir)
+    load = tables.load_lines(spark, tables_dir)
+    latest = current.latest_export_times(load)
+    no_request = spark.createDataFrame([], upsert.REQUEST_SCHEMA)
+    no_load = spark.createDataFrame([], upsert.LOAD_SCHEMA)
+    upsert.apply_batch(spark, folder, no_request, load.join(latest, ["run_id", "exported_at"], "left_semi"))
+    upsert.apply_batch(spark, folder, request, no_load)
+    upsert.apply_batch(spark, folder, no_request, load.join(latest, ["run_id", "exported_at"], "left_anti"))
+    upsert.apply_batch(spark, folder, request, no_load)
+    return upsert.current_report(spark, folder)
