@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadrecon.operators import analytics, cleaning, current, documents, outbox, quality, reconcile as rec, summary
+from loadrecon.operators import analytics, cleaning, current, documents, families, outbox, quality, reconcile as rec, summary
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir, stable_output_dir
@@ -403,6 +403,11 @@ def pallet_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.pallet_contents(selected_lines(spark, tables_dir))
 
 
+def substitution_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected families of codes that substitute for one another in any run."""
+    return families.substitution_families(substitution_lines(spark, tables_dir))
+
+
 def approx_site_item_variety(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_runs = _load_current(spark, tables_dir).select("run_id").distinct()
     return analytics.approx_site_item_variety(metadata_of(spark, tables_dir), load_runs, _credited(spark, tables_dir))
