@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadrecon.operators import analytics, cleaning, current, documents, families, outbox, quality, reconcile as rec, summary
+from loadrecon.operators import analytics, cleaning, current, documents, families, outbox, quality, reconcile as rec, risk, summary
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir, stable_output_dir
@@ -541,3 +542,18 @@ def upsert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     upsert.apply_batch(spark, folder, no_request, load.join(latest, ["run_id", "exported_at"], "left_anti"))
     upsert.apply_batch(spark, folder, request, no_load)
     return upsert.current_report(spark, folder)
+
+
+# --- learning from history ---------------------------------------------------------------------
+
+
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_times = latest_exports(spark, tables_dir).groupBy("run_id").agg(
+        F.max("current_exported_at").alias("run_at")
+    )
+    return risk.requested_outcomes(report_of(spark, tables_dir), metadata_of(spark, tables_dir), run_times)
+
+
+def shortfall_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested item scored for the risk of shipping short or not at all, from earlier days only."""
+    return risk.score_requests(_outcomes(spark, tables_dir))
