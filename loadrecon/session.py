@@ -2,6 +2,8 @@
 
 Jobs that write tables or cut lineage use the folder that the cluster names in
 ``spark.checkpoint.dir``; it must be shared storage that every executor sees.
+When a session names none, they fall back to the session's warehouse folder
+(``spark.sql.warehouse.dir``), where Spark keeps managed tables.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
