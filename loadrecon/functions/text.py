@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from loadrecon.schema import QTY_TYPE
 
-# All Unicode white space plus the separator controls U+001C..U+001F,
-# which is what Python's str.strip removes.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# The characters that Python's str.strip removes: all Unicode white space plus
+# the separator controls U+001C..U+001F (none lies above U+3000).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # Decimal number: optional sign, digits with at most one dot, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -25,8 +24,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Trim Unicode white space at both ends (Spark's trim only removes spaces)."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    """Trim Unicode white space at both ends; plain trim() only removes spaces."""
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def clean_code(c: Column | str) -> Column:
@@ -39,7 +38,8 @@ def clean_code(c: Column | str) -> Column:
     s = strip_ws(c)
     return (
         F.when(s.isNull() | (s == "") | F.lower(s).isin("nan", "none"), F.lit(""))
-        .otherwise(F.regexp_replace(s, r"(?U)^(\d+)\.0+$", "$1"))
+        .when(s.contains("."), F.regexp_replace(s, r"(?U)^(\d+)\.0+$", "$1"))
+        .otherwise(s)
     )
 
 
