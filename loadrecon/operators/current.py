@@ -23,13 +23,16 @@ def current_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct rows of each run's latest export, projected to the key plus `columns`.
 
     The projection comes first so the scan reads only what the caller uses.
-    The latest-time side is one row per run; Spark's adaptive planner turns
-    the semi join into a broadcast when that side is measured small and keeps
-    a shuffled join (with skew splitting) when it is not.
+    Copies are removed before the semi join: the distinct hashes whole rows
+    (no hot key) and collapses copies map-side. The latest-time side is one
+    row per run; when it is measured small the join is a broadcast (and the
+    optimizer may move it below the distinct), otherwise it is a shuffled join
+    whose output feeds aggregates on other keys, so the adaptive planner may
+    split a run that holds a large share of all rows.
     """
     wanted = lines.select(*KEY, *[c for c in columns if c not in KEY])
     latest = latest_export_times(lines)
-    return wanted.join(latest, ["run_id", "exported_at"], "left_semi").distinct()
+    return wanted.distinct().join(latest, ["run_id", "exported_at"], "left_semi")
 
 
 def export_row_counts(lines: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def previous_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
         "run_id", F.coalesce("previous_at", "latest_at").alias("exported_at")
     )
     wanted = lines.select(*KEY, *[c for c in columns if c not in KEY])
-    return wanted.join(chosen, ["run_id", "exported_at"], "left_semi").distinct()
+    return wanted.distinct().join(chosen, ["run_id", "exported_at"], "left_semi")
 
 
 def reexported_runs(request_lines: DataFrame, load_lines: DataFrame) -> DataFrame:
