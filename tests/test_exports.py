@@ -130,3 +130,31 @@ def test_reconcile_exports_matches_reference_sql(spark, folder):
     got = jobs.reconcile_exports(spark, tables_dir)
     expected.columns = got.columns
     assert_same_rows(got, expected)
+
+
+def test_paste_files_on_disk_read_like_the_table(spark, tmp_path):
+    tables_dir = data_dir("sf0.01")
+    files = _files(tables_dir)
+    latest = _latest(files)
+    for f in latest.itertuples():
+        (tmp_path / f.file_name).write_bytes(f.content.encode("utf-8"))
+    (tmp_path / "notes.txt").write_text("not a paste")
+    from loadrecon.sources.exports import read_exports, read_paste_files
+
+    scanned = read_paste_files(spark, str(tmp_path))
+    got = {(r.file_name, r.run_id, r.side, r.content) for r in scanned.collect()}
+    # Zero-byte files are skipped by Spark's file scans; every other file is read whole.
+    assert got == {(f.file_name, f.run_id, f.side, f.content) for f in latest.itertuples() if f.content}
+    parsed = read_exports(scanned).select("file_name", "line_no", "header", "cells")
+    expected = pd.DataFrame(_parse(latest[latest.content != ""]))[["file_name", "line_no", "header", "cells"]]
+    assert_same_rows(parsed, expected)
+
+
+def test_report_csv_round_trip(spark, tmp_path):
+    from loadrecon.sinks.report_tables import write_report
+
+    report = jobs.report_of(spark, data_dir("sf0.001"))
+    summary = jobs.summaries_of(report, spark, data_dir("sf0.001"))
+    report_path, _ = write_report(report, summary, str(tmp_path / "out"), fmt="csv")
+    back = spark.read.option("header", True).option("escape", '"').schema(report.schema).csv(report_path)
+    assert_same_rows(back, report.toPandas())
