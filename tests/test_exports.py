@@ -156,5 +156,6 @@ def test_report_csv_round_trip(spark, tmp_path):
     report = jobs.report_of(spark, data_dir("sf0.001"))
     summary = jobs.summaries_of(report, spark, data_dir("sf0.001"))
     report_path, _ = write_report(report, summary, str(tmp_path / "out"), fmt="csv")
-    back = spark.read.option("header", True).option("escape", '"').schema(report.schema).csv(report_path)
+    back = (spark.read.option("header", True).option("escape", '"').option("nullValue", "\\N")
+            .schema(report.schema).csv(report_path))
     assert_same_rows(back, report.toPandas())
