@@ -429,8 +429,15 @@ def status_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.status_tags(report_of(spark, tables_dir))
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialise a frame that several branches read, once, in the shared checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _report_and_summaries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    report = report_of(spark, tables_dir)
+    """The report, computed once, and the per-run summaries derived from it."""
+    report = _shared(report_of(spark, tables_dir))
     return report, summaries_of(report, spark, tables_dir)
 
 
@@ -556,4 +563,4 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shortfall_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every requested item scored for the risk of shipping short or not at all, from earlier days only."""
-    return risk.score_requests(_outcomes(spark, tables_dir))
+    return risk.score_requests(_shared(_outcomes(spark, tables_dir)))
