@@ -41,10 +41,18 @@ def _columns(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
+def _of_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Stored rows of the given runs; joining on the bucket column lets Spark prune stored folders."""
+    keys = runs.select("run_id").distinct().withColumn("run_bucket", versioned.run_bucket())
+    return stored.join(keys, ["run_bucket", "run_id"], "left_semi").drop("run_bucket")
+
+
 def _new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows not stored yet and not older than the run's applied export."""
-    applied = stored.groupBy("run_id").agg(F.max("exported_at").alias("applied_at"))
-    fresh = batch.dropDuplicates(KEY).join(stored.select(*KEY), KEY, "left_anti")
+    batch = batch.dropDuplicates(KEY)
+    mine = _of_runs(stored, batch)
+    applied = mine.groupBy("run_id").agg(F.max("exported_at").alias("applied_at"))
+    fresh = batch.join(mine.select(*KEY), KEY, "left_anti")
     return (
         fresh.join(applied, "run_id", "left")
         .filter(F.col("applied_at").isNull() | (F.col("exported_at") >= F.col("applied_at")))
@@ -60,15 +68,15 @@ def apply_batch(
     load_batch = load_batch.select(*_columns(LOAD_SCHEMA))
     stored_request = versioned.read_or_empty(spark, f"{folder}/request_lines", REQUEST_SCHEMA + ", run_bucket int")
     stored_load = versioned.read_or_empty(spark, f"{folder}/load_lines", LOAD_SCHEMA + ", run_bucket int")
-    new_request = _new_rows(request_batch, stored_request.drop("run_bucket")).checkpoint(eager=True)
-    new_load = _new_rows(load_batch, stored_load.drop("run_bucket")).checkpoint(eager=True)
+    new_request = _new_rows(request_batch, stored_request).checkpoint(eager=True)
+    new_load = _new_rows(load_batch, stored_load).checkpoint(eager=True)
     touched = new_request.select("run_id").unionByName(new_load.select("run_id")).distinct().checkpoint(eager=True)
     if touched.isEmpty():
         return False
     version = versioned.next_version(spark, folder) if version is None else version
 
-    request_all = stored_request.drop("run_bucket").unionByName(new_request).join(touched, "run_id", "left_semi")
-    load_all = stored_load.drop("run_bucket").unionByName(new_load).join(touched, "run_id", "left_semi")
+    request_all = _of_runs(stored_request, touched).unionByName(new_request)
+    load_all = _of_runs(stored_load, touched).unionByName(new_load)
     request_now = current_lines(request_all, REQUEST_COLUMNS)
     load_now = current_lines(load_all, LOAD_COLUMNS + META_COLUMNS)
     applied = (

@@ -70,7 +70,7 @@ def test_outbox_manifests_match_build_manifests(spark, outbox):
 
 def test_outbox_attachment_is_the_report(spark, outbox):
     report = jobs.report_of(spark, data_dir("sf0.01")).toPandas()
-    for row in outbox[outbox.kind == "attachment"].head(20).itertuples():
+    for row in outbox[outbox.kind == "attachment"].itertuples():
         lines = list(csv.reader(io.StringIO(row.content)))
         assert lines[0] == REPORT_COLUMNS
         rows = report[report.run_id == row.run_id].sort_values(["item_code", "product_name"])
