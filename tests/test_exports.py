@@ -12,6 +12,9 @@ import re
 import duckdb
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from loadrecon.plans import jobs
@@ -159,3 +162,23 @@ def test_report_csv_round_trip(spark, tmp_path):
     back = (spark.read.option("header", True).option("escape", '"').option("nullValue", "\\N")
             .schema(report.schema).csv(report_path))
     assert_same_rows(back, report.toPandas())
+
+
+cell = st.text(alphabet=st.sampled_from(list('ab "\t,;#Ñ³ 0.')), max_size=6)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(cell, min_size=1, max_size=5), min_size=1, max_size=6))
+def test_written_lines_parse_back_exactly(spark, rows):
+    import io as _io
+
+    from loadrecon.sources.exports import split_fields
+
+    lines = []
+    for r in rows:
+        buf = _io.StringIO()
+        csv.writer(buf, delimiter="\t", quotechar='"', quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(r)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = [list(r.f) for r in df.select("i", split_fields(F.col("line")).alias("f")).orderBy("i").collect()]
+    assert got == [[c for c in r] for r in rows]
