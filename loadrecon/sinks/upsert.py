@@ -41,16 +41,10 @@ def _columns(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def _of_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    """Stored rows of the given runs; joining on the bucket column lets Spark prune stored folders."""
-    keys = runs.select("run_id").distinct().withColumn("run_bucket", versioned.run_bucket())
-    return stored.join(keys, ["run_bucket", "run_id"], "left_semi").drop("run_bucket")
-
-
 def _new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows not stored yet and not older than the run's applied export."""
     batch = batch.dropDuplicates(KEY)
-    mine = _of_runs(stored, batch)
+    mine = versioned.of_runs(stored, batch)
     applied = mine.groupBy("run_id").agg(F.max("exported_at").alias("applied_at"))
     fresh = batch.join(mine.select(*KEY), KEY, "left_anti")
     return (
@@ -75,8 +69,8 @@ def apply_batch(
         return False
     version = versioned.next_version(spark, folder) if version is None else version
 
-    request_all = _of_runs(stored_request, touched).unionByName(new_request)
-    load_all = _of_runs(stored_load, touched).unionByName(new_load)
+    request_all = versioned.of_runs(stored_request, touched).unionByName(new_request)
+    load_all = versioned.of_runs(stored_load, touched).unionByName(new_load)
     request_now = current_lines(request_all, REQUEST_COLUMNS)
     load_now = current_lines(load_all, LOAD_COLUMNS + META_COLUMNS)
     applied = (

@@ -37,11 +37,12 @@ QUARANTINE_SCHEMA = "run_id string, side string, problem string, column_name str
 def apply_files(batch: DataFrame, folder: str, version: int) -> bool:
     """Apply one micro-batch of received files; True when some run changed."""
     spark = batch.sparkSession
-    stored = versioned.read_or_empty(spark, f"{folder}/files", EXPORTS_SCHEMA + ", run_bucket int").drop("run_bucket")
+    incoming = distinct_files(batch.select(*[c.split()[0] for c in EXPORTS_SCHEMA.split(", ")]))
+    stored_all = versioned.read_or_empty(spark, f"{folder}/files", EXPORTS_SCHEMA + ", run_bucket int")
+    stored = versioned.of_runs(stored_all, incoming)
     applied = stored.groupBy("run_id", "side").agg(F.max("exported_at").alias("applied_at"))
     new = (
-        distinct_files(batch.select(*[c.split()[0] for c in EXPORTS_SCHEMA.split(", ")]))
-        .join(stored.select("file_name", "exported_at"), ["file_name", "exported_at"], "left_anti")
+        incoming.join(stored.select("file_name", "exported_at"), ["file_name", "exported_at"], "left_anti")
         .join(applied, ["run_id", "side"], "left")
         .filter(F.col("applied_at").isNull() | (F.col("exported_at") > F.col("applied_at")))
         .drop("applied_at")
@@ -50,7 +51,7 @@ def apply_files(batch: DataFrame, folder: str, version: int) -> bool:
     touched = new.select("run_id").distinct()
     if touched.isEmpty():
         return False
-    files = stored.join(touched, "run_id", "left_semi").unionByName(new).checkpoint(eager=True)
+    files = versioned.of_runs(stored_all, touched).unionByName(new).checkpoint(eager=True)
     problems = validate_exports(files)
     stamp = F.lit(version).cast("bigint").alias("version")
     versioned.append(reconcile_pastes(files).select("*", stamp), f"{folder}/report")
