@@ -156,3 +156,32 @@ def test_runs_together_equal_runs_alone_and_units_are_conserved(spark, run_a, ru
     assert all(r[3] != "No Solicitado" for r in together)
     repartitioned = {tuple(r) for r in rec.reconcile(req.repartition(3), both.repartition(5)).collect()}
     assert repartitioned == together
+
+
+def _status(requested, loaded, flag):
+    difference = loaded - requested
+    if loaded == 0 and requested > 0:
+        return "Pendiente"
+    if difference < 0:
+        return "Incompleto"
+    if flag and requested == 0 and loaded > 0:
+        return "No Solicitado"
+    if difference > 0:
+        return "Excedente"
+    if difference == 0 and requested > 0:
+        return "Completo"
+    return "Revisar"
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-5, 5), st.integers(-5, 5)), min_size=1, max_size=30), st.booleans())
+def test_status_and_fulfilment_rules(spark, pairs, flag):
+    df = spark.createDataFrame(pairs, "requested bigint, loaded bigint")
+    rows = df.select(
+        "requested", "loaded",
+        rec.status_of(F.col("requested"), F.col("loaded"), flag).alias("status"),
+        rec.fulfilment_of(F.col("requested"), F.col("loaded")).alias("fulfilment"),
+    ).collect()
+    for r in rows:
+        assert r.status == _status(r.requested, r.loaded, flag)
+        assert r.fulfilment == (r.loaded / r.requested if r.requested > 0 else 0.0)
