@@ -441,19 +441,33 @@ def _report_and_summaries(spark: SparkSession, tables_dir: str) -> tuple[DataFra
     return report, summaries_of(report, spark, tables_dir)
 
 
+def _report_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, generated_at: the routed report time, else the run's latest export time."""
+    latest = latest_exports(spark, tables_dir).groupBy("run_id").agg(F.max("current_exported_at").alias("latest_at"))
+    routed = _routing(spark, tables_dir).select("run_id", "generated_at")
+    return latest.join(routed, "run_id", "left").select(
+        "run_id", F.coalesce("generated_at", "latest_at").alias("generated_at")
+    )
+
+
 def text_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One chat message per reported run (columns run_id, digest, plain_digest)."""
     report, summaries = _report_and_summaries(spark, tables_dir)
-    return documents.text_digests(report, summaries, _routing(spark, tables_dir))
+    return documents.text_digests(report, summaries, _report_times(spark, tables_dir))
 
 
 def email_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One HTML e-mail body per reported run (columns run_id, html)."""
     report, summaries = _report_and_summaries(spark, tables_dir)
-    return documents.email_bodies(report, summaries, _routing(spark, tables_dir))
+    return documents.email_bodies(report, summaries, _report_times(spark, tables_dir))
 
 
 def print_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One printable HTML document per reported run (columns run_id, html)."""
     report, summaries = _report_and_summaries(spark, tables_dir)
-    return documents.print_documents(report, summaries, summary.status_counts(report), _routing(spark, tables_dir))
+    return documents.print_documents(
+        report, summaries, summary.status_counts(report), _report_times(spark, tables_dir)
+    )
 
 
 # --- publishing and the outbox -----------------------------------------------------------------

@@ -206,3 +206,14 @@ def test_display_texts(spark, edge):
     assert tie.fulfilment_text == "133.3"
     assert got[("950", FALLBACK)].difference_text == "-2"
     assert got[("800", "Pin")].difference_text == "0"
+
+
+def test_one_document_per_reported_run(spark):
+    from conftest import data_dir
+    from loadrecon.plans import jobs
+
+    tables_dir = data_dir("sf0.001")
+    runs = jobs.report_of(spark, tables_dir).select("run_id").distinct().count()
+    for job in (jobs.text_digests, jobs.email_bodies, jobs.print_documents):
+        docs = job(spark, tables_dir)
+        assert docs.count() == runs == docs.select("run_id").distinct().count()
