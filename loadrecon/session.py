@@ -39,6 +39,11 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def stable_output_dir(spark: SparkSession, name: str, *inputs: str) -> str:
-    """A folder fixed by the job name and its inputs, for jobs that resume (streams, upserts)."""
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    """A folder fixed by the job name, its inputs and the package version, for jobs that resume.
+
+    The version is part of the key so state written by another release is never resumed.
+    """
+    from loadrecon import __version__
+
+    digest = hashlib.sha1("\x00".join((__version__, *inputs)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/{OUTPUT_SUBDIR}/{name}/{digest}"
