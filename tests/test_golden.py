@@ -217,3 +217,56 @@ def test_one_document_per_reported_run(spark):
     for job in (jobs.text_digests, jobs.email_bodies, jobs.print_documents):
         docs = job(spark, tables_dir)
         assert docs.count() == runs == docs.select("run_id").distinct().count()
+
+
+def test_metadata_first_non_null_whatever_the_status(spark):
+    rows = [(1, "A", None, "1", "Anulado", "P1", None, "HC-1"), (2, "A", None, "1", "Seleccionado", "P1", " Torre ", "HC-2"),
+            (3, "A", None, "1", "Seleccionado", "P1", "Nave", None)]
+    load = spark.createDataFrame(
+        [("m", AT, *r) for r in rows],
+        "run_id string, exported_at timestamp, line_no bigint, item_code string, original_code string, "
+        "quantity string, issue_status string, pallet_id string, project string, load_sheet string",
+    )
+    request = _request(spark, [(1, "A", "Item", "1")], run="m")
+    meta = summary.run_metadata(request, load).first()
+    assert (meta.project, meta.load_sheet) == ("Torre", "HC-1")
+    only_request = summary.run_metadata(_request(spark, [(1, "A", "Item", "1")], run="n"), load.limit(0)).first()
+    assert (only_request.project, only_request.load_sheet) == ("Sin_Nombre", "Sin_Hoja")
+
+
+def test_header_only_pastes(spark):
+    from loadrecon.operators.reconcile import reconcile_pastes
+    from loadrecon.sources.exports import validate_exports
+
+    req_header = "Código de artículo\tNombre del producto\tCantidad"
+    load_header = "Cantidad\tCódigo de artículo\tEstado de la emisión\tId de pallet"
+    # Made-up pastes: run h has header-only files on both sides, run g a header-only request
+    # and one loaded line, run b a loaded file lacking two required columns.
+    files = [
+        ("h_solicitud.tsv", "h", "request", req_header + "\r\n\r\n"),
+        ("h_cargado.tsv", "h", "loaded", load_header + "\n"),
+        ("g_solicitud.tsv", "g", "request", req_header),
+        ("g_cargado.tsv", "g", "loaded", load_header + '\n2\t"007"\tSeleccionado\tP1'),
+        ("b_solicitud.tsv", "b", "request", req_header + "\nA\tX\t1"),
+        ("b_cargado.tsv", "b", "loaded", "Cantidad\tCódigo de artículo\n1\tA"),
+    ]
+    exports = spark.createDataFrame(
+        [(n, r, s, c, AT, AT) for n, r, s, c in files],
+        "file_name string, run_id string, side string, content string, exported_at timestamp, landed_at timestamp",
+    )
+    problems = {(r.run_id, r.side, r.problem, r.column_name) for r in validate_exports(exports).collect()}
+    assert problems == {("b", "loaded", "missing_column", "Estado de la emisión"),
+                        ("b", "loaded", "missing_column", "Id de pallet")}
+    report = reconcile_pastes(exports).collect()
+    assert [(r.run_id, r.item_code, r.product_name, r.status, r.loaded_qty) for r in report] == [
+        ("g", "007", FALLBACK, "Excedente", 2)]
+
+
+def test_leading_zeros_option_matches_all_digit_codes(spark):
+    request = _request(spark, [(1, "007", "Bolt", "5"), (2, "A07", "Nut", "1")], run="z")
+    loaded = _loaded(spark, [(1, "7.0", None, "5", "Seleccionado", "P1"), (2, "A7", None, "1", "Seleccionado", "P1")], run="z")
+    default = {(r.item_code, r.status) for r in rec.reconcile(request, loaded).collect()}
+    stripped = {(r.item_code, r.status) for r in rec.reconcile(request, loaded, strip_leading_zeros=True).collect()}
+    assert ("007", "Pendiente") in default and ("7", "Excedente") in default
+    assert ("7", "Completo") in stripped
+    assert ("A07", "Pendiente") in stripped and ("A7", "Excedente") in stripped
