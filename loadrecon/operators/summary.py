@@ -25,18 +25,26 @@ def _first_non_null(c: str) -> Column:
     return F.min_by(strip_ws(c), F.when(F.col(c).isNotNull(), F.col("line_no")))
 
 
-def run_metadata(request_current: DataFrame, load_current: DataFrame) -> DataFrame:
-    """run_id, project, load_sheet for every run of either side.
+def load_metadata(load_current: DataFrame) -> DataFrame:
+    """run_id, project, load_sheet (null when absent) for runs with current load lines.
 
     Read from the run's current load lines of any status, in line order; the
-    two fields are picked independently. Defaults 'Sin_Nombre' and 'Sin_Hoja'.
+    two fields are picked independently.
     """
-    runs = request_current.select("run_id").unionByName(load_current.select("run_id")).distinct()
-    meta = load_current.groupBy("run_id").agg(
+    return load_current.groupBy("run_id").agg(
         _first_non_null("project").alias("project"),
         _first_non_null("load_sheet").alias("load_sheet"),
     )
-    return runs.join(meta, "run_id", "left").select(
+
+
+def run_metadata(request_current: DataFrame, load_current: DataFrame) -> DataFrame:
+    """run_id, project, load_sheet for every run of either side.
+
+    As ``load_metadata``, with defaults 'Sin_Nombre' and 'Sin_Hoja' when no
+    line has a value or the run has no load lines.
+    """
+    runs = request_current.select("run_id").unionByName(load_current.select("run_id")).distinct()
+    return runs.join(load_metadata(load_current), "run_id", "left").select(
         "run_id",
         F.coalesce("project", F.lit(DEFAULT_PROJECT)).alias("project"),
         F.coalesce("load_sheet", F.lit(DEFAULT_LOAD_SHEET)).alias("load_sheet"),

@@ -55,12 +55,18 @@ def report_of(spark: SparkSession, tables_dir: str, flag_unrequested: bool = Fal
     )
 
 
+def _load_meta_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current.current_lines(tables.load_lines(spark, tables_dir), META_COLUMNS)
+
+
 def metadata_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.run_metadata(_request_current(spark, tables_dir), _load_current(spark, tables_dir, META_COLUMNS))
+    """Project and load sheet of every run of either table, with defaults."""
+    return summary.run_metadata(_request_current(spark, tables_dir), _load_meta_lines(spark, tables_dir))
 
 
 def summaries_of(report: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.run_summaries(report, metadata_of(spark, tables_dir))
+    """Per-run summaries of a report; metadata comes from the load side only (defaults fill the rest)."""
+    return summary.run_summaries(report, summary.load_metadata(_load_meta_lines(spark, tables_dir)))
 
 
 def _written_report(spark: SparkSession, tables_dir: str, name: str, **options) -> tuple[DataFrame, DataFrame]:
@@ -353,7 +359,7 @@ def unselected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multi_sheet_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.multi_sheet_runs(_load_current(spark, tables_dir, META_COLUMNS), metadata_of(spark, tables_dir))
+    return quality.multi_sheet_runs(_load_meta_lines(spark, tables_dir), metadata_of(spark, tables_dir))
 
 
 def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
