@@ -206,15 +206,22 @@ def reconcile(
     )
 
 
-def reconcile_pastes(exports: DataFrame, flag_unrequested: bool = False, strip_leading_zeros: bool = False) -> DataFrame:
+def reconcile_pastes(
+    exports: DataFrame,
+    flag_unrequested: bool = False,
+    strip_leading_zeros: bool = False,
+    problems: DataFrame | None = None,
+) -> DataFrame:
     """The report of runs delivered as raw pastes, leaving out runs that fail validation.
 
     Per run and side only the file with the latest exported_at counts,
     whatever order files landed in; its data lines are the current lines.
+    ``problems`` (run_id, ...) may pass in an already computed validation.
     """
     from loadrecon.sources import exports as pastes
 
-    invalid = pastes.validate_exports(exports).select("run_id")
+    problems = pastes.validate_exports(exports) if problems is None else problems
+    invalid = problems.select("run_id")
     latest = pastes.latest_files(exports).join(invalid, "run_id", "left_anti")
     parsed = pastes.read_exports(latest)
     return reconcile(

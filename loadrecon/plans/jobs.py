@@ -228,7 +228,7 @@ def reconcile_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports = _exports(spark, tables_dir)
     out = fresh_output_dir(spark, "reconcile_exports")
     pastes.validate_exports(exports).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    report = rec.reconcile_pastes(exports)
+    report = rec.reconcile_pastes(exports, problems=spark.read.parquet(f"{out}/quarantine"))
     report.sortWithinPartitions("run_id").write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
