@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.operators import analytics, cleaning, current, documents, families, outbox, quality, reconcile as rec, risk, summary
+from loadrecon.operators import analytics, cleaning, current, documents, families, outbox, quality, risk, summary
+from loadrecon.operators import reconcile as rec
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir, stable_output_dir
@@ -37,8 +38,8 @@ def _request_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.current_lines(tables.request_lines(spark, tables_dir), cleaning.REQUEST_COLUMNS)
 
 
-def _load_current(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return current.current_lines(tables.load_lines(spark, tables_dir), cleaning.LOAD_COLUMNS + (extra or []))
+def _load_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current.current_lines(tables.load_lines(spark, tables_dir), cleaning.LOAD_COLUMNS)
 
 
 def _credited(spark: SparkSession, tables_dir: str) -> DataFrame:
