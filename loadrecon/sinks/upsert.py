@@ -64,7 +64,7 @@ def apply_batch(
     stored_load = versioned.read_or_empty(spark, f"{folder}/load_lines", LOAD_SCHEMA + ", run_bucket int")
     new_request = _new_rows(request_batch, stored_request).checkpoint(eager=True)
     new_load = _new_rows(load_batch, stored_load).checkpoint(eager=True)
-    touched = new_request.select("run_id").unionByName(new_load.select("run_id")).distinct().checkpoint(eager=True)
+    touched = new_request.select("run_id").unionByName(new_load.select("run_id")).distinct()
     if touched.isEmpty():
         return False
     version = versioned.next_version(spark, folder) if version is None else version
