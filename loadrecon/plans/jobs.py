@@ -111,72 +111,88 @@ def run_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and side: the current export time, its distinct lines, and superseded and repeated rows."""
     return current.latest_exports(tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir))
 
 
 def duplicate_ingestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports whose rows were ingested more than once, with the number of repeated rows."""
     return current.duplicate_ingestions(tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir))
 
 
 def clean_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw item or original code of the line tables with its clean, comparable form."""
     return cleaning.clean_code_map(tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir))
 
 
 def coerce_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw quantity text of the line tables with the number the reconciliation uses."""
     return cleaning.quantity_map(tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir))
 
 
 def selected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current load lines that shipped, with clean codes and numeric quantities."""
     return cleaning.selected_lines(_load_current(spark, tables_dir))
 
 
 def credited_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected lines with the requested item each one serves (its original when it is a substitute)."""
     return _credited(spark, tables_dir)
 
 
 def substitution_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected lines that ship a substitute in place of a requested item."""
     return cleaning.substitution_lines(cleaning.selected_lines(_load_current(spark, tables_dir)))
 
 
 def requested_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested units per run, clean code and product name, before truncation."""
     return rec.requested_totals(_request_current(spark, tables_dir))
 
 
 def loaded_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded units per run and credited code, own and substitute units together."""
     return rec.loaded_aggregates(_credited(spark, tables_dir)).select(
         "run_id", "credit_code", "loaded_qty"
     )
 
 
 def pallet_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pallets of each run and credited code, in order of first appearance."""
     return rec.loaded_aggregates(_credited(spark, tables_dir)).select(
         "run_id", "credit_code", "pallets"
     )
 
 
 def substitution_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each substitute shipped for each original item, per run."""
     return _pairs(substitution_lines(spark, tables_dir))
 
 
 def substitution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Substitute units shipped per run and original item."""
     return substitution_summary(substitution_pairs(spark, tables_dir)).select(
         "run_id", "original_code", "substituted_qty"
     )
 
 
 def substitution_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display text of the substitutes shipped per run and original item."""
     return substitution_summary(substitution_pairs(spark, tables_dir)).select("run_id", "original_code", "details")
 
 
 def label_substitutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report row's substitution label ('---', 'Parcial: ...', 'Total: ...' or the details)."""
     return report_of(spark, tables_dir).select("run_id", "item_code", "product_name", "substituted_by")
 
 
 def match_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested against loaded totals per run and code, keeping codes found on one side only."""
     return rec.match_items(_request_current(spark, tables_dir), _load_current(spark, tables_dir))
 
 
 def run_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Building site and load sheet of every run, read from its current load lines."""
     return metadata_of(spark, tables_dir)
 
 
@@ -184,16 +200,19 @@ def run_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows per run by outcome: complete, incomplete, pending and excess."""
     return summary.status_counts(report_of(spark, tables_dir))
 
 
 def priority_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report row's urgency rank and its position within its run."""
     return summary.priority_order(report_of(spark, tables_dir)).select(
         "run_id", "item_code", "product_name", "status_rank", "position"
     )
 
 
 def requested_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested report rows with the difference split into shortfall and surplus."""
     return summary.requested_items(report_of(spark, tables_dir))
 
 
@@ -205,22 +224,27 @@ def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every received paste split into lines and fields, each file by its own header."""
     return pastes.read_exports(_exports(spark, tables_dir))
 
 
 def conform_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request data lines of every paste, columns picked by header name."""
     return pastes.conform_request_lines(read_exports(spark, tables_dir))
 
 
 def conform_load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded data lines of every paste, columns picked by header name."""
     return pastes.conform_load_lines(read_exports(spark, tables_dir))
 
 
 def validate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every problem that keeps a pasted run from being reconciled."""
     return pastes.validate_exports(_exports(spark, tables_dir))
 
 
 def late_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received files that landed after a newer export of the same run and side."""
     return pastes.late_exports(_exports(spark, tables_dir))
 
 
@@ -242,14 +266,17 @@ def _routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses of the allow-list file, without comments, blanks and non-addresses."""
     return allow_list.read_recipients(tables.read_table(spark, tables_dir, "allowed_recipients"))
 
 
 def authorize_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose chosen recipient is on the allow-list (exact match)."""
     return outbox.authorize_recipients(_routing(spark, tables_dir), read_recipients(spark, tables_dir))
 
 
 def recipient_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs per chosen recipient and whether that recipient is authorised."""
     return outbox.recipient_coverage(_routing(spark, tables_dir), read_recipients(spark, tables_dir))
 
 
@@ -259,14 +286,17 @@ def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def artifact_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attachment, manifest and e-mail body file names of every routed run."""
     return _names(spark, tables_dir).select("run_id", "file_name", "manifest_name", "body_name")
 
 
 def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-field delivery manifest of every routed run, as columns and as JSON."""
     return outbox.build_manifests(_names(spark, tables_dir), authorize_recipients(spark, tables_dir))
 
 
 def unrouted_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported runs that will not be delivered, and why."""
     report = report_of(spark, tables_dir)
     return outbox.unrouted_runs(
         summary.run_kpis(report), _routing(spark, tables_dir), authorize_recipients(spark, tables_dir)
@@ -274,6 +304,7 @@ def unrouted_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds between each routed run's latest export and its report."""
     return outbox.report_latency(latest_exports(spark, tables_dir), _routing(spark, tables_dir))
 
 
@@ -285,14 +316,17 @@ def _outbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid manifest version in the outbox, read with the fixed seven-field schema."""
     return stored_manifests.read_manifests(_outbox_files(spark, tables_dir))
 
 
 def malformed_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest versions that cannot be read or lack keys, quarantined with the reason."""
     return stored_manifests.malformed_manifests(_outbox_files(spark, tables_dir))
 
 
 def pending_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries from the latest valid version of each manifest flagged for sending."""
     return outbox.pending_deliveries(read_manifests(spark, tables_dir))
 
 
@@ -301,30 +335,36 @@ def _ready(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliveries_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pending delivery with its stored body and attachment, and whether it can be sent."""
     return _ready(spark, tables_dir).select(
         "path", "recipient", "subject", "body", "attachment_name", "attachment", "ready"
     )
 
 
 def daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries queued per UTC day and recipient, and how many are ready."""
     return outbox.daily_deliveries(_ready(spark, tables_dir))
 
 
 def expired_artifacts(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = outbox.RETENTION_DAYS
 ) -> DataFrame:
+    """Outbox files past the retention period at `as_of`; lists only, deletes nothing."""
     return outbox.expired_artifacts(_outbox_files(spark, tables_dir), as_of, days)
 
 
 def outbox_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report stems in the outbox that lack their manifest, body or attachment."""
     return outbox.outbox_consistency(_outbox_files(spark, tables_dir))
 
 
 def overwritten_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbox paths written more than once."""
     return outbox.overwritten_artifacts(_outbox_files(spark, tables_dir))
 
 
 def early_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifests written before the e-mail body they point to."""
     return outbox.early_manifests(pending_deliveries(spark, tables_dir), _outbox_files(spark, tables_dir))
 
 
@@ -332,34 +372,42 @@ def early_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of the shipping status other than the exact label, and whether they ship."""
     return quality.status_label_variants(tables.load_lines(spark, tables_dir))
 
 
 def code_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and side: lines with blank or reformatted item codes."""
     return quality.code_quality(_request_current(spark, tables_dir), _load_current(spark, tables_dir))
 
 
 def bad_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines whose quantity cannot be read and therefore counts as zero."""
     return quality.bad_quantities(_request_current(spark, tables_dir), _load_current(spark, tables_dir))
 
 
 def negative_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected lines with negative quantities (returns)."""
     return quality.negative_loads(_credited(spark, tables_dir))
 
 
 def name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes requested under two or more names in one run."""
     return quality.name_conflicts(_request_current(spark, tables_dir))
 
 
 def nameless_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current request lines the report ignores because they have no product name."""
     return quality.nameless_request_lines(_request_current(spark, tables_dir))
 
 
 def unselected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current load lines left out because they were not issued, per run and status."""
     return quality.unselected_lines(_load_current(spark, tables_dir))
 
 
 def multi_sheet_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose load export mixes several load sheets."""
     return quality.multi_sheet_runs(_load_meta_lines(spark, tables_dir), metadata_of(spark, tables_dir))
 
 
@@ -380,34 +428,42 @@ def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested against loaded units per building site across its runs."""
     return analytics.site_fulfilment(summaries_of(report_of(spark, tables_dir), spark, tables_dir))
 
 
 def monthly_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested against loaded units and item outcomes per calendar month."""
     return analytics.monthly_fulfilment(report_of(spark, tables_dir), latest_exports(spark, tables_dir))
 
 
 def item_shortfall_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 items with the most units short across all runs."""
     return analytics.item_shortfall_ranking(report_of(spark, tables_dir))
 
 
 def chronic_pending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items a site keeps requesting and not receiving, run after run."""
     return analytics.chronic_pending_items(report_of(spark, tables_dir), metadata_of(spark, tables_dir))
 
 
 def site_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's history per item: units requested and loaded and how often it fell short."""
     return analytics.site_item_totals(report_of(spark, tables_dir), metadata_of(spark, tables_dir))
 
 
 def substitution_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which substitutes replace which originals across all runs, how often and how much."""
     return analytics.substitution_matrix(substitution_pairs(spark, tables_dir))
 
 
 def unrequested_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items loaded although no site requested them, across all runs."""
     return analytics.unrequested_loads(report_of(spark, tables_dir))
 
 
 def pallet_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, distinct items and units of every loaded pallet."""
     return analytics.pallet_contents(selected_lines(spark, tables_dir))
 
 
@@ -417,11 +473,13 @@ def substitution_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_site_item_variety(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs per site and a HyperLogLog estimate (1% relative standard deviation) of its distinct items."""
     load_runs = _load_current(spark, tables_dir).select("run_id").distinct()
     return analytics.approx_site_item_variety(metadata_of(spark, tables_dir), load_runs, _credited(spark, tables_dir))
 
 
 def approx_fulfilment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of run fulfilment per site, estimated."""
     return analytics.approx_fulfilment_quantiles(summaries_of(report_of(spark, tables_dir), spark, tables_dir))
 
 
@@ -429,10 +487,12 @@ def approx_fulfilment_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display texts of quantities, signed differences and percentages of every report row."""
     return documents.display_columns(report_of(spark, tables_dir))
 
 
 def status_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severity tone and message tags of every report row."""
     return documents.status_tags(report_of(spark, tables_dir))
 
 
