@@ -625,10 +625,14 @@ def upsert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = current.latest_export_times(load)
     no_request = spark.createDataFrame([], upsert.REQUEST_SCHEMA)
     no_load = spark.createDataFrame([], upsert.LOAD_SCHEMA)
-    upsert.apply_batch(spark, folder, no_request, load.join(latest, ["run_id", "exported_at"], "left_semi"))
-    upsert.apply_batch(spark, folder, request, no_load)
-    upsert.apply_batch(spark, folder, no_request, load.join(latest, ["run_id", "exported_at"], "left_anti"))
-    upsert.apply_batch(spark, folder, request, no_load)
+    batches = [
+        (no_request, load.join(latest, ["run_id", "exported_at"], "left_semi")),
+        (request, no_load),
+        (no_request, load.join(latest, ["run_id", "exported_at"], "left_anti")),
+        (request, no_load),
+    ]
+    for version, (request_batch, load_batch) in enumerate(batches, start=1):
+        upsert.apply_batch(spark, folder, request_batch, load_batch, version=version)
     return upsert.current_report(spark, folder)
 
 
