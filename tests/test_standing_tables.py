@@ -72,3 +72,23 @@ def test_stream_reconcile_exports_lands_in_order_with_restarts(spark, folder):
     assert_same_rows(got, jobs.reconcile_exports(spark, tables_dir).toPandas())
     quarantine = exports_stream.current_quarantine(spark, out)
     assert_same_rows(quarantine, jobs.validate_exports(spark, tables_dir).toPandas())
+
+
+def test_compacted_table_reads_the_same(spark):
+    from loadrecon.sinks import versioned
+
+    ensure_checkpoint_dir(spark)
+    tables_dir = data_dir("sf0.001")
+    request = spark.read.parquet(f"{tables_dir}/request_lines.parquet")
+    load = spark.read.parquet(f"{tables_dir}/load_lines.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder, compacted = f"{root}/standing", f"{root}/compacted"
+    upsert.apply_batch(spark, folder, request, spark.createDataFrame([], upsert.LOAD_SCHEMA))
+    upsert.apply_batch(spark, folder, spark.createDataFrame([], upsert.REQUEST_SCHEMA), load)
+    versioned.compact(spark, folder, {"report": upsert.REPORT_SCHEMA, "summary": upsert.SUMMARY_SCHEMA}, compacted)
+    before = upsert.current_report(spark, folder)
+    after = upsert.current_report(spark, compacted)
+    assert_same_rows(after, before.toPandas())
+    assert spark.read.parquet(f"{compacted}/versions").select("run_id").distinct().count() == \
+        spark.read.parquet(f"{compacted}/versions").count()
+    assert spark.read.parquet(f"{compacted}/report").count() == after.count()
