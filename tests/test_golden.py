@@ -270,3 +270,23 @@ def test_leading_zeros_option_matches_all_digit_codes(spark):
     assert ("007", "Pendiente") in default and ("7", "Excedente") in default
     assert ("7", "Completo") in stripped
     assert ("A07", "Pendiente") in stripped and ("A7", "Excedente") in stripped
+
+
+def test_late_exports_running_maximum(spark):
+    from loadrecon.sources.exports import late_exports
+
+    day = dt.timedelta(days=1)
+    # Made-up file arrivals for one run and side; f3 lands together with f4, which is newer.
+    rows = [
+        ("f1", "r", "loaded", "", AT, AT + day),
+        ("f2", "r", "loaded", "", AT + 3 * day, AT + 2 * day),
+        ("f3", "r", "loaded", "", AT + day, AT + 4 * day),
+        ("f4", "r", "loaded", "", AT + 5 * day, AT + 4 * day),
+        ("f5", "r", "request", "", AT, AT + 9 * day),
+        ("f1", "r", "loaded", "", AT, AT + day),
+    ]
+    exports = spark.createDataFrame(
+        rows, "file_name string, run_id string, side string, content string, exported_at timestamp, landed_at timestamp"
+    )
+    got = {(r.file_name, r.newer_exported_at) for r in late_exports(exports).collect()}
+    assert got == {("f3", (AT + 3 * day).replace(tzinfo=None))}
