@@ -96,3 +96,20 @@ def test_later_rewrite_of_a_decided_path_adds_nothing(spark):
     watcher.decide(later, f"{root}/d", f"{root}/k")
     assert spark.read.parquet(f"{root}/k").count() == 1
     assert watcher.read_or_empty(spark, f"{root}/d", watcher.DELIVERY_SCHEMA).count() == 0
+
+
+def test_replay_after_a_crash_between_the_two_appends(spark):
+    from loadrecon.operators.outbox import pending_deliveries
+    from loadrecon.sources.manifests import read_manifests
+
+    files = spark.read.parquet(f"{data_dir('sf0.01')}/outbox_files.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    deliveries, decided = f"{root}/deliveries", f"{root}/decided"
+    # The first attempt got as far as appending the deliveries, then stopped.
+    pending_deliveries(read_manifests(watcher.first_versions(files))).write.parquet(deliveries)
+    written = spark.read.parquet(deliveries).count()
+    watcher.decide(files, deliveries, decided)
+    assert spark.read.parquet(deliveries).count() == written
+    assert spark.read.parquet(deliveries).select("path").distinct().count() == written
+    manifest_paths = files.filter(files.path.endswith("_metadata.json")).select("path").distinct().count()
+    assert spark.read.parquet(decided).count() == manifest_paths - written
