@@ -184,3 +184,28 @@ def test_status_and_fulfilment_rules(spark, pairs, flag):
     for r in rows:
         assert r.status == _status(r.requested, r.loaded, flag)
         assert r.fulfilment == (r.loaded / r.requested if r.requested > 0 else 0.0)
+
+
+number_text = st.builds(
+    lambda sign, whole, dot, frac, exp, pad: f"{pad}{sign}{whole}{dot}{frac}{exp}{pad}",
+    st.sampled_from(["", "+", "-"]),
+    st.text(alphabet="0123456789", min_size=1, max_size=8),
+    st.sampled_from(["", "."]),
+    st.text(alphabet="0123456789", max_size=7),
+    st.sampled_from(["", "e3", "E-2", "e+01", "e0"]),
+    st.sampled_from(["", " ", "\t"]),
+)
+junk_text = st.sampled_from(["1,5", "inf", "NaN", "1d", "x", "", " ", "1.2.3", "e3", "--1", "1e", "0x10", "١٢"])
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(number_text, min_size=1, max_size=25), st.lists(junk_text, max_size=5))
+def test_parse_quantity_matches_decimal_rounding(spark, numbers, junk):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    got = _one(spark, text.parse_quantity, numbers + junk)
+    for raw, value in zip(numbers, got):
+        dotted = raw.strip().replace(".e", ".0e").replace(".E", ".0E")
+        expected = Decimal(dotted).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        assert value == expected, (raw, value, expected)
+    assert all(v == 0 for v in got[len(numbers):])
