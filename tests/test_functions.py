@@ -209,3 +209,18 @@ def test_parse_quantity_matches_decimal_rounding(spark, numbers, junk):
         expected = Decimal(dotted).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
         assert value == expected, (raw, value, expected)
     assert all(v == 0 for v in got[len(numbers):])
+
+
+def _display(x: float) -> str:
+    if x.is_integer():
+        return f"{int(x):,}"
+    return f"{x:,.2f}".rstrip("0").rstrip(".")
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.decimals(min_value=-10**9, max_value=10**9, places=6, allow_nan=False), min_size=1, max_size=40))
+def test_quantity_display_matches_python_formatting(spark, values):
+    # Quantities reach this text as decimals cast to double, which never yields a negative zero.
+    doubles = [float(v) + 0.0 for v in values]
+    got = _one(spark, text.format_quantity, doubles, "double")
+    assert got == [_display(x) for x in doubles]
