@@ -349,7 +349,11 @@ def daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expired_artifacts(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = outbox.RETENTION_DAYS
 ) -> DataFrame:
-    """Outbox files past the retention period at `as_of`; lists only, deletes nothing."""
+    """Outbox files past the retention period at `as_of`; lists only, deletes nothing.
+
+    Jobs never read the clock: a scheduler passes its run time as `as_of`;
+    without one, the fixed evaluation time DEFAULT_AS_OF (2026-07-01 UTC) applies.
+    """
     return outbox.expired_artifacts(_outbox_files(spark, tables_dir), as_of, days)
 
 
