@@ -30,7 +30,7 @@ REMEMBERED_BYTES = 24 << 20
 _coders: dict[str, "ByteCoder"] = {}
 
 
-def _printable_bytes() -> dict[str, int]:
+def printable_bytes() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
     kept = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     moved = [byte for byte in range(256) if byte not in kept]
@@ -46,7 +46,7 @@ class ByteCoder:
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        as_byte = _printable_bytes()
+        as_byte = printable_bytes()
         ranks = {bytes(map(as_byte.__getitem__, token)): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         merged = [spec["model"]["vocab"][left + right] for left, right in merges]

@@ -8,15 +8,18 @@ training job draws each batch from the sequences of one length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadrecon.llm.batches import pieces, texts_of
+from loadrecon.llm.bpe import printable_bytes
 
 #: Words whose ids a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 300_000
@@ -25,29 +28,50 @@ _encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across white space.
+    """Encodes texts with a word-end BPE tokenizer, which never joins across white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so each
-    distinct word is encoded once.
+    distinct word is encoded once. Words of plain letters, with or without closing
+    punctuation, need no more than the merges; the tokenizer itself takes all others.
     """
 
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|]*)")
+    WORD_END = b"\xff"  # a byte that no text holds stands for the end of a word
+
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps every core busy
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(tokenizer_file, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        suffix, as_byte = model["end_of_word_suffix"], printable_bytes()
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {}
+        for token, rank in model["vocab"].items():
+            if token not in special:
+                whole = token.removesuffix(suffix)
+                ranks[bytes(map(as_byte.__getitem__, whole)) + self.WORD_END * (whole != token)] = rank
+        self.merges = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})
         self.ids: dict[bytes, bytes] = {}
 
+    def encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if plain := self.PLAIN.fullmatch(text):
+            parts = [part.lower().encode() + self.WORD_END for part in plain.groups() if part]
+            return b"".join(array("I", self.merges._encode_single_piece(part)).tobytes() for part in parts)
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit numbers."""
         words = [text.encode().split() for text in texts]
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
-        new = list(set().union(*words).difference(self.ids))
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.ids.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(new, encoded))
+        for word in set().union(*words).difference(self.ids):
+            self.ids[word] = self.encode_word(word)
         return [b"".join(map(self.ids.__getitem__, own)) for own in words]
 
 
@@ -70,7 +94,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, end_id: int, sequenc
     """
     if sequence_tokens < 1 or sequence_tokens & (sequence_tokens - 1):
         raise ValueError("sequence_tokens must be a power of two")
-    end = np.array([end_id], "<u4").tobytes()
+    end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
