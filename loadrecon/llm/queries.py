@@ -11,9 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.llm import bpe, packing
+from loadrecon.llm import bpe, packing, simhash, url_filter
 from loadrecon.sources.tables import read_table
 
+#: Host, path prefix and verdict: what this corpus takes from the web.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def _tokenizer(name: str) -> str:
     """A public tokenizer's vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -36,3 +44,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into sequences of power-of-two length, at most 4,096 tokens."""
     packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near duplicates it is in."""
+    grouped = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, distance=2)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, url_filter.RULES_SCHEMA)
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules)
