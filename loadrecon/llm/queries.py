@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.llm import bpe, packing, simhash, url_filter
+from loadrecon.llm import bpe, language, packing, simhash, substring_dedup, url_filter
 from loadrecon.sources.tables import read_table
 
 #: Host, path prefix and verdict: what this corpus takes from the web.
@@ -56,3 +56,19 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, url_filter.RULES_SCHEMA)
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model that a quarter of them never taught."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = language.train(docs.where("not held_out"))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "), F.lit(" "))
+    return substring_dedup.remove_repeated_passages(docs, window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
