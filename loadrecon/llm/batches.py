@@ -44,3 +44,19 @@ def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[objec
 
     rows = (row for batch in batches for start in range(0, batch.num_rows, 64) for row in batch.slice(start, 64).to_pylist())
     return groupby(rows, key=lambda row: row[key])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with the same `key`; for groups of bounded size."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if held and stop > start and held[0].column(key)[0].as_py() != values[start]:
+                yield pa.concat_batches(held)
+                held = []
+            if stop > start:
+                held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.concat_batches(held)

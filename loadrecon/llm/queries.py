@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.llm import bpe, language, packing, simhash, substring_dedup, url_filter
+from loadrecon.llm import bpe, language, language_model, packing, simhash, substring_dedup, url_filter
 from loadrecon.sources.tables import read_table
 
 #: Host, path prefix and verdict: what this corpus takes from the web.
@@ -72,3 +72,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "), F.lit(" "))
     return substring_dedup.remove_repeated_passages(docs, window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document, by a model that a seventh of them never taught."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
