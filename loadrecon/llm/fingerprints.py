@@ -11,12 +11,16 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType
+
+from loadrecon.llm.batches import pieces
 
 #: K and S (powers of two): finer anchors for texts under SHORT characters, which long ones
 #: would hardly fit.
@@ -92,10 +96,17 @@ def likeness(left: str, right: str) -> float:
     return 2 * len(rising) / (len(a) + len(b))
 
 
-@F.pandas_udf(StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    """Column function: the fingerprint of each text, a null one as empty."""
-    return texts.map(lambda text: fingerprint_of(text or ""))
+def fingerprint_columns(table: DataFrame, *columns: str) -> DataFrame:
+    """Replace columns of texts by their fingerprints; a null text counts as empty."""
+
+    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, columns[0]):
+            own = dict(zip(batch.schema.names, batch.columns))
+            for name in columns:
+                own[name] = pa.array([fingerprint_of(text.as_py() or "") for text in own[name]], pa.string())
+            yield pa.RecordBatch.from_arrays(list(own.values()), list(own))
+
+    return table.mapInArrow(fingerprint, ", ".join(f"`{name}` {kind}" for name, kind in table.dtypes))
 
 
 @F.pandas_udf(DoubleType())
@@ -106,4 +117,4 @@ def fingerprint_likeness(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """doc_id and fingerprint of every row of `docs`; other columns are ignored."""
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return fingerprint_columns(docs.select("doc_id", F.col("text").alias("fingerprint")), "fingerprint")
