@@ -34,7 +34,7 @@ from loadrecon.llm.batches import pieces, texts_of, whole_groups
 from loadrecon.session import fresh_output_dir
 
 #: Text of one group of documents, about.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 #: Text whose n-grams one part of the hash range counts, about.
 PART_BYTES = 8 << 20
 #: Contexts seen up to 2^b times share bucket b; all more frequent ones share the last.

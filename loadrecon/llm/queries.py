@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.llm import bpe, language, language_model, packing, simhash, substring_dedup, url_filter
+from loadrecon.llm import bpe, language, language_model, packing, simhash, substring_dedup, url_filter, vector_search
 from loadrecon.sources.tables import read_table
 
 #: Host, path prefix and verdict: what this corpus takes from the web.
@@ -79,3 +79,10 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_texts(read_table(spark, tables_dir, "documents"), ~held_out).select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best inner products for every hundredth embedding."""
+    found = vector_search.top_products(
+        read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10, id_column="vec_id", vector_column="embedding", scale=1024)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
