@@ -33,9 +33,9 @@ RULES_SCHEMA = "host string, path string, verdict string"
 class Bloom:
     """A Bloom filter over texts; `level` makes the filters of a cascade independent."""
 
-    def __init__(self, keys: int, level: int, bits: np.ndarray | None = None):
-        self.size, self.level = 64 * max(1, math.ceil(keys * BITS_PER_KEY / 64)), level
-        self.bits = np.zeros(self.size // 8, np.uint8) if bits is None else bits
+    def __init__(self, words: int, level: int, bits: np.ndarray | None = None):
+        self.size, self.level = 64 * words, level
+        self.bits = np.zeros(8 * words, np.uint8) if bits is None else bits
 
     def _places(self, keys: list[str]) -> np.ndarray:
         hashes = np.fromiter((xxhash.xxh3_64_intdigest(key, self.level) for key in keys), np.uint64, len(keys))
@@ -73,11 +73,11 @@ def _accepted(keys: DataFrame, level: Bloom) -> DataFrame:
     return keys.mapInArrow(test, "key string")
 
 
-def _bloom_of(keys: DataFrame, count: int, level: int) -> Bloom:
-    """One filter of all keys: each task fills its own, and the fillings are united."""
+def _bloom_of(keys: DataFrame, size: int, level: int) -> Bloom:
+    """One filter of all keys, `size` 64-bit words long: each task fills its own, and the fillings are united."""
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Bloom(count, level)
+        own = Bloom(size, level)
         for batch in batches:
             own.add(batch.column("key").to_pylist())
         words = own.bits.view(np.int64)
@@ -85,12 +85,12 @@ def _bloom_of(keys: DataFrame, count: int, level: int) -> Bloom:
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(words[used])], ["place", "word"])
 
     parts = keys.mapInArrow(fill, "place long, word long").groupBy("place").agg(F.bit_or("word").alias("word")).toArrow()
-    words = np.zeros(Bloom(count, level).size // 64, np.int64)
+    words = np.zeros(size, np.int64)
     words[parts.column("place").to_numpy()] = parts.column("word").to_numpy()
-    return Bloom(count, level, words.view(np.uint8))
+    return Bloom(size, level, words.view(np.uint8))
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Bloom]:
+def build_cascade(listed: DataFrame, universe: DataFrame, *, bits_per_key: int = BITS_PER_KEY) -> list[Bloom]:
     """Filters that tell exactly which keys of the universe are listed.
 
     Both tables have one column, key, without nulls or repeats. Every level is smaller
@@ -99,7 +99,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Bloom]:
     inside, outside = listed, universe.join(listed, "key", "left_anti")
     levels: list[Bloom] = []
     while count := inside.count():
-        levels.append(_bloom_of(inside, count, len(levels)))
+        levels.append(_bloom_of(inside, math.ceil(count * bits_per_key / 64), len(levels)))
         inside, outside = _accepted(outside, levels[-1]).checkpoint(), inside
     return levels
 
@@ -150,6 +150,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
         asked = universe.where(share_of == share)
         fits = build_cascade(own.select("key"), asked)
         blocks = build_cascade(own.where("verdict = 'block'").select("key"), own.select("key"))
+        # A cascade answers for its own share of the universe only.
+        judged = judged.withColumn("asked", F.filter("keys", lambda key: F.pmod(F.xxhash64(key), F.lit(shares)) == share))
         judged = _judge(judged, fits, blocks, f"rule_{share}", f"verdict_{share}")
         found.append(F.struct(F.length(f"rule_{share}").alias("n"), F.col(f"rule_{share}").alias("rule"), F.col(f"verdict_{share}").alias("verdict")))
     best = reduce(lambda a, b: F.when(F.coalesce(b["n"], F.lit(-1)) > F.coalesce(a["n"], F.lit(-1)), b).otherwise(a), found)
@@ -158,11 +160,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
 
 
 def _judge(pages: DataFrame, fits: list[Bloom], blocks: list[Bloom], rule: str, verdict: str) -> DataFrame:
-    """Add the longest listed key of every page and that key's verdict."""
+    """Add the longest listed key among the asked ones of every page, and that key's verdict."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [keys or [] for keys in batch.column("keys").to_pylist()]
+            own = [keys or [] for keys in batch.column("asked").to_pylist()]
             asked = list({key for keys in own for key in keys})
             listed = [key for key, fit in zip(asked, _contains(fits, asked)) if fit]
             verdicts = {key: "block" if block else "allow" for key, block in zip(listed, _contains(blocks, listed))}
