@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from loadrecon.llm.batches import pieces, runs_of, texts_of
 
 #: Text that a task packs at a time, and that a bucket or a group of documents should hold.
-PACKED_BYTES = 8 << 20
+PACKED_BYTES = 4 << 20
 BUCKET_BYTES = 3 << 19
 #: Stands for a null doc_id, which comes after all others.
 NO_ID = np.iinfo(np.int64).max
