@@ -47,5 +47,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links).distinct()).distinct().checkpoint()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if now == before:
-            return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            roots = links.select("dst", "dst").toDF("node", "component").distinct()
+            return links.toDF("node", "component").unionByName(roots)
         before = now

@@ -1,17 +1,7 @@
 """Families of items that substitute for one another, directly or through chains.
 
-The codes form an undirected graph whose edges are the distinct
-(original, substitute) pairs shipped in any run. Families are its connected
-components, found by label propagation on DataFrames: every code starts with
-the smallest code among itself and its neighbours, then each round takes the
-smallest label among its neighbours and follows its label's own label
-(pointer jumping), which halves long chains every round. Rounds stop when no
-label changes; each round's labels are checkpointed to the shared folder so
-the plan stays short and a lost executor recomputes one round, not all.
-
-A hub code with very many substitutes only makes its join key hot; the
-adaptive planner splits such skewed join partitions, and the per-code minimum
-is a partial aggregate.
+The codes form an undirected graph whose links are the distinct (original, substitute)
+pairs shipped in any run. Families are its connected components.
 """
 
 from __future__ import annotations
@@ -19,50 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadrecon.session import ensure_checkpoint_dir
-
-
-def undirected_edges(pairs: DataFrame, a: str = "original_code", b: str = "item_code") -> DataFrame:
-    """src, dst in both directions for every distinct pair of different codes."""
-    one = pairs.select(F.col(a).alias("src"), F.col(b).alias("dst"))
-    return one.unionByName(one.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).filter(
-        F.col("src") != F.col("dst")
-    ).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """node, label: the smallest node (binary string order) of each node's component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = (
-        edges.groupBy(F.col("src").alias("node"))
-        .agg(F.min("dst").alias("neighbour"))
-        .select("node", F.least("node", "neighbour").alias("label"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("label").alias("offered")
-        )
-        stepped = labels.join(offered, "node").select("node", F.least("label", "offered").alias("label"))
-        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "before"), "node").filter(
-            F.col("label") != F.col("before")
-        )
-        done = changed.isEmpty()
-        labels = jumped
-        if done:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+from loadrecon.operators.components import connected_components
 
 
 def substitution_families(pairs: DataFrame) -> DataFrame:
     """code, family (smallest code of its component), size (codes in the component)."""
-    labels = connected_components(undirected_edges(pairs.select("original_code", "item_code").distinct()))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("code"), F.col("label").alias("family"), "size")
+    labels = connected_components(pairs.select("original_code", "item_code").distinct())
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("code"), F.col("component").alias("family"), "size")

@@ -589,11 +589,10 @@ def stream_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = stable_output_dir(spark, "stream_outbox", tables.table_path(tables_dir, "outbox_files"))
     query = outbox_stream.stream_outbox(
         spark,
-        tables_dir,
-        f"{out}/tables",
-        f"{out}/checkpoint",
+        table_dir=f"{out}/tables",
+        checkpoint_dir=f"{out}/checkpoint",
         trigger={"availableNow": True},
-        file_glob="outbox_files.parquet",
+        **tables.stream_source(spark, tables_dir, "outbox_files"),
     )
     query.awaitTermination()
     return outbox_stream.deliveries(spark, f"{out}/tables")
@@ -604,11 +603,10 @@ def stream_reconcile_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = stable_output_dir(spark, "stream_reconcile_exports", tables.table_path(tables_dir, "exports"))
     query = exports_stream.stream_reconcile_exports(
         spark,
-        tables_dir,
-        f"{out}/tables",
-        f"{out}/checkpoint",
+        folder=f"{out}/tables",
+        checkpoint_dir=f"{out}/checkpoint",
         trigger={"availableNow": True},
-        file_glob="exports.parquet",
+        **tables.stream_source(spark, tables_dir, "exports"),
     )
     query.awaitTermination()
     return exports_stream.current_report(spark, f"{out}/tables")

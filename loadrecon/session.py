@@ -3,13 +3,15 @@
 Jobs that write tables or cut lineage use the folder that the cluster names in
 ``spark.checkpoint.dir``; it must be shared storage that every executor sees.
 When a session names none, they fall back to the session's warehouse folder
-(``spark.sql.warehouse.dir``), where Spark keeps managed tables.
+(``spark.sql.warehouse.dir``), where Spark keeps managed tables, unless that lies on the
+machines' own disks while the executors run on several machines.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and urlsplit(warehouse).scheme in ("", "file"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -14,6 +14,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str | None]:
+    """Where a file stream finds a stored table: in its folder of part files, or as one file beside others."""
+    path = table_path(tables_dir, name)
+    whole = any(file.rstrip("/").endswith(f"/{name}.parquet") for file in spark.read.parquet(path).inputFiles())
+    return {"source_dir": tables_dir, "file_glob": f"{name}.parquet"} if whole else {"source_dir": path, "file_glob": None}
+
+
 def request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "request_lines")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from conftest import data_dir
 from loadrecon.operators.families import substitution_families
 from loadrecon.plans import jobs
@@ -42,6 +45,16 @@ def test_small_graph_chains_cycles_and_hub(spark):
     _check(substitution_families(df), pairs)
 
 
+@pytest.mark.parametrize("order", ["descending", "random"])
+def test_long_chains_settle(spark, order):
+    # Made-up codes: one chain of 1,000 codes, the hard case for labels that move step by step.
+    names = [f"K{i:04d}" for i in reversed(range(1000))]
+    if order == "random":
+        random.Random(1).shuffle(names)
+    pairs = list(zip(names, names[1:]))
+    _check(substitution_families(spark.createDataFrame(pairs, "original_code string, item_code string")), pairs)
+
+
 def test_families_on_stored_lines(spark):
     tables_dir = data_dir("sf0.01")
     lines = jobs.substitution_lines(spark, tables_dir)
