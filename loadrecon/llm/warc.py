@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from loadrecon.session import fresh_output_dir
 
 #: Bytes of the lowest ranges, and ranges that one range above them covers.
-RANGE_BYTES, FANOUT = 1 << 18, 16
-#: Levels of ranges: the highest covers 2^18 x 16^8 bytes, more than any file holds.
-LEVELS = 9
+RANGE_BYTES, FANOUT = 1 << 18, 256
+#: Levels of ranges: the highest covers 2^18 x 256^4 bytes, more than any file holds.
+LEVELS = 5
 
 LINE = "\r\n"
 
