@@ -169,26 +169,20 @@ def pallet_contents(selected: DataFrame) -> DataFrame:
 
 
 def approx_site_item_variety(metadata: DataFrame, load_runs: DataFrame, credited: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """project, runs (exact, with current load lines), items (HyperLogLog estimate of distinct credit codes)."""
-    projects = metadata.select("run_id", "project")
-    runs = projects.join(load_runs, "run_id", "left_semi").groupBy("project").agg(F.count(F.lit(1)).alias("runs"))
+    """project, runs (exact, of the runs in `load_runs`), items (HyperLogLog estimate of distinct credit codes).
+
+    `metadata` and `load_runs` have one row per run; repeated credited lines change nothing.
+    """
+    loaded = load_runs.select("run_id", F.lit(1).alias("loaded"))
+    runs = metadata.join(loaded, "run_id", "left").groupBy("project").agg(F.count("loaded").alias("runs"))
     items = (
         credited.select("run_id", "credit_code")
-        .join(projects, "run_id")
+        .join(metadata.select("run_id", "project"), "run_id")
         .groupBy("project")
         .agg(F.approx_count_distinct("credit_code", rsd).alias("items"))
     )
-    return (
-        projects.select("project")
-        .distinct()
-        .join(runs, "project", "left")
-        .join(items, "project", "left")
-        .select(
-            "project",
-            F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
-            F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
-        )
-    )
+    return runs.join(items, "project", "left").select("project", "runs", F.coalesce("items", F.lit(0).cast("bigint")).alias("items"))
+
 
 
 def approx_fulfilment_quantiles(summaries: DataFrame, accuracy: int = 10_000) -> DataFrame:

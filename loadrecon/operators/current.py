@@ -35,6 +35,11 @@ def current_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     return wanted.distinct().join(latest, ["run_id", "exported_at"], "left_semi")
 
 
+def lines_of_latest_export(lines: DataFrame) -> DataFrame:
+    """Rows of each run's latest export, repeats included, for results that repeats do not change."""
+    return lines.join(latest_export_times(lines), ["run_id", "exported_at"], "left_semi")
+
+
 def export_row_counts(lines: DataFrame) -> DataFrame:
     """run_id, exported_at, rows, distinct_rows for every export in a line table."""
     copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))

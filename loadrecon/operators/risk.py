@@ -2,8 +2,9 @@
 
 For every requested report row (a site asked for units of an item), the risk
 that it ships short (Pendiente or Incompleto) and that it ships nothing at
-all (Pendiente) is estimated from the runs of *earlier days* only, so the
-same scores serve as a backtest and, for new requests, as a forecast:
+all (Pendiente) is estimated from outcomes known on *earlier days* than the
+request only, so the same scores serve as a backtest and, for requests that
+have no load export yet, as a forecast. Those have no outcome and teach nothing:
 
 * global rate g: short rows / requested rows over all earlier days;
 * item rate: (short_item + k * g) / (requested_item + k);
@@ -28,29 +29,41 @@ from loadrecon.schema import INCOMPLETE, PENDING
 PRIOR_WEIGHT = 5.0
 
 
-def requested_outcomes(report: DataFrame, metadata: DataFrame, run_times: DataFrame) -> DataFrame:
-    """One row per requested report row: run_id, project, item_code, product_name, day, short, pending."""
+def requested_outcomes(report: DataFrame, metadata: DataFrame, exports: DataFrame) -> DataFrame:
+    """One row per requested report row: run_id, project, item_code, product_name, day, known_on, short, pending.
+
+    `exports` has the current export of every run and side. day is that of the request's
+    export; known_on is the day by which both exports were there. Without a load export,
+    known_on, short and pending are null.
+    """
+    at = lambda side: F.max(F.when(F.col("side") == side, F.col("current_exported_at")))
+    times = exports.groupBy("run_id").agg(at("request").alias("requested_at"), at("loaded").alias("loaded_at"))
+    outcome = lambda *statuses: F.when(F.col("loaded_at").isNotNull(), F.col("status").isin(*statuses).cast("int"))
     return (
         report.filter(F.col("requested_qty") > 0)
         .join(metadata.select("run_id", "project"), "run_id")
-        .join(run_times.select("run_id", utc_date("run_at").alias("day")), "run_id")
+        .join(times, "run_id")
         .select(
             "run_id",
             "project",
             "item_code",
             "product_name",
-            "day",
-            F.col("status").isin(PENDING, INCOMPLETE).cast("int").alias("short"),
-            (F.col("status") == PENDING).cast("int").alias("pending"),
+            utc_date("requested_at").alias("day"),
+            F.when(F.col("loaded_at").isNotNull(), utc_date(F.greatest("requested_at", "loaded_at"))).alias("known_on"),
+            outcome(PENDING, INCOMPLETE).alias("short"),
+            outcome(PENDING).alias("pending"),
         )
     )
 
 
 def _history(outcomes: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """keys, day, <prefix>_n, <prefix>_short, <prefix>_pending: totals of days strictly before `day`."""
-    daily = outcomes.groupBy(*keys, "day").agg(
+    """keys, day, <prefix>_n, <prefix>_short, <prefix>_pending: totals of the outcomes known before `day`."""
+    known = outcomes.where("known_on is not null").groupBy(*keys, F.col("known_on").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("short").alias("s"), F.sum("pending").alias("p")
     )
+    none = F.lit(0).cast("bigint")
+    asked = outcomes.select(*keys, "day").distinct().select("*", none.alias("n"), none.alias("s"), none.alias("p"))
+    daily = known.unionByName(asked).groupBy(*keys, "day").agg(*[F.sum(c).alias(c) for c in ("n", "s", "p")])
     before = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("day").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -68,7 +81,7 @@ def _shrink(hits: Column, n: Column, prior: Column, k: float) -> Column:
 
 
 def score_requests(outcomes: DataFrame, k: float = PRIOR_WEIGHT) -> DataFrame:
-    """Adds history_rows, short_risk and pending_risk to each requested row, from earlier days only.
+    """Adds history_rows, short_risk and pending_risk to each requested row, from outcomes known before its day.
 
     The global history has one row per day, so its window is small even
     though it has no partition key.
@@ -99,13 +112,3 @@ def score_requests(outcomes: DataFrame, k: float = PRIOR_WEIGHT) -> DataFrame:
         F.col("short").cast("boolean").alias("shipped_short"),
         F.col("pending").cast("boolean").alias("shipped_nothing"),
     )
-
-
-def held_out_auc(scored: DataFrame, score: str, label: str, from_day) -> float:
-    """Area under the ROC curve of `score` for `label` on rows of days >= from_day (distributed)."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    rows = scored.filter(F.col("day") >= F.lit(from_day)).select(
-        F.col(score).cast("double").alias("rawPrediction"), F.col(label).cast("double").alias("label")
-    )
-    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(rows)

@@ -25,26 +25,27 @@ def _first_non_null(c: str) -> Column:
     return F.min_by(strip_ws(c), F.when(F.col(c).isNotNull(), F.col("line_no")))
 
 
-def load_metadata(load_current: DataFrame) -> DataFrame:
-    """run_id, project, load_sheet (null when absent) for runs with current load lines.
+def load_metadata(load_lines: DataFrame) -> DataFrame:
+    """run_id, project, load_sheet (null when absent) for runs with load lines.
 
-    Read from the run's current load lines of any status, in line order; the
-    two fields are picked independently.
+    Read from the lines of the run's latest export, whatever their status, in line
+    order; the two fields are picked independently. Older exports and repeated lines
+    change nothing, so stored lines can be passed as they are.
     """
-    return load_current.groupBy("run_id").agg(
-        _first_non_null("project").alias("project"),
-        _first_non_null("load_sheet").alias("load_sheet"),
+    per_export = load_lines.where(F.col("exported_at").isNotNull()).groupBy("run_id", "exported_at").agg(
+        F.struct(_first_non_null("project").alias("project"), _first_non_null("load_sheet").alias("load_sheet")).alias("found")
     )
+    return per_export.groupBy("run_id").agg(F.max_by("found", "exported_at").alias("found")).select("run_id", "found.*")
 
 
-def run_metadata(request_current: DataFrame, load_current: DataFrame) -> DataFrame:
+def run_metadata(request_lines: DataFrame, load_lines: DataFrame) -> DataFrame:
     """run_id, project, load_sheet for every run of either side.
 
     As ``load_metadata``, with defaults 'Sin_Nombre' and 'Sin_Hoja' when no
     line has a value or the run has no load lines.
     """
-    runs = request_current.select("run_id").unionByName(load_current.select("run_id")).distinct()
-    return runs.join(load_metadata(load_current), "run_id", "left").select(
+    requested = request_lines.where(F.col("exported_at").isNotNull()).select("run_id").distinct()
+    return requested.join(load_metadata(load_lines), "run_id", "full_outer").select(
         "run_id",
         F.coalesce("project", F.lit(DEFAULT_PROJECT)).alias("project"),
         F.coalesce("load_sheet", F.lit(DEFAULT_LOAD_SHEET)).alias("load_sheet"),

@@ -62,12 +62,12 @@ def _load_meta_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project and load sheet of every run of either table, with defaults."""
-    return summary.run_metadata(_request_current(spark, tables_dir), _load_meta_lines(spark, tables_dir))
+    return summary.run_metadata(tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir))
 
 
 def summaries_of(report: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-run summaries of a report; metadata comes from the load side only (defaults fill the rest)."""
-    return summary.run_summaries(report, summary.load_metadata(_load_meta_lines(spark, tables_dir)))
+    return summary.run_summaries(report, summary.load_metadata(tables.load_lines(spark, tables_dir)))
 
 
 def _written_report(spark: SparkSession, tables_dir: str, name: str, **options) -> tuple[DataFrame, DataFrame]:
@@ -419,11 +419,12 @@ def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows that changed between each re-exported run's previous and current export."""
     request, load = tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir)
     runs = current.reexported_runs(request, load)
+    # Few runs are exported again: their lines are kept once, for both reports.
+    request = _shared(request.select(*current.KEY, *cleaning.REQUEST_COLUMNS).join(runs, "run_id", "left_semi").distinct())
+    load = _shared(load.select(*current.KEY, *cleaning.LOAD_COLUMNS).join(runs, "run_id", "left_semi").distinct())
 
     def of(select_lines) -> DataFrame:
-        req = select_lines(request, cleaning.REQUEST_COLUMNS).join(runs, "run_id", "left_semi")
-        ld = select_lines(load, cleaning.LOAD_COLUMNS).join(runs, "run_id", "left_semi")
-        return rec.reconcile(req, ld)
+        return rec.reconcile(select_lines(request, cleaning.REQUEST_COLUMNS), select_lines(load, cleaning.LOAD_COLUMNS))
 
     return current.report_changes(of(current.previous_lines), of(current.current_lines))
 
@@ -478,8 +479,10 @@ def substitution_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_site_item_variety(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs per site and a HyperLogLog estimate (1% relative standard deviation) of its distinct items."""
-    load_runs = _load_current(spark, tables_dir).select("run_id").distinct()
-    return analytics.approx_site_item_variety(metadata_of(spark, tables_dir), load_runs, _credited(spark, tables_dir))
+    load = tables.load_lines(spark, tables_dir)
+    credited = cleaning.credited_lines(cleaning.selected_lines(current.lines_of_latest_export(load)))
+    load_runs = load.where("exported_at is not null").select("run_id").distinct()
+    return analytics.approx_site_item_variety(metadata_of(spark, tables_dir), load_runs, credited)
 
 
 def approx_fulfilment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -547,15 +550,11 @@ def print_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish routed runs as detail and summary tables split by report date; returns the detail rows.
 
-    Each call writes a new publication folder, so a rerun yields a complete
-    replacement set and never appends to an earlier one.
+    The publication lies in a folder fixed by the tables' place; a rerun replaces it whole.
     """
-    detail_path, _ = publish.publish_reports(
-        report_of(spark, tables_dir),
-        metadata_of(spark, tables_dir),
-        _routing(spark, tables_dir),
-        fresh_output_dir(spark, "publish_reports"),
-    )
+    folder = stable_output_dir(spark, "publish_reports", tables.table_path(tables_dir, "routing"))
+    publish.replace_publication(report_of(spark, tables_dir), metadata_of(spark, tables_dir), _routing(spark, tables_dir), folder)
+    detail_path, _ = publish.current_publication(spark, folder)
     return spark.read.parquet(detail_path).select(*rec.REPORT_COLUMNS, "report_date")
 
 
@@ -619,9 +618,13 @@ def upsert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     request lines, then the load lines of superseded exports (older exports
     arriving late, which change nothing), then the request lines again (a
     repeated batch, which changes nothing).
+
+    The report stays in a folder fixed by the tables' place: a later call, or one after a
+    stop, goes on from it and applies what is new.
     """
     ensure_checkpoint_dir(spark)
-    folder = fresh_output_dir(spark, "upsert_reports")
+    inputs = [tables.table_path(tables_dir, name) for name in ("request_lines", "load_lines")]
+    folder = stable_output_dir(spark, "upsert_reports", *inputs)
     request = tables.request_lines(spark, tables_dir)
     load = tables.load_lines(spark, tables_dir)
     latest = current.latest_export_times(load)
@@ -633,8 +636,8 @@ def upsert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         (no_request, load.join(latest, ["run_id", "exported_at"], "left_anti")),
         (request, no_load),
     ]
-    for version, (request_batch, load_batch) in enumerate(batches, start=1):
-        upsert.apply_batch(spark, folder, request_batch, load_batch, version=version)
+    for request_batch, load_batch in batches:
+        upsert.apply_batch(spark, folder, request_batch, load_batch)
     return upsert.current_report(spark, folder)
 
 
@@ -642,10 +645,7 @@ def upsert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run_times = latest_exports(spark, tables_dir).groupBy("run_id").agg(
-        F.max("current_exported_at").alias("run_at")
-    )
-    return risk.requested_outcomes(report_of(spark, tables_dir), metadata_of(spark, tables_dir), run_times)
+    return risk.requested_outcomes(report_of(spark, tables_dir), metadata_of(spark, tables_dir), latest_exports(spark, tables_dir))
 
 
 def shortfall_risk(spark: SparkSession, tables_dir: str) -> DataFrame:

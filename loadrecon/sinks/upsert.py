@@ -54,9 +54,7 @@ def _new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(
-    spark: SparkSession, folder: str, request_batch: DataFrame, load_batch: DataFrame, version: int | None = None
-) -> bool:
+def apply_batch(spark: SparkSession, folder: str, request_batch: DataFrame, load_batch: DataFrame) -> bool:
     """Apply one batch of line rows to the standing table in `folder`; True when some run changed."""
     request_batch = request_batch.select(*_columns(REQUEST_SCHEMA))
     load_batch = load_batch.select(*_columns(LOAD_SCHEMA))
@@ -67,7 +65,6 @@ def apply_batch(
     touched = new_request.select("run_id").unionByName(new_load.select("run_id")).distinct()
     if touched.isEmpty():
         return False
-    version = versioned.next_version(spark, folder) if version is None else version
 
     request_all = versioned.of_runs(stored_request, touched).unionByName(new_request)
     load_all = versioned.of_runs(stored_load, touched).unionByName(new_load)
@@ -77,13 +74,11 @@ def apply_batch(
         request_now.groupBy("run_id").agg(F.max("exported_at").alias("applied_request_at"))
         .join(load_now.groupBy("run_id").agg(F.max("exported_at").alias("applied_load_at")), "run_id", "full_outer")
     )
+    attempt = versioned.new_attempt()
     report = reconcile(request_now, load_now).join(applied, "run_id", "left")
-    versioned.append(report.withColumn("version", F.lit(version).cast("bigint")), f"{folder}/report")
-    stored_report = versioned.read_or_empty(spark, f"{folder}/report", REPORT_SCHEMA + ", version bigint, run_bucket int")
-    this_version = stored_report.filter(F.col("version") == version).select(*_columns(REPORT_SCHEMA)).distinct()
-    summaries = run_summaries(this_version, run_metadata(request_now, load_now))
-    versioned.append(summaries.withColumn("version", F.lit(version).cast("bigint")), f"{folder}/summary")
-    versioned.commit_versions(spark, folder, touched.withColumn("valid", F.lit(True)), version)
+    written = versioned.write_attempt(report, folder, "report", attempt)
+    versioned.write_attempt(run_summaries(written, run_metadata(request_now, load_now)), folder, "summary", attempt)
+    versioned.commit_versions(spark, folder, touched.withColumn("valid", F.lit(True)), attempt)
     versioned.append(new_request, f"{folder}/request_lines")
     versioned.append(new_load, f"{folder}/load_lines")
     return True

@@ -6,11 +6,10 @@ keeps the files that are new and newer than the version already applied for
 their run and side (a file landing after a newer one changes nothing; a file
 received twice counts once), then recomputes the report and the validation of
 every touched run from all of that run's stored files. Results go to
-append-only versioned tables (see ``loadrecon.sinks.versioned``), with the
-micro-batch id as version: report rows, quarantine rows with the problems of
-invalid runs, and the version marker, which hides a run's rows when the run
-has become invalid. Files are stored last, so a batch replayed after a
-failure recomputes the same version.
+append-only versioned tables (see ``loadrecon.sinks.versioned``): report
+rows, quarantine rows with the problems of invalid runs, and the version
+marker, which hides a run's rows when the run has become invalid. Files are
+stored last, so a batch replayed after a failure is applied anew.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ REPORT_SCHEMA = (
 QUARANTINE_SCHEMA = "run_id string, side string, problem string, column_name string"
 
 
-def apply_files(batch: DataFrame, folder: str, version: int) -> bool:
+def apply_files(batch: DataFrame, folder: str) -> bool:
     """Apply one micro-batch of received files; True when some run changed."""
     spark = batch.sparkSession
     incoming = distinct_files(batch.select(*[c.split()[0] for c in EXPORTS_SCHEMA.split(", ")]))
@@ -52,14 +51,13 @@ def apply_files(batch: DataFrame, folder: str, version: int) -> bool:
     if touched.isEmpty():
         return False
     files = versioned.of_runs(stored_all, touched).unionByName(new).checkpoint(eager=True)
-    problems = validate_exports(files)
-    stamp = F.lit(version).cast("bigint").alias("version")
-    versioned.append(reconcile_pastes(files).select("*", stamp), f"{folder}/report")
-    versioned.append(problems.select("*", stamp), f"{folder}/quarantine")
+    attempt = versioned.new_attempt()
+    problems = versioned.write_attempt(validate_exports(files), folder, "quarantine", attempt)
+    versioned.write_attempt(reconcile_pastes(files, problems=problems), folder, "report", attempt)
     valid = touched.join(problems.select("run_id").distinct().withColumn("bad", F.lit(True)), "run_id", "left").select(
         "run_id", F.col("bad").isNull().alias("valid")
     )
-    versioned.commit_versions(spark, folder, valid, version)
+    versioned.commit_versions(spark, folder, valid, attempt)
     versioned.append(new, f"{folder}/files")
     return True
 
@@ -82,7 +80,7 @@ def stream_reconcile_exports(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
         reader.parquet(source_dir)
-        .writeStream.foreachBatch(lambda batch, batch_id: apply_files(batch, folder, batch_id + 1))
+        .writeStream.foreachBatch(lambda batch, _: apply_files(batch, folder))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": "5 minutes"}))
         .start()
@@ -96,6 +94,4 @@ def current_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """run_id, side, problem, column_name of runs whose latest applied files are invalid."""
-    latest = versioned.latest_versions(spark, folder).filter(~F.col("valid")).select("run_id", "version")
-    rows = versioned.read_or_empty(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA + ", version bigint, run_bucket int")
-    return rows.join(latest, ["run_id", "version"], "left_semi").select("run_id", "side", "problem", "column_name").distinct()
+    return versioned.current(spark, folder, "quarantine", QUARANTINE_SCHEMA, valid=False)

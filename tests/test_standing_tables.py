@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import tempfile
 
 import pandas as pd
@@ -49,6 +51,35 @@ def test_upsert_newest_first_then_everything_again(spark):
     assert_same_rows(summary.select(*expected.columns), expected.toPandas())
 
 
+def test_stopped_batch_leaves_no_rows(spark, monkeypatch):
+    """After a batch that stopped before its marker, another batch shows its own rows only."""
+    ensure_checkpoint_dir(spark)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/standing"
+    line = lambda day, item: spark.createDataFrame(
+        [("r", dt.datetime(2025, 1, day), 1, item, "name", "5")], upsert.REQUEST_SCHEMA)
+    no_load = spark.createDataFrame([], upsert.LOAD_SCHEMA)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(upsert.versioned, "commit_versions", stop)
+        upsert.apply_batch(spark, folder, line(1, "OLD"), no_load)
+    assert upsert.apply_batch(spark, folder, line(2, "NEW"), no_load)
+    assert [r.item_code for r in upsert.current_report(spark, folder).collect()] == ["NEW"]
+    assert [r.total_requested for r in upsert.current_summary(spark, folder).collect()] == [5]
+
+
+def test_batch_reads_buckets_of_its_runs_only(spark, tmp_path):
+    versioned = upsert.versioned
+    versioned.append(spark.range(500).select(F.col("id").cast("string").alias("run_id")), str(tmp_path / "lines"))
+    stored = versioned.read_or_empty(spark, str(tmp_path / "lines"), "run_id string, run_bucket int")
+    mine = versioned.of_runs(stored, spark.createDataFrame([("7",)], "run_id string"))
+    assert [r.run_id for r in mine.collect()] == ["7"]
+    plan = mine._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*run_bucket", plan)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stream_reconcile_exports_lands_in_order_with_restarts(spark, folder):
     tables_dir = data_dir(folder)

@@ -40,6 +40,20 @@ def test_publish_summary_is_split_by_date(spark, tmp_path):
     assert detail.select("run_id").distinct().count() == summaries.count()
 
 
+def test_publishing_again_replaces(spark, tmp_path):
+    """A run that moves to another date leaves its old one; one that is no longer routed disappears."""
+    tables_dir = data_dir("sf0.001")
+    report, metadata = jobs.report_of(spark, tables_dir), jobs.metadata_of(spark, tables_dir)
+    routing = spark.read.parquet(f"{tables_dir}/routing.parquet")
+    moved = routing.orderBy("run_id").limit(3).withColumn("generated_at", F.col("generated_at") + F.expr("interval 400 days"))
+    for times in (routing, moved):
+        publish.replace_publication(report, metadata, times, str(tmp_path / "pub"))
+    detail, summary = (spark.read.parquet(path) for path in publish.current_publication(spark, str(tmp_path / "pub")))
+    expected = report.join(moved.select("run_id", F.to_date("generated_at").alias("report_date")), "run_id")
+    assert_same_rows(detail.select(*expected.columns), expected.toPandas())
+    assert summary.count() == detail.select("run_id").distinct().count()
+
+
 @pytest.fixture(scope="module")
 def outbox(spark):
     return jobs.build_outbox(spark, data_dir("sf0.01")).toPandas()
