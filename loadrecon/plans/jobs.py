@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.operators import analytics, cleaning, current, documents, families, outbox, quality, risk, summary
+from loadrecon.operators import analytics, cleaning, current, documents, families, followup, open_requests, outbox, quality, risk, summary
 from loadrecon.operators import reconcile as rec
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
@@ -490,6 +490,34 @@ def approx_fulfilment_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.approx_fulfilment_quantiles(summaries_of(report_of(spark, tables_dir), spark, tables_dir))
 
 
+# --- items followed across runs ----------------------------------------------------------------
+
+
+def item_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item master: every code of the current lines with its usual name and where it was seen."""
+    request, load = tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir)
+    return followup.item_catalogue(current.current_lines(request, request.columns), current.current_lines(load, load.columns))
+
+
+def _run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, run_at: the later of the run's current exports."""
+    lines = [tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir)]
+    exports = lines[0].select("run_id", "exported_at").unionByName(lines[1].select("run_id", "exported_at"))
+    return exports.groupBy("run_id").agg(F.max("exported_at").alias("run_at"))
+
+
+def backorder_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item a run left short, with the next run that brought it to the site and the days waited."""
+    return followup.backorder_followup(report_of(spark, tables_dir), metadata_of(spark, tables_dir), _run_times(spark, tables_dir))
+
+
+def unrecorded_substitutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short items for which the run loaded a known substitute without naming the original."""
+    return followup.unrecorded_substitutions(
+        report_of(spark, tables_dir), requested_totals(spark, tables_dir), _credited(spark, tables_dir), substitution_pairs(spark, tables_dir)
+    )
+
+
 # --- documents ---------------------------------------------------------------------------------
 
 
@@ -530,6 +558,12 @@ def text_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.text_digests(report, summaries, _report_times(spark, tables_dir))
 
 
+def routed_text_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chat messages of routed runs, dated by their report time."""
+    report, summaries = _report_and_summaries(spark, tables_dir)
+    return documents.text_digests(report, summaries, _routing(spark, tables_dir))
+
+
 def email_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One HTML e-mail body per reported run (columns run_id, html)."""
     report, summaries = _report_and_summaries(spark, tables_dir)
@@ -651,3 +685,12 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shortfall_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every requested item scored for the risk of shipping short or not at all, from earlier days only."""
     return risk.score_requests(_shared(_outcomes(spark, tables_dir)))
+
+
+def open_request_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and recent requests with their risk of shipping short, written next to a table on how good the scores are."""
+    out = fresh_output_dir(spark, "open_request_risk")
+    write_table(open_requests.open_request_risk(tables.read_table(spark, tables_dir, "tracked_requests")), f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    write_table(open_requests.score_quality(scores), f"{out}/quality")
+    return scores

@@ -509,3 +509,47 @@ FROM (SELECT DISTINCT file_name, run_id, side, exported_at, landed_at FROM expor
 JOIN (SELECT DISTINCT run_id, side, exported_at, landed_at FROM exports) b
   ON a.run_id = b.run_id AND a.side = b.side AND b.exported_at > a.exported_at AND b.landed_at < a.landed_at
 GROUP BY ALL"""
+
+ITEM_CATALOGUE = _with(
+    """SELECT c.item_code, coalesce(
+      (SELECT n.name FROM item_names n WHERE n.item_code = c.item_code AND n.side = 'r' ORDER BY n.n DESC, n.name LIMIT 1),
+      (SELECT n.name FROM item_names n WHERE n.item_code = c.item_code AND n.side = 'l' ORDER BY n.n DESC, n.name LIMIT 1)) AS item_name,
+  count(DISTINCT name) AS names, count(DISTINCT run_id) FILTER (WHERE side = 'r') AS requested_runs,
+  count(DISTINCT run_id) FILTER (WHERE side = 'l') AS loaded_runs, min(exported_at) AS first_seen, max(exported_at) AS last_seen
+FROM item_lines c GROUP BY c.item_code""",
+    f"""item_lines AS (
+  SELECT 'r' AS side, run_id, exported_at, {_clean('item_code')} AS item_code, nullif({_strip('product_name')}, '') AS name
+  FROM (SELECT DISTINCT t.* FROM request_lines t JOIN req_latest USING (run_id, exported_at)) WHERE {_clean('item_code')} <> ''
+  UNION ALL
+  SELECT 'l', run_id, exported_at, {_clean('item_code')}, nullif({_strip('product_name')}, '')
+  FROM (SELECT DISTINCT t.* FROM load_lines t JOIN load_latest USING (run_id, exported_at)) WHERE {_clean('item_code')} <> ''),
+item_names AS (SELECT side, item_code, name, count(*) AS n FROM item_lines WHERE name IS NOT NULL GROUP BY ALL)""",
+)
+
+_SHORT_ITEMS = """short_items AS (
+  SELECT run_id, item_code, CAST(-sum(difference) AS BIGINT) AS short_units FROM report
+  WHERE requested_qty > 0 AND status IN ('Pendiente', 'Incompleto') AND item_code <> '' GROUP BY ALL)"""
+
+BACKORDER_FOLLOWUP = _with(
+    """SELECT s.run_id, s.item_code, m.project, s.short_units, g.run_id AS next_run_id, g.run_at AS next_loaded_at,
+  g.loaded_qty AS next_loaded_qty, CAST(floor((epoch_us(g.run_at) - epoch_us(t.run_at)) / 86400000000) AS BIGINT) AS waited_days
+FROM short_items s JOIN run_meta m USING (run_id) JOIN run_times t USING (run_id)
+LEFT JOIN received g ON g.project = m.project AND g.item_code = s.item_code AND g.run_at > t.run_at
+WHERE m.project <> 'Sin_Nombre'
+QUALIFY row_number() OVER (PARTITION BY s.run_id, s.item_code ORDER BY g.run_at, g.run_id) = 1""",
+    _SHORT_ITEMS + """,
+run_times AS (SELECT run_id, max(exported_at) AS run_at FROM (FROM req_latest UNION ALL FROM load_latest) GROUP BY ALL),
+received AS (SELECT DISTINCT run_id, item_code, loaded_qty, project, run_at
+  FROM report JOIN run_meta USING (run_id) JOIN run_times USING (run_id) WHERE loaded_qty > 0)""",
+)
+
+UNRECORDED_SUBSTITUTIONS = _with(
+    """SELECT s.run_id, s.item_code AS original_code, c.item_code, s.short_units, c.units AS loaded_units, count(DISTINCT p.run_id) AS known_runs
+FROM short_items s JOIN own_loads c USING (run_id)
+JOIN pairs p ON p.original_code = s.item_code AND p.item_code = c.item_code AND p.run_id <> s.run_id
+WHERE NOT EXISTS (SELECT 1 FROM req_totals q WHERE q.run_id = s.run_id AND q.item_code = c.item_code)
+GROUP BY ALL""",
+    _SHORT_ITEMS + """,
+own_loads AS (SELECT run_id, item_code, sum(quantity) AS units FROM credited
+  WHERE item_code = credit_code AND item_code <> '' GROUP BY ALL HAVING sum(quantity) > 0)""",
+)

@@ -12,7 +12,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from loadrecon.operators import documents, reconcile as rec, summary
+from loadrecon.plans import jobs
 
 AT = dt.datetime(2024, 11, 18, 15, 30, tzinfo=dt.timezone.utc)
 FALLBACK = "Artículo no en la solicitud original"
@@ -290,3 +292,35 @@ def test_late_exports_running_maximum(spark):
     )
     got = {(r.file_name, r.newer_exported_at) for r in late_exports(exports).collect()}
     assert got == {("f3", (AT + 3 * day).replace(tzinfo=None))}
+
+
+def test_chat_messages_of_routed_runs(spark):
+    """Every message of the stored runs, written out line by line from the tables behind it."""
+    tables_dir = data_dir("odd")
+    rows = lambda df: [r.asDict() for r in df.collect()]
+    key = ("run_id", "item_code", "product_name")
+    tags = {tuple(r[k] for k in key): r for r in rows(jobs.status_tags(spark, tables_dir))}
+    substitutes = {tuple(r[k] for k in key): r["substituted_by"] for r in rows(jobs.label_substitutions(spark, tables_dir))}
+    items = {}
+    for r in sorted(rows(jobs.requested_items(spark, tables_dir)), key=lambda r: tuple(r[k].encode() for k in key)):
+        items.setdefault(r["run_id"], []).append(r)
+    routing = spark.read.parquet(f"{tables_dir}/routing.parquet")
+    dates = {r.run_id: r.day for r in routing.selectExpr("run_id", "date_format(generated_at, 'dd/MM/yyyy') day").collect()}
+    expected = {}
+    for run in rows(jobs.run_summaries(spark, tables_dir)):
+        if run["run_id"] not in dates:
+            continue
+        messages = []
+        for title, tag in (("📦 Conciliacion de carga", "emoji_tag"), ("Conciliacion de carga", "text_tag")):
+            blocks = []
+            for r in items.get(run["run_id"], []):
+                at = tuple(r[k] for k in key)
+                more = f" | Faltan: {r['shortfall']:,}" if r["shortfall"] else f" | Excedente: {r['surplus']:,}" if r["surplus"] else ""
+                lines = [f"{tags[at][tag]} {r['item_code']} {r['product_name']}", f"   Pedido: {r['requested_qty']:,} | Envio: {r['loaded_qty']:,}{more}"]
+                blocks.append("\n".join(lines + [f"   -> Sustituido por: {substitutes[at]}"] * (substitutes[at] != "---")))
+            head = [title, f"Obra: {run['project']}", f"Orden: {run['load_sheet']}", f"Fecha: {dates[run['run_id']]}", "-" * 27, "Productos:"]
+            end = ["", "Totalidad de envio: %.1f%%" % (run["overall_fulfilment"] * 100), "", "ATTE, sistema de delivery"]
+            messages.append("\n".join(head + ["\n\n".join(blocks)] * bool(blocks) + end))
+        expected[run["run_id"]] = tuple(messages)
+    found = {r.run_id: (r.digest, r.plain_digest) for r in jobs.routed_text_digests(spark, tables_dir).collect()}
+    assert expected and found == expected

@@ -29,6 +29,9 @@ CASES = [
     ("clean_codes", sql.CLEAN_CODE_MAP),
     ("coerce_quantities", sql.QUANTITY_MAP),
     ("latest_exports", sql.LATEST_EXPORTS),
+    ("item_catalogue", sql.ITEM_CATALOGUE),
+    ("backorder_followup", sql.BACKORDER_FOLLOWUP),
+    ("unrecorded_substitutions", sql.UNRECORDED_SUBSTITUTIONS),
 ]
 
 
