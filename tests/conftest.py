@@ -1,28 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the stored tables.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["request_lines", "load_lines", "exports", "routing", "allowed_recipients", "outbox_files"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,59 +25,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, np.generic):
-        v = v.item()
-    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return pd.Timestamp(v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist") and not isinstance(v, str):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
-    if hasattr(v, "item") and not isinstance(v, str):
-        return v.item()
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
-
-
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=_key)
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    """Order-insensitive comparison of a Spark result with an expected pandas frame."""
-    got = spark_df.toPandas()
-    columns = list(spark_df.columns)
-    assert list(expected.columns) == columns, (list(expected.columns), columns)
-    a, b = rows_of(got, columns), rows_of(expected, columns)
-    assert len(a) == len(b), f"{len(a)} rows != {len(b)} expected"
-    for x, y in zip(a, b):
-        for u, v in zip(x, y):
-            if isinstance(u, (int, float)) and isinstance(v, (int, float)) and (isinstance(u, float) or isinstance(v, float)):
-                assert u is not None and v is not None and math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), (x, y)
-            else:
-                assert u == v, (x, y)

@@ -16,7 +16,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from stored_tables import assert_same_rows, data_dir
 from loadrecon.plans import jobs
 from loadrecon.plans import reference_sql as sql
 from loadrecon.schema import LOAD_HEADERS, LOAD_REQUIRED, NA_TOKENS, REQUEST_HEADERS, REQUEST_REQUIRED

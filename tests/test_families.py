@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from conftest import data_dir
+from stored_tables import data_dir
 from loadrecon.operators.families import substitution_families
 from loadrecon.plans import jobs
 

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from stored_tables import data_dir
 from loadrecon.functions import text, timefmt
 from loadrecon.operators import outbox, reconcile as rec
 from loadrecon.plans import jobs

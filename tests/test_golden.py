@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from stored_tables import data_dir
 from loadrecon.operators import documents, reconcile as rec, summary
 from loadrecon.plans import jobs
 
@@ -211,7 +211,7 @@ def test_display_texts(spark, edge):
 
 
 def test_one_document_per_reported_run(spark):
-    from conftest import data_dir
+    from stored_tables import data_dir
     from loadrecon.plans import jobs
 
     tables_dir = data_dir("sf0.001")

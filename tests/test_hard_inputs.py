@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from stored_tables import data_dir
 from loadrecon.plans import jobs
 from loadrecon.sinks.publish import OUTBOX_COLUMNS, unstored_rows
 from loadrecon.sources.exports import split_fields

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from stored_tables import data_dir
 from loadrecon.operators import open_requests
 
 SCHEMA = ("request_id long, requested_at timestamp, project string, item_code string, warehouse string, due_on date, "

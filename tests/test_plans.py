@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from stored_tables import data_dir
 from loadrecon.plans import jobs
 
 READ_ONLY_JOBS = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from stored_tables import assert_same_rows, data_dir, duck
 from loadrecon.plans import jobs
 from loadrecon.plans import reference_sql as sql
 

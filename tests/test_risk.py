@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from stored_tables import data_dir
 from loadrecon.operators import risk
 from loadrecon.plans import jobs
 

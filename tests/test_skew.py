@@ -10,7 +10,7 @@ import random
 import duckdb
 import pandas as pd
 
-from conftest import assert_same_rows
+from stored_tables import assert_same_rows
 from loadrecon.operators import current, reconcile as rec
 from loadrecon.operators.cleaning import LOAD_COLUMNS, REQUEST_COLUMNS
 from loadrecon.plans import reference_sql as sql

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from stored_tables import assert_same_rows, data_dir
 from loadrecon.plans import jobs
 from loadrecon.session import ensure_checkpoint_dir
 from loadrecon.sinks import upsert

@@ -12,7 +12,7 @@ import tempfile
 
 import pandas as pd
 
-from conftest import data_dir
+from stored_tables import data_dir
 from loadrecon.streaming import outbox as watcher
 
 KEYS = ["fecha_generacion", "nombre_archivo", "ruta_archivo", "obra", "hoja_carga", "correo_destino", "enviar_correo"]

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from stored_tables import assert_same_rows, data_dir, duck
 from loadrecon.plans import jobs
 from loadrecon.plans import reference_sql as sql
 from loadrecon.schema import REPORT_COLUMNS
