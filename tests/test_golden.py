@@ -8,6 +8,7 @@ codes, null names and codes, decimal commas, negative loads, case variants).
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,6 +183,42 @@ def test_text_digest_exact(spark, edge):
     assert "✅ 100 Panel" in digest.digest and "🟡 200 Prop" in digest.digest and "🔵 400 Clamp" in digest.digest
 
 
+def _cells(html, tag):
+    """The texts of the item table's cells, one list for each of its rows that has some."""
+    table = html[html.index('<table class="items">'):]
+    rows = [re.findall(rf"<{tag}[^>]*>(.*?)</{tag}>", row) for row in table.split("</tr>")]
+    return [[re.sub("<[^>]+>", "|", cell).strip("|") for cell in row] for row in rows if row]
+
+
+def test_html_documents_columns_order_and_totals(spark, edge):
+    report = rec.reconcile(*edge).filter(F.col("item_code").isin("100", "200", "300", "400"))
+    meta = spark.createDataFrame([("edge", "Torre A/B", "HC-7")], "run_id string, project string, load_sheet string")
+    routing = spark.createDataFrame([("edge", "x@example.com", AT)], "run_id string, recipient string, generated_at timestamp")
+    summaries = summary.run_summaries(report, meta)
+    body = documents.email_bodies(report, summaries, routing).first().html
+    printed = documents.print_documents(report, summaries, summary.status_counts(report), routing).first().html
+
+    assert _cells(body, "th") == [["Código", "Producto", "Estado", "Sustituido por", "Solicitado", "Cargado", "Diferencia"]]
+    assert _cells(body, "td") == [
+        ["100", "Panel", "Completo", "---", "10", "10", "0"],
+        ["200", "Prop", "Incompleto", "Parcial: X1 (2), X2 (1.5)", "10", "6", "-4"],
+        ["300", "Beam", "Pendiente", "---", "5", "0", "-5"],
+        ["400", "Clamp", "Excedente", "Total: X3 (1,200)", "8", "1,200", "1,192"],
+    ]
+    assert _cells(printed, "th") == [
+        ["Codigo", "Producto", "Estado", "Solicitado", "Cargado", "Diferencia", "% Cumpl.", "Pallets"]]
+    assert _cells(printed, "td") == [
+        ["200", "Prop|Sustituido: Parcial: X1 (2), X2 (1.5)", "Incompleto", "10", "6", "-4", "60.0%", "P3, P4"],
+        ["300", "Beam", "Pendiente", "5", "0", "-5", "0.0%", "---"],
+        ["100", "Panel", "Completo", "10", "10", "0", "100.0%", "P2, P1"],
+        ["400", "Clamp|Sustituido: Total: X3 (1,200)", "Excedente", "8", "1,200", "+1,192", "15000.0%", ""],
+    ]
+    for html in (body, printed):
+        assert re.findall(r"</div><strong>(.*?)</strong>", html) == ["33", "1,216", "3684.8%", "1"]
+    assert re.findall(r"<span><strong>(\d+)</strong> (.*?)</span>", printed) == [
+        ("1", "Completos"), ("1", "Incompletos"), ("1", "Pendientes"), ("1", "Excedentes/No Solicitados")]
+
+
 def test_html_documents_escape_values(spark):
     # Made-up names carrying markup characters.
     request = _request(spark, [(1, "A<1>", 'Tube 3/4" & <b>', "2")], run="esc")
