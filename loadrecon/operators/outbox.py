@@ -122,8 +122,12 @@ def pending_deliveries(manifests: DataFrame) -> DataFrame:
 
 
 def deliveries_ready(pending: DataFrame, outbox_files: DataFrame) -> DataFrame:
-    """Each pending delivery with its stored body and attachment, and whether it can be sent."""
-    latest = latest_versions(outbox_files).select("path", "content")
+    """Each pending delivery with its stored body and attachment, and whether it can be sent.
+
+    Of the stored files, only those that a delivery names are compared by version.
+    """
+    named = pending.select(F.explode(F.array("body_path", "attachment_path")).alias("path")).distinct()
+    latest = latest_versions(outbox_files.join(named, "path", "left_semi")).select("path", "content")
     bodies = latest.withColumnsRenamed({"path": "body_path", "content": "body"})
     attachments = latest.withColumnsRenamed({"path": "attachment_path", "content": "attachment"})
     paired = pending.join(bodies, "body_path", "left").join(attachments, "attachment_path", "left")

@@ -30,6 +30,8 @@ from loadrecon.schema import (
     PENDING,
     REPORT_COLUMNS,
     REVIEW,
+    SIDE_LOADED,
+    SIDE_REQUEST,
     UNREQUESTED,
     UNREQUESTED_NAME,
 )
@@ -221,12 +223,13 @@ def reconcile_pastes(
     from loadrecon.sources import exports as pastes
 
     problems = pastes.validate_exports(exports) if problems is None else problems
-    invalid = problems.select("run_id")
-    latest = pastes.latest_files(exports).join(invalid, "run_id", "left_anti")
-    parsed = pastes.read_exports(latest)
+    latest = pastes.latest_files(exports, rejected_runs=problems.select("run_id"))
+    # Each side reads its own files only.
+    requested = pastes.read_exports(latest.filter(F.col("side") == SIDE_REQUEST))
+    loaded = pastes.read_exports(latest.filter(F.col("side") == SIDE_LOADED))
     return reconcile(
-        pastes.conform_request_lines(parsed),
-        pastes.conform_load_lines(parsed),
+        pastes.conform_request_lines(requested),
+        pastes.conform_load_lines(loaded),
         flag_unrequested=flag_unrequested,
         strip_leading_zeros=strip_leading_zeros,
     )

@@ -330,20 +330,17 @@ def pending_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox.pending_deliveries(read_manifests(spark, tables_dir))
 
 
-def _ready(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outbox.deliveries_ready(pending_deliveries(spark, tables_dir), _outbox_files(spark, tables_dir))
-
-
 def deliveries_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pending delivery with its stored body and attachment, and whether it can be sent."""
-    return _ready(spark, tables_dir).select(
-        "path", "recipient", "subject", "body", "attachment_name", "attachment", "ready"
-    )
+    ready = outbox.deliveries_ready(pending_deliveries(spark, tables_dir), _outbox_files(spark, tables_dir))
+    return ready.select("path", "recipient", "subject", "body", "attachment_name", "attachment", "ready")
 
 
 def daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries queued per UTC day and recipient, and how many are ready."""
-    return outbox.daily_deliveries(_ready(spark, tables_dir))
+    # Whether a file has a text is all that counts here, so the texts are left behind at the scan.
+    files = _outbox_files(spark, tables_dir).withColumn("content", F.when(F.col("content").isNotNull(), F.lit("")))
+    return outbox.daily_deliveries(outbox.deliveries_ready(pending_deliveries(spark, tables_dir), files))
 
 
 def expired_artifacts(
