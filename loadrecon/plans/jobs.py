@@ -19,7 +19,7 @@ from loadrecon.operators import reconcile as rec
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir, stable_output_dir
-from loadrecon.sinks import publish, upsert
+from loadrecon.sinks import history, publish, upsert
 from loadrecon.sinks.report_tables import write_table
 from loadrecon.sources import exports as pastes
 from loadrecon.sources import manifests as stored_manifests
@@ -672,6 +672,18 @@ def upsert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.current_report(spark, folder)
 
 
+def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each run's report with the time in which it held, in a standing table.
+
+    The table stays in a folder fixed by the tables' place; a later call adds what is new.
+    """
+    ensure_checkpoint_dir(spark)
+    inputs = [tables.table_path(tables_dir, name) for name in ("request_lines", "load_lines")]
+    folder = stable_output_dir(spark, "report_history", *inputs)
+    history.apply_exports(spark, folder, tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir))
+    return history.current_history(spark, folder)
+
+
 # --- learning from history ---------------------------------------------------------------------
 
 
