@@ -22,9 +22,9 @@ from pyspark.sql.types import DoubleType
 
 from loadrecon.llm.batches import pieces
 
-#: K and S (powers of two): finer anchors for texts under SHORT characters, which long ones
-#: would hardly fit.
-LONG, FINE, SHORT = (64, 16), (16, 4), 400
+#: Powers of two, the same for texts of every length: anchors of different K never match, and
+#: longer ones would hardly fit into short texts.
+K, S = 16, 4
 #: Hexadecimal digits of an anchor: eight of its hash, two of its distance.
 ANCHOR_DIGITS = 10
 
@@ -41,19 +41,18 @@ def _hashes(points: np.ndarray, width: int) -> np.ndarray:
 
 def closed_syncmers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and 32-bit hashes of the closed syncmers in a text's code points."""
-    k, s = LONG if len(points) >= SHORT else FINE
-    if len(points) < k:
+    if len(points) < K:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    inner = _hashes(points, s)
-    span = k - s + 1  # inner substrings of one stretch
+    inner = _hashes(points, S)
+    span = K - S + 1  # inner substrings of one stretch
     least, width = inner, 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     if width < span:
         least = np.minimum(least[: width - span], least[span - width :])
-    count = len(points) - k + 1
+    count = len(points) - K + 1
     places = np.flatnonzero((inner[:count] == least) | (inner[span - 1 :] == least))
-    return places, _hashes(points, k)[places] >> np.uint64(32)
+    return places, _hashes(points, K)[places] >> np.uint64(32)
 
 
 def fingerprint_of(text: str) -> str:
@@ -96,17 +95,24 @@ def likeness(left: str, right: str) -> float:
     return 2 * len(rising) / (len(a) + len(b))
 
 
-def fingerprint_columns(table: DataFrame, *columns: str) -> DataFrame:
-    """Replace columns of texts by their fingerprints; a null text counts as empty."""
+def fingerprint_columns(table: DataFrame, *columns: str, **pairs: tuple[str, str]) -> DataFrame:
+    """Replace columns of texts by their fingerprints; a null text counts as empty.
+
+    Every one of `pairs` adds a column of its name with the likeness of two of the columns,
+    while their fingerprints are at hand.
+    """
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, columns[0]):
+        for batch in pieces(batches, columns[0], 1 << 20):
             own = dict(zip(batch.schema.names, batch.columns))
             for name in columns:
                 own[name] = pa.array([fingerprint_of(text.as_py() or "") for text in own[name]], pa.string())
+            for name, (left, right) in pairs.items():
+                own[name] = pa.array([likeness(a.as_py(), b.as_py()) for a, b in zip(own[left], own[right])], pa.float64())
             yield pa.RecordBatch.from_arrays(list(own.values()), list(own))
 
-    return table.mapInArrow(fingerprint, ", ".join(f"`{name}` {kind}" for name, kind in table.dtypes))
+    fields = [*table.dtypes, *((name, "double") for name in pairs)]
+    return table.mapInArrow(fingerprint, ", ".join(f"`{name}` {kind}" for name, kind in fields))
 
 
 @F.pandas_udf(DoubleType())

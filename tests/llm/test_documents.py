@@ -168,10 +168,18 @@ def test_fingerprints_tell_edited_from_other_texts(odd_docs, odd_texts):
     assert fingerprints.likeness(print_of(long), moved) > 0.95
 
 
+def test_near_copies_of_any_length_are_alike(odd_texts):
+    long, print_of = odd_texts[311], fingerprints.fingerprint_of
+    for length in range(390, 411):
+        assert fingerprints.likeness(print_of(long[:400]), print_of(long[:length])) > 0.9
+    # The last third gives way to a short text, as when a document is shortened.
+    assert fingerprints.likeness(print_of(long[:450]), print_of(long[:300] + "x" * 20)) > 0.6
+
+
 def test_closed_syncmers_have_their_least_part_at_an_edge():
     text = " ".join(f"{i * 7919 % 1000}ab" for i in range(300))
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    (k, s), places = fingerprints.LONG, fingerprints.closed_syncmers(points)[0].tolist()
+    k, s, places = fingerprints.K, fingerprints.S, fingerprints.closed_syncmers(points)[0].tolist()
     parts = fingerprints._hashes(points, s).tolist()
     expected = [i for i in range(len(text) - k + 1) if min(parts[i : i + k - s + 1]) in (parts[i], parts[i + k - s])]
     assert places == expected and max(np.diff(places)) <= k - s
