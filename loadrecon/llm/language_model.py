@@ -230,12 +230,12 @@ def _ratios(docs: DataFrame, counts: DataFrame, tokens: int, vocabulary: int) ->
     return ratios.reshape(FREQUENCY_BUCKETS, width)
 
 
-def score_texts(docs: DataFrame, learned: Column, *, weight_share: int = 8) -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """Train on the documents where `learned` holds and score all of them.
 
     `docs` needs doc_id and text; other columns serve only `learned`, in which null means
-    false. A null text is empty and has the end as its only token. The mixture weights
-    come from every weight_share-th group of documents, the counts from all.
+    false. A null text is empty and has the end as its only token. Counts and mixture
+    weights come from all documents that are learned.
 
     Returns one row per input row: doc_id, learned, n_tokens, n_known (tokens whose word
     is in the training texts), train_tokens, base_score (log10 probability by single
@@ -251,8 +251,7 @@ def score_texts(docs: DataFrame, learned: Column, *, weight_share: int = 8) -> D
     count_ngrams(marked, max(1, math.ceil(size / PART_BYTES))).write.parquet(path)
     counts = spark.read.schema("grp long, part long, counts binary, tokens long, words long").parquet(path)
     tokens, vocabulary = (total or 0 for total in counts.agg(F.sum("tokens"), F.sum("words")).first())
-    chosen = F.col("grp") % weight_share == 0
-    weights = learn_weights(_ratios(marked.where(chosen), counts.where(chosen), tokens, vocabulary))
+    weights = learn_weights(_ratios(marked, counts, tokens, vocabulary))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "grp"):

@@ -230,6 +230,15 @@ def test_language_model_scores(odd_docs, odd_texts):
         assert row.score <= most + 1e-9
 
 
+def test_mixture_weights_come_from_all_groups(odd_docs, monkeypatch):
+    """How documents are dealt into groups does not change their scores."""
+    scores = []
+    for size in (language_model.GROUP_BYTES, 10_000):
+        monkeypatch.setattr(language_model, "GROUP_BYTES", size)
+        scores.append({row.doc_id: row.score for row in language_model.score_texts(odd_docs, F.col("doc_id") % 5 != 1).collect()})
+    assert scores[1] == pytest.approx(scores[0], rel=1e-9)
+
+
 def test_mixture_weights_find_the_share_they_were_made_with():
     """Tokens drawn from a known mixture give its weight back."""
     width = 2 * language_model.STEPS * language_model.REACH + 1
