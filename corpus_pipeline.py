@@ -19,11 +19,12 @@ from loadrecon.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told; name the language where it is missing.
 
-    The model learns from the documents that have one. If none has, all documents stay.
+    The model learns from the documents that have one. If none has, every document with a
+    letter stays as it is.
     """
     model = language.train(docs)
     if not model.languages:
-        return docs
+        return docs.where(language.lettered(F.coalesce("text", F.lit(""))))
     told = language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -13,9 +13,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from loadrecon.llm.batches import lists_of, pieces, texts_of
 
@@ -173,6 +175,17 @@ def train(docs: DataFrame, *, per_language: int = 600) -> Model:
     return Model(languages, (SCALE * idf[:, None] * weights[:-1]).astype(np.float32), weights[-1], temperature)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a language can be told at all."""
+    return any(map(str.isalpha, text))
+
+
+@F.pandas_udf(BooleanType())
+def lettered(texts: pd.Series) -> pd.Series:
+    """Column function: has_letter() of every text; the texts must not be null."""
+    return texts.map(has_letter).astype(bool)
+
+
 def predict(model: Model, texts: list[str]) -> tuple[list[str], np.ndarray]:
     """The most probable language of each text and its probability; und with 0 without a letter."""
     if not model.languages or not texts:
@@ -182,9 +195,9 @@ def predict(model: Model, texts: list[str]) -> tuple[list[str], np.ndarray]:
     per_character = sum(model.weights[features[:, place]] for place in range(len(ORDERS)))
     sums = np.add.reduceat(per_character, starts, axis=0, dtype=np.float64)
     chances = _softmax((sums / (lengths[:, None] * len(ORDERS)) + model.bias) / model.temperature)
-    lettered = np.array([any(map(str.isalpha, text)) for text in texts])
+    known = np.array([has_letter(text) for text in texts])
     best = chances.argmax(axis=1)
-    return [model.languages[i] if ok else UNKNOWN for i, ok in zip(best, lettered)], np.where(lettered, chances.max(axis=1), 0.0)
+    return [model.languages[i] if ok else UNKNOWN for i, ok in zip(best, known)], np.where(known, chances.max(axis=1), 0.0)
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
