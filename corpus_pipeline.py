@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadrecon.llm import language, packing, simhash, substring_dedup
@@ -30,15 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group, once.
-
-    Documents without a doc_id cannot be told apart by it and stay.
-    """
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id", F.lit(True).alias("is_first")).distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    marked = docs.join(first, "doc_id", "left").withColumn("copy", copy)
-    return marked.where("doc_id is null or (is_first and copy = 1)").select(docs.columns)
+    """Keep one row of every group of near duplicates: the smallest doc_id, then the least text."""
+    return simhash.keep_first_rows(docs, shingle_words=3, distance=2)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

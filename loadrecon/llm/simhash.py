@@ -17,10 +17,12 @@ from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from loadrecon.llm.batches import pieces
 from loadrecon.operators.components import connected_components
@@ -180,6 +182,31 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, distance: int =
     most `distance` differing bits reach, the row's own included. Rows without a doc_id
     take part in links; a group of only such rows has a null component_id.
     """
+    marked, groups = _grouped_fingerprints(docs, shingle_words, distance)
+    return marked.join(groups.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_first_rows(docs: DataFrame, *, shingle_words: int = 3, distance: int = 2) -> DataFrame:
+    """Keep one row of every group of near duplicates, all columns unchanged.
+
+    It is the one with the smallest doc_id, and of those with the least text; rows without
+    a doc_id come last. Rows of different groups stay even if they share a doc_id.
+    """
+
+    @F.pandas_udf(LongType())
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint_of(text.encode(), shingle_words) for text in texts], np.uint64).view(np.int64))
+
+    _, groups = _grouped_fingerprints(docs, shingle_words, distance)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), fingerprint(F.coalesce("text", F.lit(""))).alias("fingerprint"))
+    # Each task drops all but its own first row of a group before rows are exchanged.
+    order = Window.partitionBy("component").orderBy(F.asc_nulls_last("row.doc_id"), "row.text")
+    placed = rows.join(groups.select("fingerprint", "component"), "fingerprint").withColumn("place", F.row_number().over(order))
+    return placed.where("place = 1").select("row.*")
+
+
+def _grouped_fingerprints(docs: DataFrame, shingle_words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """fingerprints() of the documents, and of each distinct one its component and that one's smallest doc_id."""
     marked = fingerprints(docs, shingle_words)
     spark = docs.sparkSession
     path = fresh_output_dir(spark, "fingerprints")
@@ -192,5 +219,4 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, distance: int =
     named = firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return marked.join(named.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return marked, named.join(smallest, "component")
