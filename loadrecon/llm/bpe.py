@@ -2,10 +2,10 @@
 
 A rolling hash of the last bytes cuts every text where its content says so, so a passage
 that several documents share is cut alike in all of them and its chunks are encoded once.
-A cut may fall inside a token. Every join is therefore encoded again over a stretch that
-grows on both sides until it begins and ends where the tokenizer's split pattern always
-separates (between a letter and a following space and letter); there the new ids agree
-with the kept ones exactly, whatever stands around them.
+A cut may fall inside a token. Chunks are therefore trimmed on both sides to where the
+tokenizer's split pattern always separates (between a letter A to Z and a following space
+and letter), and what lies between two trimmed chunks is encoded for each text anew. So the
+ids are exact whatever stands around a chunk; texts without such places share no chunks.
 """
 
 from __future__ import annotations
