@@ -11,6 +11,7 @@ ids are exact whatever stands around a chunk; texts without such places share no
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -27,9 +28,18 @@ CHUNK_BYTES = 512
 #: Bytes of chunk texts whose ids a task remembers; the memory is emptied when it is full.
 REMEMBERED_BYTES = 24 << 20
 
+#: White space of this length or more is encoded without the split pattern, whose matcher gives up on it.
+LONG_SPACE = 100_000
+SPACE = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 _coders: dict[str, "ByteCoder"] = {}
 
 
+def coder_of(tokenizer_file: str) -> "ByteCoder":
+    """The coder of a vocabulary file, made once in a process."""
+    return _coders.get(tokenizer_file) or _coders.setdefault(tokenizer_file, ByteCoder(tokenizer_file))
+
+
 def printable_bytes() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
     kept = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -54,11 +64,30 @@ class ByteCoder:
             raise ValueError(f"{tokenizer_file}: ids do not follow the order of the merges")
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.bytes_of = {rank: token for token, rank in ranks.items()} | {i: text.encode() for text, i in special.items()}
+        self.token_bytes = np.array([len(self.bytes_of.get(i, b"")) for i in range(max(self.bytes_of) + 1)])
+        self.longest_special = max((len(text.encode()) for text in special), default=0)
+        # A run of white space leaves its last character to the word after it, but not to a special token or the end.
+        after = "|".join(["\\Z", *map(re.escape, special)])
+        self.long_space = re.compile(f"(?<![{SPACE}])[{SPACE}]{{{LONG_SPACE},}}(?:(?={after})|(?=[{SPACE}]))")
         self.chunks: dict[bytes, bytes] = {}
         self.remembered = 0
 
+    def parts_of(self, text: bytes) -> Iterator[np.ndarray]:
+        """The ids of a text, in parts."""
+        whole, at = text.decode(), 0
+        if len(whole) >= LONG_SPACE:
+            for run in self.long_space.finditer(whole):
+                yield self.encoding.encode_to_numpy(whole[at : run.start()], allowed_special="all")
+                yield np.array(self.encoding._encode_single_piece(run[0].encode()), np.uint32)
+                at = run.end()
+        yield self.encoding.encode_to_numpy(whole[at:], allowed_special="all")
+
     def ids_of(self, text: bytes) -> bytes:
-        return self.encoding.encode_to_numpy(text.decode(), allowed_special="all").astype("<i4").tobytes()
+        return b"".join(part.astype("<i4").tobytes() for part in self.parts_of(text))
+
+    def count(self, text: bytes) -> int:
+        """How many ids a text has."""
+        return sum(map(len, self.parts_of(text)))
 
     def ids_of_chunk(self, text: bytes) -> bytes:
         """The ids of a chunk, encoded only if the task does not remember it."""
@@ -113,7 +142,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coders.get(tokenizer_file) or _coders.setdefault(tokenizer_file, ByteCoder(tokenizer_file))
+        coder = coder_of(tokenizer_file)
         for batch in pieces(batches):
             ids = [coder.encode(text.encode()) for text in texts_of(batch)]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -131,7 +160,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coders.get(tokenizer_file) or _coders.setdefault(tokenizer_file, ByteCoder(tokenizer_file))
+        coder = coder_of(tokenizer_file)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

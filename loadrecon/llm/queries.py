@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.llm import bpe, language, language_model, packing, simhash, substring_dedup, url_filter, vector_search
+from loadrecon.llm import bpe, language, language_model, packing, simhash, substring_dedup, token_counts, url_filter, vector_search
 from loadrecon.sources.tables import read_table
 
 #: Host, path prefix and verdict: what this corpus takes from the web.
@@ -40,6 +40,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def counted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into sequences of power-of-two length, at most 4,096 tokens."""
     packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
