@@ -23,6 +23,8 @@ from loadrecon.llm.batches import lists_of, pieces, texts_of
 
 FEATURES = 1 << 15
 ORDERS = (1, 2, 3)
+#: Characters whose n-grams are in memory at once, so that a text may have any length.
+BLOCK = 1 << 18
 UNKNOWN = "und"
 #: Scales relative n-gram frequencies to the size at which the training steps are apt.
 SCALE = 20.0
@@ -38,21 +40,25 @@ class Model:
     temperature: float
 
 
-def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-grams of all texts, and how many each text has.
+def ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashed n-grams of all texts, as many as BLOCK characters have at a time.
 
-    The n-grams of one text follow one another. Letters are lower-cased; every text is
-    framed by spaces, so that even an empty one has n-grams.
+    Yields the places of the texts that a block holds or continues, where each begins in the
+    block, and the features (a row for each character, a column for each order). Letters are
+    lower-cased; every text is framed by spaces, so that even an empty one has n-grams.
     """
     framed = [f"  {text.lower()}  " for text in texts]
-    lengths = np.fromiter(map(len, framed), np.int64, len(framed))
+    ends = np.cumsum(np.fromiter(map(len, framed), np.int64, len(framed)))
     points = np.frombuffer(("".join(framed) + "  ").encode("utf-32-le"), np.uint32)
-    features = np.zeros((len(points) - 2, len(ORDERS)), np.int32)
-    rolling = np.zeros(len(points) - 2, np.uint32)
-    for place, order in enumerate(ORDERS):
-        rolling = rolling * np.uint32(0x01000193) + points[order - 1 : order - 1 + len(rolling)]
-        features[:, place] = ((rolling + np.uint32(order)) * np.uint32(0x9E3779B1)) >> np.uint32(33 - FEATURES.bit_length())
-    return features, lengths
+    for start in range(0, len(points) - 2, BLOCK):
+        block = points[start : start + BLOCK + 2]
+        features = np.zeros((len(block) - 2, len(ORDERS)), np.int32)
+        rolling = np.zeros(len(block) - 2, np.uint32)
+        for place, order in enumerate(ORDERS):
+            rolling = rolling * np.uint32(0x01000193) + block[order - 1 : order - 1 + len(rolling)]
+            features[:, place] = ((rolling + np.uint32(order)) * np.uint32(0x9E3779B1)) >> np.uint32(33 - FEATURES.bit_length())
+        own = np.arange(np.searchsorted(ends, start, side="right"), np.searchsorted(ends, start + len(features) - 1, side="right") + 1)
+        yield own, np.maximum(np.append(0, ends)[own] - start, 0), features
 
 
 def _document_counts(docs: DataFrame) -> np.ndarray:
@@ -62,11 +68,12 @@ def _document_counts(docs: DataFrame) -> np.ndarray:
         totals = np.zeros(FEATURES + 1, np.int64)
         for batch in pieces(batches, max_bytes=1 << 20):
             for start in range(0, batch.num_rows, 256):
-                features, lengths = ngrams(texts_of(batch.slice(start, 256)))
-                present = np.zeros((len(lengths), FEATURES), bool)
-                present[np.repeat(np.arange(len(lengths)), lengths)[:, None], features] = True
+                texts = texts_of(batch.slice(start, 256))
+                present = np.zeros((len(texts), FEATURES), bool)
+                for own, begins, features in ngrams(texts):
+                    present[np.repeat(own, np.diff(np.append(begins, len(features))))[:, None], features] = True
                 totals[:-1] += present.sum(axis=0)
-                totals[-1] += len(lengths)
+                totals[-1] += len(texts)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(totals)], ["feature", "texts"])
 
     sums = docs.select("text").mapInArrow(count, "feature long, texts long").groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
@@ -84,14 +91,15 @@ def _sample(docs: DataFrame, per_language: int) -> list[Row]:
     thinned = keyed.where(F.pmod("key", F.lit(1 << 30)) < F.element_at(shares, F.col("lang")) * (1 << 30))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, max_bytes=1 << 20):
-            features, lengths = ngrams(texts_of(batch))
-            ends = np.cumsum(lengths)
-            found = [np.unique(features[end - n : end], return_counts=True) for n, end in zip(lengths, ends)]
-            sizes = np.array([len(ids) for ids, _ in found])
+        small = (batch.slice(start, 64) for batch in pieces(batches, max_bytes=1 << 20) for start in range(0, batch.num_rows, 64))
+        for batch in small:
+            counts = [sum(np.bincount(features.ravel(), minlength=FEATURES) for *_, features in ngrams([text])) for text in texts_of(batch)]
+            found = [np.flatnonzero(own) for own in counts]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            amounts = np.concatenate([own[ids] for own, ids in zip(counts, found)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), batch.column("key"), lists_of(np.concatenate([ids for ids, _ in found]), sizes, pa.int32()),
-                 lists_of(np.concatenate([n for _, n in found]).astype(np.int32), sizes, pa.int32())], ["lang", "key", "ids", "counts"])
+                [batch.column("lang"), batch.column("key"), lists_of(np.concatenate(found).astype(np.int32), sizes, pa.int32()),
+                 lists_of(amounts.astype(np.int32), sizes, pa.int32())], ["lang", "key", "ids", "counts"])
 
     described = thinned.mapInArrow(describe, "lang string, key long, ids array<int>, counts array<int>")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
@@ -190,10 +198,11 @@ def predict(model: Model, texts: list[str]) -> tuple[list[str], np.ndarray]:
     """The most probable language of each text and its probability; und with 0 without a letter."""
     if not model.languages or not texts:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    features, lengths = ngrams(texts)
-    starts = np.cumsum(lengths) - lengths
-    per_character = sum(model.weights[features[:, place]] for place in range(len(ORDERS)))
-    sums = np.add.reduceat(per_character, starts, axis=0, dtype=np.float64)
+    lengths = np.array([len(text.lower()) + 4 for text in texts])
+    sums = np.zeros((len(texts), len(model.languages)))
+    for own, begins, features in ngrams(texts):
+        per_character = sum(model.weights[features[:, place]] for place in range(len(ORDERS)))
+        sums[own] += np.add.reduceat(per_character, begins, axis=0, dtype=np.float64)
     chances = _softmax((sums / (lengths[:, None] * len(ORDERS)) + model.bias) / model.temperature)
     known = np.array([has_letter(text) for text in texts])
     best = chances.argmax(axis=1)

@@ -6,8 +6,9 @@ packed string to the bucket of that minimiser, so a word is moved about three ti
 not once for every window it is in. Equal windows have equal minimisers and meet in one
 bucket, where sorting brings them together and shows the first document of each exactly.
 
-Each task sends a packed string once, for the first of its documents that holds it. So a
-passage that a third of all documents share reaches its bucket at most once from a task.
+From every PACKED_BYTES of text a packed string is sent once, for the first document that
+holds it, and a bucket keeps only the first holder of those that arrive in several copies.
+So a passage that a third of all documents share fills neither the exchange nor its bucket.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from loadrecon.llm.batches import pieces, runs_of, texts_of
 #: Text that a task packs at a time, and that a bucket or a group of documents should hold.
 PACKED_BYTES = 4 << 20
 BUCKET_BYTES = 3 << 19
+#: Repeats that a bucket gathers before it hands them on.
+REPEATS_AT_ONCE = 1 << 16
 #: Stands for a null doc_id, which comes after all others.
 NO_ID = np.iinfo(np.int64).max
 
@@ -39,9 +42,8 @@ def split_words(text: str) -> list[bytes]:
     return text.encode().split()
 
 
-def minimisers(words: list[bytes], window: int) -> np.ndarray:
-    """The least hash of two neighbouring words in every window of a list of words."""
-    codes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+def minimisers(codes: np.ndarray, window: int) -> np.ndarray:
+    """The least hash of two neighbouring words in every window of words, given by their 64-bit codes."""
     pairs = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] if window > 1 else codes
     pairs = (pairs ^ pairs >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
     span, width = max(1, window - 1), 1
@@ -59,23 +61,26 @@ class _Packer:
     def rows(self, docs: list[tuple[int, str]]) -> Iterator[tuple[int, bytes, bytes]]:
         """Bucket, packed strings and their spans; known repeats go to no bucket (-1)."""
         docs.sort(key=lambda doc: doc[0])
-        words, sizes, checks = [], [], []
-        for _, text in docs:
-            own = split_words(text)
-            words += own
-            sizes.append(len(own))
-            checks.append(zlib.crc32(text.encode()))
-        if len(words) < self.window:
+        texts, codes, lengths, checks = [], [], [], []
+        for _, raw in docs:  # the words of one document at a time are objects of their own
+            own = split_words(raw)
+            codes.append(np.fromiter(map(zlib.crc32, own), np.uint32, len(own)))
+            lengths.append(np.fromiter(map(len, own), np.int32, len(own)))
+            checks.append(zlib.crc32(raw.encode()))
+            if own:
+                texts.append(b" ".join(own))
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+        if sizes.sum() < self.window:
             return
         ends_of_docs = np.cumsum(sizes)
-        doc = np.repeat(np.arange(len(docs)), sizes)
-        least = minimisers(words, self.window)
+        doc = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
+        least = minimisers(np.concatenate(codes).astype(np.uint64), self.window)
         whole = doc[: len(least)] == doc[self.window - 1 :]  # windows within one document
         first = np.flatnonzero(whole & np.append(True, (least[1:] != least[:-1]) | (doc[1 : len(least)] != doc[: len(least) - 1])))
         # A super-k-mer ends with the last window before the next one or its document's end.
         last = np.minimum(np.append(first[1:], len(least)), ends_of_docs[doc[first]] - self.window + 1) + self.window - 2
-        places = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1))
-        text = b" ".join(words)
+        places = np.append(0, np.cumsum(np.concatenate(lengths) + 1, dtype=np.int64))
+        text = b" ".join(texts)
         packed = [text[a:b] for a, b in zip(places[first].tolist(), (places[last + 1] - 1).tolist())]
         spans = np.zeros(len(first), _SPANS)
         spans["doc_id"] = np.array([doc_id for doc_id, _ in docs], np.int64)[doc[first]]
@@ -163,29 +168,39 @@ def find_repeats(docs: DataFrame, window: int, buckets: int, groups: int) -> Dat
 
         held: list[tuple[int, str]] = []
         size = 0
-        for batch in pieces(batches):
-            ids = pc.fill_null(batch.column("doc_id"), NO_ID).to_pylist()
-            texts = texts_of(batch)
-            held += zip(ids, texts)
-            size += sum(map(len, texts))
-            if size > PACKED_BYTES:
+        for batch in pieces(batches, max_bytes=PACKED_BYTES // 8):
+            more = batch.get_total_buffer_size() if batch.num_rows == 1 else PACKED_BYTES // 8
+            if held and size + more > PACKED_BYTES:
                 yield flush(held)
                 held, size = [], 0
+            held += zip(pc.fill_null(batch.column("doc_id"), NO_ID).to_pylist(), texts_of(batch))
+            size += more
         yield flush(held)
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
         for bucket, rows in runs_of(batches, "bucket"):
-            strings, spans = [], []
+            strings, spans, repeated, first_holder = [], [], [], {}
             for row in rows:
                 own = np.frombuffer(expand(row["spans"]), _SPANS)
                 if bucket < 0:
                     yield by_group(own, groups)
-                else:
-                    strings += expand(row["strings"]).split(b"\n")
-                    spans.append(own)
+                    continue
+                packed = expand(row["strings"]).split(b"\n")
+                ids = own["doc_id"]
+                holders = np.fromiter(map(first_holder.setdefault, packed, ids.tolist()), np.int64, len(packed))
+                for i in np.flatnonzero(holders > ids).tolist():
+                    first_holder[packed[i]] = min(first_holder[packed[i]], int(ids[i]))
+                # A string that a document before it holds needs no sorting, however many share it.
+                known = holders < ids
+                repeated.append(own[known])
+                spans.append(own[~known])
+                strings += [packed[i] for i in np.flatnonzero(~known).tolist()]
+                if sum(map(len, repeated)) > REPEATS_AT_ONCE:
+                    yield by_group(np.concatenate(repeated), groups)
+                    repeated = []
             if spans:
-                yield by_group(repeated_spans(strings, np.concatenate(spans), window), groups)
+                yield by_group(np.concatenate([*repeated, repeated_spans(strings, np.concatenate(spans), window)]), groups)
 
     packed = docs.mapInArrow(pack, "bucket long, strings binary, spans binary")
     # What a task knows to be repeated needs no sorting and is spread over all partitions.

@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadrecon.session import ensure_checkpoint_dir
+
 BITS_PER_KEY = 12
 HASHES = 8
 #: Listed keys of one cascade. A longer list is dealt over several cascades, each of which
@@ -133,6 +135,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     Returns one row per page: page_id, host, path, rule (host + path of the rule, or null)
     and verdict, which is `default` where no rule fits, for instance for a null URL.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     host, path = split_url(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     listed = (

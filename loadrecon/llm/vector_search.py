@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,33 +24,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from loadrecon.llm.batches import lists_of, whole_groups
-from loadrecon.session import fresh_output_dir
+from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir
 
 #: Vectors of a bucket, and the number of buckets from which on they grow instead.
 BUCKET_ROWS, MOST_BUCKETS = 4096, 10_000
 #: The coordinates that coordinate pruning looks at.
 FOCUS = 4
+#: What every score reaches.
+NO_SCORE = -(1 << 63)
 #: From this local cosine threshold on, coordinates prune better than lengths.
 STEEP = 0.6
 
 
 def whole_vectors(table: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
-    """id, vector (array of long: floor(scale * x)) and its squared length.
+    """id, vector (array of long: floor(scale * x)) and its squared length, a double.
 
     Vectors that are null, empty or hold a null or non-finite component are left out, and so
-    are those without an id and those not as wide as most.
+    are those without an id.
     """
     usable = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vector = F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale))
     whole = table.where(F.col(id_column).isNotNull() & usable & (F.size(vector_column) > 0)).select(
         F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
-    width = whole.agg(F.mode(F.size("vector"))).first()[0] or 0
-    return whole.where(F.size("vector") == width).withColumn("length", F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x))
+    return whole.withColumn("length", F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """Vectors of one width as rows of doubles, in which products of such numbers are exact."""
-    return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
+    """Vectors of one width as rows of whole numbers."""
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -65,13 +67,25 @@ class Bucket:
     """Vectors of similar length, the longest first."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        lengths = np.sqrt((vectors**2).sum(axis=1))
+        doubles = vectors.astype(np.float64)
+        lengths = np.sqrt((doubles**2).sum(axis=1))
         order = np.argsort(-lengths, kind="stable")
-        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
+        self.ids, self.whole, self.vectors, self.lengths = ids[order], vectors[order], doubles[order], lengths[order]
         self.units = self.vectors / np.maximum(self.lengths, 1e-12)[:, None]
 
+    def products(self, places: np.ndarray | slice, query: np.ndarray) -> np.ndarray:
+        """Exact inner products with a query: by doubles while they are exact, else by whole numbers."""
+        asked = query.astype(np.float64)
+        largest = math.sqrt(asked @ asked) * self.lengths[0]
+        if largest < 2.0**53:
+            return (self.vectors[places] @ asked).astype(np.int64)
+        if largest >= 2.0**63 and (np.abs(self.vectors[places] @ asked) >= 2.0**63 * (1 - 1e-9)).any():
+            raise OverflowError("an inner product exceeds 64 bits; choose a smaller scale")
+        return self.whole[places] @ query  # sums that leave 64 bits on the way come back into them
+
     def candidates(self, query: np.ndarray, least: float) -> np.ndarray | slice:
         """Places of the vectors that could reach the score `least`."""
+        query = query.astype(np.float64)
         length = math.sqrt(query @ query)
         if least <= 0 or not length:
             return slice(None)
@@ -89,11 +103,11 @@ class Bucket:
     def search(self, query_id: int, query: np.ndarray, least: float, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the bucket's best vectors for a query, none below `least`."""
         places = self.candidates(query, least)
-        ids, scores = self.ids[places], self.vectors[places] @ query
+        ids, scores = self.ids[places], self.products(places, query)
         keep = (ids != query_id) & (scores >= least)
         ids, scores = ids[keep], scores[keep]
         best = _best(scores, ids, k)
-        return ids[best], scores[best].astype(np.int64)
+        return ids[best], scores[best]
 
 
 def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -133,14 +147,23 @@ def top_products(table: DataFrame, is_query: Column, k: int, *, id_column: str =
 
     Components are turned into floor(scale * x) first, so scores are whole numbers. Queries
     are the rows where `is_query` holds; candidates are all rows but those with the query's
-    own id. whole_vectors() says which rows take no part.
+    own id, and only vectors as wide as the query, since others have no product with it.
+    whole_vectors() says which rows take no part. A score beyond 64 bits ends the job.
 
     Returns query_id, rank (from 1), id and score, ties in order of id; fewer than k rows
     for a query if there are fewer candidates.
     """
-    spark = table.sparkSession
+    ensure_checkpoint_dir(table.sparkSession)
     marked = whole_vectors(table, id_column, vector_column, scale)
-    count = marked.count()
+    queries = table.where(is_query).select(F.col(id_column).cast("long").alias("id")).distinct()
+    sizes = marked.groupBy(F.size("vector").alias("width")).count().orderBy("width").collect()
+    found = [_top_products_of_width(marked.where(F.size("vector") == width), count, queries, k) for width, count in sizes]
+    return reduce(DataFrame.union, found) if found else table.sparkSession.createDataFrame([], "query_id long, rank int, id long, score long")
+
+
+def _top_products_of_width(marked: DataFrame, count: int, asked: DataFrame, k: int) -> DataFrame:
+    """top_products() among `count` vectors of one width; `asked` holds the ids of the queries."""
+    spark = marked.sparkSession
     buckets = min(MOST_BUCKETS, max(1, math.ceil(count / BUCKET_ROWS)))
     path = fresh_output_dir(spark, "vectors")
     marked.repartitionByRange(buckets, F.desc("length"), "id").withColumn("bucket", F.spark_partition_id().cast("long")).write.parquet(path)
@@ -148,8 +171,7 @@ def top_products(table: DataFrame, is_query: Column, k: int, *, id_column: str =
     # One number for each bucket: the greatest length in it. It falls from bucket to bucket.
     tops = vectors.groupBy("bucket").agg(F.max("length").alias("top")).orderBy("bucket").toArrow()
     numbers, longest = tops.column("bucket").to_numpy(), np.sqrt(tops.column("top").to_numpy())
-    ids = table.where(is_query).select(F.col(id_column).cast("long").alias("id")).distinct()
-    queries = vectors.join(ids, "id", "left_semi").select("id", "vector", "length").distinct()
+    queries = vectors.join(asked, "id", "left_semi").select("id", "vector", "length").distinct()
 
     @F.pandas_udf(ArrayType(LongType()))
     def first_bucket(own: pd.Series) -> pd.Series:
@@ -163,9 +185,9 @@ def top_products(table: DataFrame, is_query: Column, k: int, *, id_column: str =
         needed = np.where(least > 0, least / np.sqrt(np.maximum(length, 1)), 0) * (1 - 1e-9)
         return pd.Series([numbers[:n].tolist() for n in np.searchsorted(-longest, -needed, side="right")])
 
-    start = queries.withColumns({"bucket": F.explode(first_bucket("id")), "least": F.lit(-(1 << 62)).cast("long")})
+    start = queries.withColumns({"bucket": F.explode(first_bucket("id")), "least": F.lit(NO_SCORE).cast("long")})
     reached = _search(start, vectors, k).select(
-        F.col("query_id").alias("id"), F.when(F.size("scores") >= k, F.element_at("scores", -1)).otherwise(F.lit(-(1 << 62))).cast("long").alias("least"))
+        F.col("query_id").alias("id"), F.when(F.size("scores") >= k, F.element_at("scores", -1)).otherwise(F.lit(NO_SCORE)).cast("long").alias("least"))
     reached = queries.join(reached.groupBy("id").agg(F.max("least").alias("least")), "id").checkpoint()
     found = _search(reached.withColumn("bucket", F.explode(buckets_in_reach("length", "least"))), vectors, k)
     each = found.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("hit")).select("query_id", F.col("hit.ids").alias("id"), F.col("hit.scores").alias("score"))

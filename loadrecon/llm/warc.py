@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadrecon.session import fresh_output_dir
+from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir
 
 #: Bytes of the lowest ranges, and ranges that one range above them covers.
 RANGE_BYTES, FANOUT = 1 << 18, 256
@@ -70,6 +70,7 @@ def audit_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     `changed`, or `missing left` or `missing right` for a record that only the other
     replica has at that offset. Equal replicas give no rows.
     """
+    ensure_checkpoint_dir(left.sparkSession)
     trees = merkle_tree(left), merkle_tree(right)
     suspects = None
     for level in range(LEVELS, -1, -1):

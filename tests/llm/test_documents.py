@@ -261,3 +261,15 @@ def test_empty_tables_give_empty_results(no_docs):
         language.identify_languages(no_docs, model), language_model.score_texts(no_docs, F.lit(True)),
     ):
         assert result.collect() == []
+
+
+def test_language_of_a_long_text_is_that_of_its_parts(monkeypatch, spark):
+    """N-grams are taken block by block, with the same result wherever blocks end."""
+    rows = [(i, f"{text} {i}", lang) for i in range(30) for lang, text in (("en", "the house and the way"), ("de", "das Haus und der Weg"))]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["the way " * 50, "", "und das Haus " * 30, "x"]
+    whole = language.predict(model, texts)
+    monkeypatch.setattr(language, "BLOCK", 7)
+    parts = language.predict(model, texts)
+    assert whole[0] == parts[0] and np.allclose(whole[1], parts[1])
+    assert whole[0][0] == "en" and whole[0][1] == "und" and whole[0][2] == "de"

@@ -118,6 +118,31 @@ def test_search_with_few_or_no_vectors(spark):
     assert vector_search.top_products(table.limit(0), F.lit(True), 5).collect() == []
 
 
+def test_search_with_mixed_widths_and_large_numbers(spark):
+    """Vectors meet only those of their own width; scores beyond 2**53 stay exact."""
+    vectors = {0: [1e5, 2e5], 1: [1e5 + 1 / 1024, 2e5], 2: [3.0], 3: [5.0], 10: [1.0] * 3, 11: [1e6, -1e6], 12: [1e6, 1e6]}
+    table = spark.createDataFrame(list(vectors.items()), "id long, vector array<double>")
+    whole = {i: [math.floor(1024 * x) for x in vector] for i, vector in vectors.items()}
+    expected = []
+    for query in (0, 2, 10, 12):
+        scores = [(-sum(a * b for a, b in zip(whole[query], own)), i) for i, own in whole.items() if i != query and len(own) == len(whole[query])]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores), 1)]
+    assert sorted(map(tuple, vector_search.top_products(table, F.col("id") % 2 == 0, 9).collect())) == sorted(expected)
+    with pytest.raises(Exception, match="64 bits"):
+        huge = spark.createDataFrame([(0, [1e7]), (1, [1e7])], "id long, vector array<double>")
+        vector_search.top_products(huge, F.lit(True), 1).collect()
+
+
+def test_own_columns_pass_through_the_pipeline_stages(spark):
+    """Columns named as the operators' results stay as they were."""
+    text = " ".join(f"word{i}" for i in range(40))
+    fields = "doc_id long, text string, lang string, source string, n_chars long, lang_pred string, lang_score int, n_words int, n_removed string"
+    docs = spark.createDataFrame([(i, f"{text} {'abcd'[i]}" if i else text, "en", "src", 9, "mine", 7, 8, "own") for i in range(3)], fields)
+    for _, stage in (corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[2]):
+        rows = stage(spark, docs, "").collect()
+        assert rows and {tuple(row)[5:] for row in rows} == {("mine", 7, 8, "own")}
+
+
 def test_pipeline_stages_take_effect(spark):
     draw = np.random.default_rng(2)
     prose = lambda: " ".join("".join(draw.choice(list("abcdefgh"), 6)) for _ in range(200))
