@@ -1,7 +1,7 @@
 """From raw documents to training sequences, stage by stage.
 
 Every stage takes what the one before it kept. All stages but the last return the columns
-of the documents table.
+of the documents table; further columns, whatever their names, pass through unchanged.
 """
 
 from __future__ import annotations
@@ -16,6 +16,15 @@ from loadrecon.session import fresh_output_dir
 from loadrecon.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The used columns, and all others in one, where they clash with no operator's results."""
+    return docs.select(*used, F.struct(*(name for name in docs.columns if name not in used), F.lit(True).alias("_")).alias("_others"))
+
+
+def _brought_back(found: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    return found.select(*(F.col(name) if name in used else F.col("_others")[name].alias(name) for name in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told; name the language where it is missing.
 
@@ -25,8 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.train(docs)
     if not model.languages:
         return docs.where(language.lettered(F.coalesce("text", F.lit(""))))
-    told = language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    told = language.identify_languages(_set_aside(docs, "text", "lang"), model).where(F.col("lang_pred") != language.UNKNOWN)
+    return _brought_back(told.withColumn("lang", F.coalesce("lang", "lang_pred")), docs.columns, "text", "lang")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +45,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop passages of 13 words and more that an earlier document holds, and what that empties."""
-    left = substring_dedup.remove_repeated_passages(docs, window=13).where("n_removed = 0 or n_removed < n_words")
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    left = substring_dedup.remove_repeated_passages(_set_aside(docs, "doc_id", "text"), window=13).where("n_removed = 0 or n_removed < n_words")
+    return _brought_back(left.withColumn("n_chars", F.char_length("text").cast("long")), docs.columns, "doc_id", "text", "n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
