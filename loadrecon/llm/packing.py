@@ -2,8 +2,9 @@
 
 The token count of a document, written in binary, says how to cut it: as many pieces of
 the longest length as fit, then one piece for every remaining binary digit. Every piece
-is a sequence of its own, so no sequence crosses documents and none needs padding; a
-training job draws each batch from the sequences of one length.
+is a sequence of its own, so no sequence crosses documents and none needs padding. Sequences
+of one length are gathered in a bucket and leave it together, so a training job that reads
+them in order can fill its batches with sequences of one length.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -24,6 +26,9 @@ from loadrecon.llm.bpe import printable_bytes
 #: Words whose ids a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 300_000
 
+#: Tokens that a bucket of sequences of one length holds, about.
+BUCKET_TOKENS = 1 << 18
+
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -90,31 +95,30 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, end_id: int, sequenc
 
     Returns one row per piece: doc_id, start (ids of the document before the piece),
     length, ids (little-endian unsigned 32-bit numbers), doc_tokens, sequence_id (one
-    piece each) and offset in the sequence, always 0.
+    piece each) and offset in the sequence, always 0. Rows come in runs of one length.
     """
     if sequence_tokens < 1 or sequence_tokens & (sequence_tokens - 1):
         raise ValueError("sequence_tokens must be a power of two")
     end = end_id.to_bytes(4, "little")
+    fields = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
+
+    def as_batch(bucket: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*bucket), fields)], schema=fields)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
+        buckets: dict[int, list[tuple]] = defaultdict(list)
         for batch in pieces(batches):
-            rows: dict[str, list] = {name: [] for name in ("row", "start", "length", "ids", "doc_tokens")}
-            for row, ids in enumerate(encoder.encode(texts_of(batch))):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts_of(batch))):
                 ids += end
                 start = 0
                 for length in piece_lengths(len(ids) // 4, sequence_tokens):
-                    rows["row"].append(row)
-                    rows["start"].append(start)
-                    rows["length"].append(length)
-                    rows["ids"].append(ids[4 * start : 4 * (start + length)])
-                    rows["doc_tokens"].append(len(ids) // 4)
+                    bucket = buckets[length]
+                    bucket.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4))
                     start += length
-            doc_ids = batch.column("doc_id").take(pa.array(rows.pop("row"), pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(rows["start"], pa.int64()), pa.array(rows["length"], pa.int64()),
-                 pa.array(rows["ids"], pa.binary()), pa.array(rows["doc_tokens"], pa.int64())],
-                ["doc_id", "start", "length", "ids", "doc_tokens"])
+                    if len(bucket) * max(length, 64) >= BUCKET_TOKENS:
+                        yield as_batch(buckets.pop(length))
+        yield from map(as_batch, buckets.values())
 
     cut_docs = docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
     return cut_docs.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})

@@ -6,6 +6,7 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -84,6 +85,10 @@ def test_packing_keeps_every_token_once(odd_docs, odd_texts):
         found[row.doc_id].append(row)
         assert row.length & (row.length - 1) == 0 and row.length <= 256 and row.offset == 0
     assert len({row.sequence_id for row in rows}) == len(rows)
+    by_task = groupby(sorted((row.sequence_id >> 33, row.sequence_id, row.length) for row in rows), key=lambda row: row[0])
+    for _, own in by_task:  # few enough for one bucket of each length
+        lengths = [length for length, _ in groupby(length for *_, length in own)]
+        assert len(lengths) == len(set(lengths))
     assert found.keys() == odd_texts.keys()
     for doc_id, own in found.items():
         own.sort(key=lambda row: row.start)
