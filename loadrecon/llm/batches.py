@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,6 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def give_back() -> None:
+    """Return freed memory to the system; a worker would otherwise keep it until the job ends."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slice batches so that `column` holds at most max_bytes per slice, or a single row."""
     for batch in batches:
@@ -20,6 +28,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        del batch
+        give_back()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
@@ -42,8 +52,14 @@ def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[objec
     """
     from itertools import groupby
 
-    rows = (row for batch in batches for start in range(0, batch.num_rows, 64) for row in batch.slice(start, 64).to_pylist())
-    return groupby(rows, key=lambda row: row[key])
+    def rows() -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                yield from batch.slice(start, 64).to_pylist()
+            del batch
+            give_back()
+
+    return groupby(rows(), key=lambda row: row[key])
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

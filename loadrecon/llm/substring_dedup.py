@@ -161,10 +161,10 @@ def find_repeats(docs: DataFrame, window: int, buckets: int, groups: int) -> Dat
         squeeze = zstandard.ZstdCompressor(level=3).compress
 
         def flush(held: list[tuple[int, str]]) -> pa.RecordBatch:
-            rows = list(packer.rows(held))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([row[0] for row in rows], pa.int64()), pa.array([squeeze(row[1]) for row in rows], pa.binary()),
-                 pa.array([squeeze(row[2]) for row in rows], pa.binary())], ["bucket", "strings", "spans"])
+            rows = [(bucket, squeeze(strings), squeeze(spans)) for bucket, strings, spans in packer.rows(held)]
+            columns = zip(*rows) if rows else ((), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.binary(), pa.binary()))],
+                                              ["bucket", "strings", "spans"])
 
         held: list[tuple[int, str]] = []
         size = 0
