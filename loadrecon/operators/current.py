@@ -69,6 +69,15 @@ def latest_exports_of(lines: DataFrame, side: str) -> DataFrame:
     )
 
 
+def current_export_times(request_lines: DataFrame, load_lines: DataFrame) -> DataFrame:
+    """run_id, side and current_exported_at alone, from a maximum per run that reads only these columns."""
+    sides = [
+        latest_export_times(lines).select("run_id", F.lit(side).alias("side"), F.col("exported_at").alias("current_exported_at"))
+        for lines, side in ((request_lines, "request"), (load_lines, "loaded"))
+    ]
+    return sides[0].unionByName(sides[1])
+
+
 def latest_exports(request_lines: DataFrame, load_lines: DataFrame) -> DataFrame:
     """One row per run and side ('request', 'loaded') describing its current export."""
     return latest_exports_of(request_lines, "request").unionByName(latest_exports_of(load_lines, "loaded"))

@@ -18,6 +18,7 @@ from loadrecon.schema import (
     STATUS_RANK,
     UNREQUESTED,
 )
+from loadrecon.session import ensure_checkpoint_dir
 
 
 def _first_non_null(c: str) -> Column:
@@ -109,11 +110,25 @@ def status_rank(status: Column | str) -> Column:
 
 
 def priority_order(report: DataFrame) -> DataFrame:
-    """Adds status_rank and position: the row's 1-based place in its run by urgency, code, name."""
-    by_urgency = Window.partitionBy("run_id").orderBy("status_rank", "item_code", "product_name")
-    return report.withColumn("status_rank", status_rank("status")).withColumn(
-        "position", F.row_number().over(by_urgency).cast("bigint")
-    )
+    """Adds status_rank and position: the row's 1-based place in its run by urgency, code, name.
+
+    All rows are range-partitioned by run and order, so a run with a large share of them is
+    ranked by several tasks. Each task numbers its part of a run, and the rows of the parts
+    before it, one number for each run and partition, are added. The ranges are written to
+    the checkpoint folder first, since a range that is dealt anew could end elsewhere.
+    """
+    ensure_checkpoint_dir(report.sparkSession)
+    order = ["status_rank", "item_code", "product_name"]
+    ranked = report.withColumn("status_rank", status_rank("status"))
+    dealt = ranked.repartitionByRange("run_id", *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    within = F.row_number().over(Window.partitionBy("run_id", "_part").orderBy(*order))
+    earlier = F.sum("rows").over(Window.partitionBy("run_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = dealt.groupBy("run_id", "_part").agg(F.count("*").alias("rows"))
+    # A run that lies in one partition has nothing before it.
+    before = parts.withColumn("before", earlier).where("before is not null").select("run_id", "_part", "before")
+    numbered = dealt.withColumn("position", within).join(before, ["run_id", "_part"], "left")
+    return numbered.withColumn("position", (F.col("position") + F.coalesce("before", F.lit(0))).cast("bigint")).select(
+        *report.columns, *(name for name in ("status_rank", "position") if name not in report.columns))
 
 
 def requested_items(report: DataFrame) -> DataFrame:

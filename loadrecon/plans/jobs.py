@@ -303,9 +303,13 @@ def unrouted_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _export_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current.current_export_times(tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir))
+
+
 def report_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds between each routed run's latest export and its report."""
-    return outbox.report_latency(latest_exports(spark, tables_dir), _routing(spark, tables_dir))
+    return outbox.report_latency(_export_times(spark, tables_dir), _routing(spark, tables_dir))
 
 
 # --- the stored outbox -------------------------------------------------------------------------
@@ -436,7 +440,7 @@ def site_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested against loaded units and item outcomes per calendar month."""
-    return analytics.monthly_fulfilment(report_of(spark, tables_dir), latest_exports(spark, tables_dir))
+    return analytics.monthly_fulfilment(report_of(spark, tables_dir), _export_times(spark, tables_dir))
 
 
 def item_shortfall_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,9 +502,7 @@ def item_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """run_id, run_at: the later of the run's current exports."""
-    lines = [tables.request_lines(spark, tables_dir), tables.load_lines(spark, tables_dir)]
-    exports = lines[0].select("run_id", "exported_at").unionByName(lines[1].select("run_id", "exported_at"))
-    return exports.groupBy("run_id").agg(F.max("exported_at").alias("run_at"))
+    return _export_times(spark, tables_dir).groupBy("run_id").agg(F.max("current_exported_at").alias("run_at"))
 
 
 def backorder_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -542,10 +544,9 @@ def _report_and_summaries(spark: SparkSession, tables_dir: str) -> tuple[DataFra
 
 def _report_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """run_id, generated_at: the routed report time, else the run's latest export time."""
-    latest = latest_exports(spark, tables_dir).groupBy("run_id").agg(F.max("current_exported_at").alias("latest_at"))
     routed = _routing(spark, tables_dir).select("run_id", "generated_at")
-    return latest.join(routed, "run_id", "left").select(
-        "run_id", F.coalesce("generated_at", "latest_at").alias("generated_at")
+    return _run_times(spark, tables_dir).join(routed, "run_id", "left").select(
+        "run_id", F.coalesce("generated_at", "run_at").alias("generated_at")
     )
 
 
@@ -688,7 +689,7 @@ def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return risk.requested_outcomes(report_of(spark, tables_dir), metadata_of(spark, tables_dir), latest_exports(spark, tables_dir))
+    return risk.requested_outcomes(report_of(spark, tables_dir), metadata_of(spark, tables_dir), _export_times(spark, tables_dir))
 
 
 def shortfall_risk(spark: SparkSession, tables_dir: str) -> DataFrame:

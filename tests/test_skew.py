@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 from stored_tables import assert_same_rows
-from loadrecon.operators import current, reconcile as rec
+from loadrecon.operators import current, reconcile as rec, summary
 from loadrecon.operators.cleaning import LOAD_COLUMNS, REQUEST_COLUMNS
 from loadrecon.plans import reference_sql as sql
 
@@ -58,3 +58,22 @@ def test_hot_run_and_hot_code_match_reference_sql(spark):
     assert_same_rows(got, expected)
     hot = got.filter("run_id = 'hot' AND item_code = 'HOT'").collect()
     assert hot and all(len(r.pallets.split(", ")) == len(set(r.pallets.split(", "))) for r in hot)
+
+
+def test_a_large_run_is_ranked_in_parts(spark):
+    """Positions stay without gaps where a run spans several partitions."""
+    statuses = ["Completo", "Pendiente", "Incompleto", "Excedente", "other"]
+    rows = [("big" if i % 3 else f"run{i % 7}", f"item{i * 7919 % 5000}", f"name {i}", statuses[i % 5]) for i in range(5000)]
+    report = spark.createDataFrame(rows, "run_id string, item_code string, product_name string, status string").repartition(6)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = summary.priority_order(report).collect()
+    finally:
+        spark.conf.unset(setting)
+    rank = {"Incompleto": 1, "Pendiente": 2, "Completo": 3, "Excedente": 4, "other": 99}
+    expected, position = [], {}
+    for run_id, item, name, status in sorted(rows, key=lambda row: (row[0], rank[row[3]], row[1], row[2])):
+        position[run_id] = position.get(run_id, 0) + 1
+        expected.append((run_id, item, name, status, rank[status], position[run_id]))
+    assert sorted(map(tuple, found)) == sorted(expected)
