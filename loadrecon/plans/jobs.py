@@ -19,7 +19,7 @@ from loadrecon.operators import reconcile as rec
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
 from loadrecon.session import ensure_checkpoint_dir, fresh_output_dir, stable_output_dir
-from loadrecon.sinks import history, publish, upsert
+from loadrecon.sinks import history, publish, report_files, upsert
 from loadrecon.sinks.report_tables import write_table
 from loadrecon.sources import exports as pastes
 from loadrecon.sources import manifests as stored_manifests
@@ -27,6 +27,7 @@ from loadrecon.sources import recipients as allow_list
 from loadrecon.sources import tables
 from loadrecon.streaming import exports as exports_stream
 from loadrecon.streaming import outbox as outbox_stream
+from loadrecon.streaming import report_files as files_stream
 
 META_COLUMNS = ["project", "load_sheet"]
 
@@ -590,24 +591,36 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(detail_path).select(*rec.REPORT_COLUMNS, "report_date")
 
 
-def build_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store attachment, e-mail body and manifest of every authorised run; manifests are written last."""
-    ensure_checkpoint_dir(spark)
-    report, summaries = _written_report(spark, tables_dir, "build_outbox_report")
+def _outbox_rows(spark: SparkSession, tables_dir: str, name: str, stored: DataFrame | None = None) -> DataFrame:
+    report, summaries = _written_report(spark, tables_dir, f"{name}_report")
     routing = _routing(spark, tables_dir)
-    rows = publish.outbox_rows(
+    return publish.outbox_rows(
         report,
         summaries,
         routing,
         authorize_recipients(spark, tables_dir),
         documents.email_bodies(report, summaries, routing),
-        stored=_outbox_files(spark, tables_dir),
+        stored=stored,
     )
+
+
+def build_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store attachment, e-mail body and manifest of every authorised run; manifests are written last."""
+    ensure_checkpoint_dir(spark)
+    rows = _outbox_rows(spark, tables_dir, "build_outbox", stored=_outbox_files(spark, tables_dir))
     artifacts_path, manifests_path = publish.write_outbox(rows, fresh_output_dir(spark, "build_outbox"))
     written = spark.read.parquet(artifacts_path).unionByName(spark.read.parquet(manifests_path))
     return written.select(*publish.OUTBOX_COLUMNS)
 
 
+def deliver_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the authorised reports as files into a new folder, and pick each up as a delivery ready to send."""
+    out = fresh_output_dir(spark, "report_files")
+    report_files.write_report_files(_outbox_rows(spark, tables_dir, "report_files"), out)
+    files_stream.watch_report_files(spark, out, f"{out}/deliveries", f"{out}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return files_stream.deliveries(spark, f"{out}/deliveries")
+
+
 # --- streams -----------------------------------------------------------------------------------
 
 
