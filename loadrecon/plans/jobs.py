@@ -636,7 +636,7 @@ def stream_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_dir=f"{out}/tables",
         checkpoint_dir=f"{out}/checkpoint",
         trigger={"availableNow": True},
-        **tables.stream_source(spark, tables_dir, "outbox_files"),
+        source_dir=tables.land_new_versions(spark, tables_dir, "outbox_files", f"{out}/landing"),
     )
     query.awaitTermination()
     return outbox_stream.deliveries(spark, f"{out}/tables")
@@ -650,7 +650,7 @@ def stream_reconcile_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         folder=f"{out}/tables",
         checkpoint_dir=f"{out}/checkpoint",
         trigger={"availableNow": True},
-        **tables.stream_source(spark, tables_dir, "exports"),
+        source_dir=tables.land_new_versions(spark, tables_dir, "exports", f"{out}/landing"),
     )
     query.awaitTermination()
     return exports_stream.current_report(spark, f"{out}/tables")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -14,11 +15,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_source(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str | None]:
-    """Where a file stream finds a stored table: in its folder of part files, or as one file beside others."""
-    path = table_path(tables_dir, name)
-    whole = any(file.rstrip("/").endswith(f"/{name}.parquet") for file in spark.read.parquet(path).inputFiles())
-    return {"source_dir": tables_dir, "file_glob": f"{name}.parquet"} if whole else {"source_dir": path, "file_glob": None}
+def land_new_versions(spark: SparkSession, tables_dir: str, name: str, landing_dir: str) -> str:
+    """Copy what is new in a stored table into a folder for a stream, and return that folder.
+
+    A file stream reads a path once, so it would miss rows that were added by rewriting a
+    file. Here every version of a file, told by its modification time and size, lands as
+    files of its own. A rewritten file lands whole: the stream must ignore rows it has had.
+    Versions are noted after their rows; a stop in between makes them land again.
+    """
+    versions, rows = f"{landing_dir}/versions", f"{landing_dir}/rows"
+    # Only names, times and sizes are read here, no contents.
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(tables_dir, name))
+    listed = listed.select("path", "modificationTime", "length")
+    try:
+        new = listed.join(spark.read.schema(listed.schema).parquet(versions), listed.columns, "left_anti")
+    except AnalysisException:  # nothing has landed yet
+        new = listed
+    found = new.collect()
+    if found:
+        spark.read.parquet(*(row["path"] for row in found)).write.mode("append").parquet(rows)
+        spark.createDataFrame(found, listed.schema).write.mode("append").parquet(versions)
+    return rows
 
 
 def request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -9,9 +10,11 @@ import tempfile
 import pytest
 
 from stored_tables import data_dir
+from loadrecon.operators.outbox import expired_artifacts
 from loadrecon.plans import jobs
 from loadrecon.schema import REPORT_COLUMNS
 from loadrecon.sinks import report_files
+from loadrecon.sources.manifests import read_manifests, read_stored_files
 from loadrecon.streaming import report_files as watcher
 
 HEADER = ",".join(REPORT_COLUMNS) + "\r\n"
@@ -50,6 +53,14 @@ def test_files_are_whole_and_delivered_once(spark):
     assert drain() == sorted([delivery, new]) == drain()
     assert os.listdir(f"{root}/_unfinished") == []
 
+    manifests = read_manifests(read_stored_files(spark, f"{root}/informes", pattern="*_metadata.json"))
+    assert {(row.path, row.enviar_correo) for row in manifests.collect()} == {(delivery[0], True), ("informes/off_metadata.json", False), (new[0], True)}
+    os.utime(f"{root}/informes/off.csv", (0, 0))
+    listed = read_stored_files(spark, f"{root}/informes", contents=False)
+    old = expired_artifacts(listed, dt.datetime(1970, 1, 20))
+    assert [(row.path, row.age_days) for row in old.collect()] == [("informes/off.csv", 19)]
+    assert "content" not in old._jdf.queryExecution().executedPlan().toString()
+
     with pytest.raises(ValueError, match="two runs"):
         report_files.write_report_files(spark.createDataFrame(outbox_rows("e", "same") + outbox_rows("f", "same"), schema), root)
     assert not os.path.exists(f"{root}/informes/same.csv")

@@ -13,6 +13,7 @@ import tempfile
 import pandas as pd
 
 from stored_tables import data_dir
+from loadrecon.plans import jobs
 from loadrecon.streaming import outbox as watcher
 
 KEYS = ["fecha_generacion", "nombre_archivo", "ruta_archivo", "obra", "hoja_carga", "correo_destino", "enviar_correo"]
@@ -113,3 +114,13 @@ def test_replay_after_a_crash_between_the_two_appends(spark):
     assert spark.read.parquet(deliveries).select("path").distinct().count() == written
     manifest_paths = files.filter(files.path.endswith("_metadata.json")).select("path").distinct().count()
     assert spark.read.parquet(decided).count() == manifest_paths - written
+
+
+def test_rows_added_by_rewriting_a_table_file_arrive_once(spark):
+    files = pd.read_parquet(f"{data_dir('sf0.01')}/outbox_files.parquet").sort_values("modified_at")
+    tables_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in (len(files) // 2, len(files), len(files)):
+        files.iloc[:rows].to_parquet(f"{tables_dir}/outbox_files.parquet", index=False)
+        got = jobs.stream_outbox(spark, tables_dir).toPandas()
+        assert got.path.is_unique
+        assert set(got.path) == set(_expected_deliveries(files.iloc[:rows]))
