@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.operators import analytics, cleaning, current, documents, families, followup, open_requests, outbox, quality, risk, summary
+from loadrecon.operators import analytics, cleaning, current, documents, families, followup, open_requests, outbox, quality, risk, summary, waiting
 from loadrecon.operators import reconcile as rec
 from loadrecon.operators.substitutions import substitution_pairs as _pairs
 from loadrecon.operators.substitutions import substitution_summary
@@ -717,3 +717,13 @@ def open_request_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = spark.read.parquet(f"{out}/scores")
     write_table(open_requests.score_quality(scores), f"{out}/quality")
     return scores
+
+
+def warehouse_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each warehouse's requests, loads, backlog and punctuality day by day."""
+    return waiting.warehouse_backlog(tables.read_table(spark, tables_dir, "tracked_requests"))
+
+
+def loading_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long requests wait for their load at each warehouse, open ones included."""
+    return waiting.loading_times(tables.read_table(spark, tables_dir, "tracked_requests"))

@@ -553,3 +553,26 @@ GROUP BY ALL""",
 own_loads AS (SELECT run_id, item_code, sum(quantity) AS units FROM credited
   WHERE item_code = credit_code AND item_code <> '' GROUP BY ALL HAVING sum(quantity) > 0)""",
 )
+
+_WAREHOUSE_REQUESTS = f"""WITH last AS (SELECT greatest(max(requested_at), max(loaded_at)) AS last_at FROM tracked_requests),
+requests AS (SELECT upper(coalesce({_strip("warehouse")}, '')) AS warehouse, * EXCLUDE (warehouse),
+  CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS made, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS gone FROM tracked_requests)
+"""
+
+WAREHOUSE_BACKLOG = _WAREHOUSE_REQUESTS + """, days AS (
+  SELECT DISTINCT warehouse, day FROM (SELECT warehouse, unnest([made, gone, due_on]) AS day FROM requests)
+  WHERE day <= (SELECT CAST(last_at AT TIME ZONE 'UTC' AS DATE) FROM last))
+SELECT d.warehouse, d.day, count(*) FILTER (made = day) AS requested, count(*) FILTER (gone = day) AS loaded,
+  count(*) FILTER (made <= day AND (gone IS NULL OR gone > day)) AS open,
+  CAST(coalesce(sum(requested_qty) FILTER (made <= day AND (gone IS NULL OR gone > day)), 0) AS BIGINT) AS open_units,
+  count(*) FILTER (made <= day AND (gone IS NULL OR gone > day) AND due_on <= day) AS overdue,
+  count(*) FILTER (due_on = day) AS due,
+  count(*) FILTER (due_on = day AND gone <= day AND loaded_qty >= requested_qty) AS on_time_in_full
+FROM days d JOIN requests r USING (warehouse) GROUP BY ALL"""
+
+LOADING_TIMES = _WAREHOUSE_REQUESTS + """, waits AS (
+  SELECT warehouse, loaded_at, greatest(CAST(floor((epoch_us(coalesce(loaded_at, (SELECT last_at FROM last))) - epoch_us(requested_at)) / 86400000000) AS BIGINT), 0) AS days
+  FROM requests),
+steps AS (SELECT w.warehouse, w.days, (SELECT count(*) FROM waits o WHERE o.warehouse = w.warehouse AND o.days >= w.days) AS at_risk, count(loaded_at) AS loaded
+  FROM waits w GROUP BY ALL HAVING count(loaded_at) > 0)
+SELECT s.*, (SELECT product(1 - e.loaded / e.at_risk) FROM steps e WHERE e.warehouse = s.warehouse AND e.days <= s.days) AS waiting_share FROM steps s"""

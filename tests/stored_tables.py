@@ -14,7 +14,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["request_lines", "load_lines", "exports", "routing", "allowed_recipients", "outbox_files"]
+TABLES = ["request_lines", "load_lines", "exports", "routing", "allowed_recipients", "outbox_files", "tracked_requests"]
 
 
 def data_dir(name: str) -> str:
