@@ -7,28 +7,32 @@ bucket has a weight of its own, learned by expectation-maximisation. For that, e
 training token is scored with counts from which its own document's are deleted, as if the
 document had been held out.
 
-Documents are dealt into groups by ranges of doc_id. A group asks for the counts of its
-distinct n-grams, one question each, and every n-gram's count is added up where the
-questions of all groups for it meet. So a word that is everywhere is one question for each
-group, however often it occurs. Questions travel as sorted hashes, and the answers are
-read in the same order, so they need not name their n-grams.
+Documents that a task reads one after the other form groups of bounded size. A group asks
+for the counts of its distinct n-grams, one question each, and every n-gram's count is added
+up where the questions of all groups for it meet. So a word that is everywhere is one
+question for each group, however often it occurs. Questions travel as sorted hashes, and the
+answers are read in the same order, so they need not name their n-grams.
+
+No group writes to more than FAN_OUT parts of the hash range. Where the corpus needs more
+parts, bundles of groups merge their questions for a part and split it further, so rows
+grow in proportion to the corpus; the answers come back the same way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from loadrecon.llm.batches import pieces, texts_of, whole_groups
 from loadrecon.session import fresh_output_dir
@@ -37,6 +41,8 @@ from loadrecon.session import fresh_output_dir
 GROUP_BYTES = 2 << 20
 #: Text whose n-grams one part of the hash range counts, about.
 PART_BYTES = 8 << 20
+#: Parts that a group, or a bundle of groups, splits its questions into at most.
+FAN_OUT = 64
 #: Contexts seen up to 2^b times share bucket b; all more frequent ones share the last.
 FREQUENCY_BUCKETS = 24
 #: Steps a decade in which the ratios of two estimates are counted for the weights.
@@ -128,61 +134,120 @@ def learn_weights(ratios: np.ndarray, steps: int = 200) -> np.ndarray:
     return weights
 
 
-def _group_of(bounds: np.ndarray) -> Callable[[Column], Column]:
-    """Column function: the range of ids that a document is in; null is in the first."""
+DEALT_SCHEMA = "grp long, doc_id long, text string, learned boolean, part long, keys binary, counts binary"
+ASKED_SCHEMA = "grp long, part long, keys binary, counts binary"
+COUNTS_SCHEMA = "grp long, part long, counts binary, tokens long, words long"
 
-    @F.pandas_udf(LongType())
-    def group(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, ids.fillna(-np.inf).to_numpy(float), side="right"))
 
-    return group
+def _questions(grp: int, keys: np.ndarray, counts: np.ndarray, part: int, parts: int, fan_out: int) -> pa.RecordBatch:
+    """Split the sorted keys of one of `parts` equal hash ranges into the ranges below it."""
+    below = range(part * fan_out, (part + 1) * fan_out)
+    cuts = np.searchsorted(keys, np.array([(i << 64) // (parts * fan_out) for i in below[1:]], np.uint64))
+    rows = [(i, own, amounts) for i, own, amounts in zip(below, np.split(keys, cuts), np.split(counts, cuts)) if len(own)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([grp] * len(rows), pa.int64()), pa.array([i for i, _, _ in rows], pa.int64()),
+         pa.array([squeeze(np.diff(own, prepend=np.uint64(0))) for _, own, _ in rows], pa.binary()),
+         pa.array([squeeze(amounts) for _, _, amounts in rows], pa.binary())], ["grp", "part", "keys", "counts"])
 
 
-def count_ngrams(docs: DataFrame, parts: int) -> DataFrame:
-    """Training counts of every group's n-grams.
+def _merge(asked: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some questions, sorted, and the places of each question's keys in them."""
+    rows = [np.cumsum(expand(packed, np.uint64), dtype=np.uint64) for packed in asked.column("keys").to_pylist()]
+    keys, places = np.unique(np.concatenate(rows), return_inverse=True)
+    return keys, np.split(places, np.cumsum([len(row) for row in rows])[:-1])
 
-    `docs` has grp, text and learned (whether to count the text). Returns a row for each
-    group and part of the hash range: grp, part, counts (packed, in order of the hashes),
-    and the part's training tokens and distinct words, each on one row of the part.
+
+def _totals(asked: pa.RecordBatch, places: list[np.ndarray], size: int) -> np.ndarray:
+    """What the questions count, added up by key."""
+    totals = np.zeros(size, np.uint64)
+    for packed, at in zip(asked.column("counts").to_pylist(), places):
+        totals[at] += expand(packed, np.uint64)  # no key occurs twice in one question
+    return totals
+
+
+def _answers(asked: pa.RecordBatch, places: list[np.ndarray], totals: np.ndarray, tokens: int, words: int) -> pa.RecordBatch:
+    """The totals of each question's keys, in their order; tokens and words stand on one row."""
+    once = [0] * (asked.num_rows - 1)
+    return pa.RecordBatch.from_arrays(
+        [asked.column("grp"), asked.column("part"), pa.array([squeeze(totals[at]) for at in places], pa.binary()),
+         pa.array([tokens, *once], pa.int64()), pa.array([words, *once], pa.int64())], ["grp", "part", "counts", "tokens", "words"])
+
+
+def deal_groups(docs: DataFrame, fan_out: int) -> DataFrame:
+    """Put documents into groups, and have each ask for the counts of its n-grams.
+
+    `docs` has doc_id, text and learned (whether to count the text). Returns its rows with
+    their group, grp, and a row for each question: grp, part (of the hash range), keys and
+    counts (packed).
+    """
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grp = TaskContext.get().partitionId() << 32
+        for own in pieces(batches, max_bytes=GROUP_BYTES):
+            tokens = tokenize(texts_of(own))
+            learned = own.column("learned").to_numpy(zero_copy_only=False).astype(bool)[tokens.doc]
+            counts = sum(np.bincount(at[learned], minlength=len(tokens.keys)) for at in (tokens.word, tokens.pair)).astype(np.uint64)
+            asked = _questions(grp, tokens.keys, counts, 0, 1, fan_out)
+            for rows in (own.append_column("grp", pa.array([grp] * own.num_rows, pa.int64())), asked):
+                names = [column.split()[0] for column in DEALT_SCHEMA.split(", ")]
+                kinds = dict(zip(names, (pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.binary(), pa.binary())))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(name) if name in rows.schema.names else pa.nulls(rows.num_rows, kinds[name]) for name in names], names)
+            grp += 1
+
+    return docs.select(F.col("doc_id").cast("long"), "text", "learned").mapInArrow(deal, DEALT_SCHEMA)
+
+
+def count_ngrams(asked: DataFrame, groups: int, fan_out: int, levels: int) -> DataFrame:
+    """Answer the questions of all groups: the training counts of their n-grams.
+
+    `asked` has grp, part, keys and counts, for fan_out parts. With more than one level,
+    bundles of groups split each part further, and fan_out ** levels parts are counted one by
+    one. Returns a row for each question: grp, part, counts (packed, in order of the hashes),
+    and the training tokens and distinct words, which add up to those of the corpus.
     """
-    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = batch.column("grp").to_numpy()
-            for grp in np.unique(groups):
-                for own in pieces([batch.filter(pa.array(groups == grp))], max_bytes=GROUP_BYTES):
-                    tokens = tokenize(texts_of(own))
-                    learned = own.column("learned").to_numpy(zero_copy_only=False).astype(bool)[tokens.doc]
-                    counts = sum(np.bincount(at[learned], minlength=len(tokens.keys)) for at in (tokens.word, tokens.pair)).astype(np.uint32)
-                    cuts = np.searchsorted(tokens.keys, edges)
-                    keys = [squeeze(np.diff(part, prepend=np.uint64(0))) for part in np.split(tokens.keys, cuts)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(range(parts), pa.int64()), pa.array([int(grp)] * parts, pa.int64()), pa.array(keys, pa.binary()),
-                         pa.array([squeeze(part) for part in np.split(counts, cuts)], pa.binary())], ["part", "grp", "keys", "counts"])
+    spark = asked.sparkSession
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for asked in whole_groups(batches, "part"):
-            rows = [np.cumsum(expand(packed, np.uint64), dtype=np.uint64) for packed in asked.column("keys").to_pylist()]
-            keys, places = np.unique(np.concatenate(rows), return_inverse=True)
-            own = np.concatenate([expand(packed, np.uint32) for packed in asked.column("counts").to_pylist()])
-            totals = np.bincount(places, own, len(keys)).astype(np.uint64)
+        for part in whole_groups(batches, "part"):
+            keys, places = _merge(part)
+            totals = _totals(part, places, len(keys))
             words = totals[keys & np.uint64(1) == 1]
-            places = np.split(places, np.cumsum([len(row) for row in rows])[:-1])
-            groups: dict[int, list[np.ndarray]] = {}
-            for grp, at in zip(asked.column("grp").to_pylist(), places):
-                groups.setdefault(grp, []).append(at)
-            counts = [squeeze(totals[np.unique(np.concatenate(at)) if len(at) > 1 else at[0]]) for at in groups.values()]
-            once = [0] * (len(groups) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(groups, pa.int64()), pa.array([asked.column("part")[0].as_py()] * len(groups), pa.int64()), pa.array(counts, pa.binary()),
-                 pa.array([int(words.sum()), *once], pa.int64()), pa.array([int((words > 0).sum()), *once], pa.int64())],
-                ["grp", "part", "counts", "tokens", "words"])
-
-    return (
-        docs.select("grp", "text", "learned").mapInArrow(ask, "part long, grp long, keys binary, counts binary")
-        .repartition("part").sortWithinPartitions("part").mapInArrow(answer, "grp long, part long, counts binary, tokens long, words long")
-    )
+            yield _answers(part, places, totals, int(words.sum()), int((words > 0).sum()))
+
+    def bundled(questions: DataFrame, bundles: int) -> DataFrame:
+        return questions.withColumn("node", F.col("part") * bundles + F.pmod(F.xxhash64("grp"), F.lit(bundles)))
+
+    def ask_below(bundles: int, parts: int) -> object:
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for node in whole_groups(batches, "node"):
+                part, bundle = divmod(node.column("node")[0].as_py(), bundles)
+                keys, places = _merge(node)
+                yield _questions(bundle, keys, _totals(node, places, len(keys)), part, parts, fan_out)
+
+        return ask
+
+    def hand_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in whole_groups(batches, "node"):
+            found = node.filter(pc.is_valid(node.column("below")))
+            own = node.filter(pc.is_null(node.column("below")))
+            totals = np.concatenate([expand(packed, np.uint64) for packed in found.column("counts").to_pylist()])
+            yield _answers(own, _merge(own)[1], totals, pc.sum(found.column("tokens")).as_py(), pc.sum(found.column("words")).as_py())
+
+    steps = [(asked, groups)]
+    for level in range(1, levels):
+        bundles = max(1, math.ceil(groups / fan_out**level))
+        path = fresh_output_dir(spark, "ngram_questions")
+        nodes = bundled(steps[-1][0], bundles).repartition("node").sortWithinPartitions("node")
+        nodes.mapInArrow(ask_below(bundles, fan_out**level), ASKED_SCHEMA).write.parquet(path)
+        steps.append((spark.read.schema(ASKED_SCHEMA).parquet(path), bundles))
+    counts = steps[-1][0].repartition("part").sortWithinPartitions("part").mapInArrow(answer, COUNTS_SCHEMA)
+    for (questions, _), (_, bundles) in reversed(list(pairwise(steps))):
+        found = counts.select(
+            (F.floor(F.col("part") / fan_out) * bundles + F.col("grp")).alias("node"), F.col("part").alias("below"), "counts", "tokens", "words")
+        rows = bundled(questions, bundles).select("node", "grp", "part", "keys").unionByName(found, allowMissingColumns=True)
+        counts = rows.repartition("node").sortWithinPartitions("node", "below").mapInArrow(hand_back, COUNTS_SCHEMA)
+    return counts
 
 
 def _with_counts(docs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -244,12 +309,17 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     spark = docs.sparkSession
     marked = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
     size = marked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, math.ceil(size / GROUP_BYTES))
-    bounds = np.unique(marked.approxQuantile("doc_id", [i / groups for i in range(1, groups)], 0.1 / groups) if groups > 1 else [])
-    marked = marked.withColumn("grp", _group_of(bounds)("doc_id"))
-    path = fresh_output_dir(spark, "ngram_counts")
-    count_ngrams(marked, max(1, math.ceil(size / PART_BYTES))).write.parquet(path)
-    counts = spark.read.schema("grp long, part long, counts binary, tokens long, words long").parquet(path)
+    parts, levels = max(1, math.ceil(size / PART_BYTES)), 1
+    while FAN_OUT**levels < parts:
+        levels += 1
+    fan_out = next(n for n in range(1, FAN_OUT + 1) if n**levels >= parts)
+    paths = [fresh_output_dir(spark, name) for name in ("ngram_groups", "ngram_counts")]
+    deal_groups(marked, fan_out).write.parquet(paths[0])
+    dealt = spark.read.schema(DEALT_SCHEMA).parquet(paths[0])
+    marked = dealt.where("part is null")
+    asked = dealt.where("part is not null").select("grp", "part", "keys", "counts")
+    count_ngrams(asked, math.ceil(size / GROUP_BYTES), fan_out, levels).write.parquet(paths[1])
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(paths[1])
     tokens, vocabulary = (total or 0 for total in counts.agg(F.sum("tokens"), F.sum("words")).first())
     weights = learn_weights(_ratios(marked, counts, tokens, vocabulary))
 

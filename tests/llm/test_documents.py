@@ -244,6 +244,31 @@ def test_mixture_weights_come_from_all_groups(odd_docs, monkeypatch):
     assert scores[1] == pytest.approx(scores[0], rel=1e-9)
 
 
+def test_ngram_counts_through_several_levels(odd_docs, monkeypatch):
+    """Scores are the same when bundles of groups split the parts of the hash range further."""
+    score = lambda: {row.doc_id: tuple(row) for row in language_model.score_texts(odd_docs, F.col("doc_id") % 5 != 1).collect()}
+    whole = score()
+    for name, size in (("GROUP_BYTES", 5_000), ("PART_BYTES", 20_000), ("FAN_OUT", 3)):
+        monkeypatch.setattr(language_model, name, size)
+    split = score()
+    assert split.keys() == whole.keys()
+    for doc_id, row in whole.items():
+        assert split[doc_id] == pytest.approx(row, rel=1e-9)
+
+
+def test_questions_grow_with_the_texts(spark, monkeypatch):
+    """Twice the documents, in random order, give about twice the rows of questions and answers."""
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 2_000)
+    rows = []
+    for count in (400, 800):
+        docs = spark.range(count).orderBy(F.xxhash64("id")).select(
+            F.col("id").alias("doc_id"), F.concat_ws(" ", *(F.hex(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(500))) for i in range(40))).alias("text"),
+            F.lit(True).alias("learned"))
+        asked = language_model.deal_groups(docs.coalesce(2), 4).where("part is not null").drop("doc_id", "text", "learned").checkpoint()
+        rows.append((asked.count(), language_model.count_ngrams(asked, count * 150 // 2_000, 4, 3).count()))
+    assert all(1.5 < after / before < 2.5 for before, after in zip(*rows))
+
+
 def test_mixture_weights_find_the_share_they_were_made_with():
     """Tokens drawn from a known mixture give its weight back."""
     width = 2 * language_model.STEPS * language_model.REACH + 1
