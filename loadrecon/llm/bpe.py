@@ -1,11 +1,11 @@
 """Byte-level BPE encoding that reuses chunks, and decoding.
 
-A rolling hash of the last bytes cuts every text where its content says so, so a passage
+A rolling hash of the last characters cuts every text where its content says so, so a passage
 that several documents share is cut alike in all of them and its chunks are encoded once.
-A cut may fall inside a token. Chunks are therefore trimmed on both sides to where the
-tokenizer's split pattern always separates (between a letter A to Z and a following space
-and letter), and what lies between two trimmed chunks is encoded for each text anew. So the
-ids are exact whatever stands around a chunk; texts without such places share no chunks.
+A cut may fall inside a token. So each join of two chunks is repaired: the text around it is
+encoded again, from a boundary in one chunk to a boundary in the next, and what comes out has
+to agree with both chunks beyond these boundaries. Until it does, the stretch grows into the
+chunks that follow, at most to the end of the text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,11 @@ from loadrecon.llm.batches import lists_of, pieces, texts_of
 
 #: How a byte-level tokenizer of this family splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A cut falls after one position in so many, on average.
-CHUNK_BYTES = 512
+#: A cut falls after one character in so many, on average, and never closer than the least distance after another.
+CHUNK_CHARS, LEAST_CHARS = 1024, 64
+#: White space after anything else, and punctuation after an ideograph or kana, start a new
+#: piece for every byte-level tokenizer of this family, whatever stands around.
+STABLE = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[ぁ-ゖァ-ヺ一-龥])(?=[、。，！？；：])")
 #: Bytes of chunk texts whose ids a task remembers; the memory is emptied when it is full.
 REMEMBERED_BYTES = 24 << 20
 
@@ -35,6 +39,14 @@ SPACE = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _coders: dict[str, "ByteCoder"] = {}
 
 
+class Chunk(NamedTuple):
+    """A chunk's ids (4 bytes each) and its first two and last two stable boundaries: characters and ids before each."""
+
+    ids: bytes
+    head: list[tuple[int, int]]
+    tail: list[tuple[int, int]]
+
+
 def coder_of(tokenizer_file: str) -> "ByteCoder":
     """The coder of a vocabulary file, made once in a process."""
     return _coders.get(tokenizer_file) or _coders.setdefault(tokenizer_file, ByteCoder(tokenizer_file))
@@ -69,7 +81,9 @@ class ByteCoder:
         # A run of white space leaves its last character to the word after it, but not to a special token or the end.
         after = "|".join(["\\Z", *map(re.escape, special)])
         self.long_space = re.compile(f"(?<![{SPACE}])[{SPACE}]{{{LONG_SPACE},}}(?:(?={after})|(?=[{SPACE}]))")
-        self.chunks: dict[bytes, bytes] = {}
+        self.special_ids = special
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.chunks: dict[str, Chunk | None] = {}
         self.remembered = 0
 
     def parts_of(self, text: bytes) -> Iterator[np.ndarray]:
@@ -89,49 +103,76 @@ class ByteCoder:
         """How many ids a text has."""
         return sum(map(len, self.parts_of(text)))
 
-    def ids_of_chunk(self, text: bytes) -> bytes:
-        """The ids of a chunk, encoded only if the task does not remember it."""
-        ids = self.chunks.get(text)
-        if ids is None:
-            if self.remembered > REMEMBERED_BYTES:
-                self.chunks.clear()
-                self.remembered = 0
-            ids = self.chunks[text] = self.ids_of(text)
-            self.remembered += len(text)
-        return ids
+    def chunk_of(self, text: str) -> Chunk | None:
+        """A chunk's ids and boundaries, worked out only if the task does not remember them; None without two boundaries."""
+        if text in self.chunks:
+            return self.chunks[text]
+        if self.remembered > REMEMBERED_BYTES:
+            self.chunks.clear()
+            self.remembered = 0
+        head = [gap.start() for gap in islice(STABLE.finditer(text), 2)]
+        found = None
+        if len(head) == 2:
+            tail = [gap.start() for gap in STABLE.finditer(text, max(0, len(text) - LEAST_CHARS // 2))][-2:]
+            if len(tail) < 2:
+                tail = [gap.start() for gap in STABLE.finditer(text)][-2:]
+            ids = self.ids_of(text.encode())
+            ends = np.cumsum(self.token_bytes[np.frombuffer(ids, "<i4")])
+            places = [*head, *tail]
+            at = places if text.isascii() else [len(text[:place].encode()) for place in places]
+            tokens = (np.searchsorted(ends, at, side="right")).tolist()
+            found = Chunk(ids, list(zip(head, tokens[:2])), list(zip(tail, tokens[2:])))
+        self.chunks[text] = found
+        self.remembered += len(text)
+        return found
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
-        ids, at = [], 0
-        for start, end in chunks_between_joins(text):
-            ids.append(self.ids_of(text[at:start]))
-            ids.append(self.ids_of_chunk(text[start:end]))
-            at = end
-        ids.append(self.ids_of(text[at:]))
-        return b"".join(ids)
+        whole, at, ids = text.decode(), 0, []
+        for special in self.special.finditer(whole):
+            ids += [self.joined(whole[at : special.start()]), self.special_ids[special[0]].to_bytes(4, "little")]
+            at = special.end()
+        return b"".join([*ids, self.joined(whole[at:])])
+
+    def joined(self, text: str) -> bytes:
+        """The ids of a text without special tokens, from those of its chunks and repaired joins."""
+        cuts = [0, *content_cuts(text), len(text)]
+        if len(cuts) == 2:
+            return self.ids_of(text.encode())
+        done: list[bytes] = []
+        # The open stretch starts at `opened`; the ids up to its join are `agreed` already.
+        opened, agreed = 0, b""
+        for start, stop in pairwise(cuts):
+            chunk = self.chunk_of(text[start:stop])
+            if chunk is None:
+                continue
+            (_, first), (place, second) = chunk.head
+            after = chunk.ids[4 * first : 4 * second]
+            again = self.ids_of(text[opened : start + place].encode())
+            if not (again.startswith(agreed) and again.endswith(after) and len(again) >= len(agreed) + len(after)):
+                continue
+            (place, before), (_, last) = chunk.tail
+            done += [again[len(agreed) : len(again) - len(after)], chunk.ids[4 * first : 4 * last]]
+            opened, agreed = start + place, chunk.ids[4 * before : 4 * last]
+        again = self.ids_of(text[opened:].encode())
+        if not again.startswith(agreed):
+            return self.ids_of(text.encode())
+        return b"".join([*done, again[len(agreed) :]])
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def chunks_between_joins(text: bytes) -> list[tuple[int, int]]:
-    """The parts of a text's chunks that no join touches, in order."""
-    data = np.frombuffer(text, np.uint8)
-    if len(data) < 64:
+def content_cuts(text: str) -> list[int]:
+    """Where the hash of the last 16 characters cuts a text."""
+    if len(text) < 2 * LEAST_CHARS:
         return []
-    rolling, factor = data.astype(np.uint32), 0x9E3779B1
-    for step in (1, 2, 4, 8):  # the hash of the last 1, 2, 4, 8, then 16 bytes
+    rolling, factor = np.frombuffer(text.encode("utf-32-le"), np.uint32).copy(), 0x9E3779B1
+    for step in (1, 2, 4, 8):  # the hash of the last 1, 2, 4, 8, then 16 characters
         rolling[step:] = rolling[step:] + rolling[:-step] * np.uint32(factor)
         factor = factor * factor % 2**32
-    cuts = np.flatnonzero((rolling >> np.uint32(8)) % np.uint32(CHUNK_BYTES) == 0) + 1
-    lower = data | 0x20
-    letter = (lower >= ord("a")) & (lower <= ord("z"))
-    sure = np.flatnonzero(letter[:-2] & (data[1:-1] == 0x20) & letter[2:]) + 1
-    if not len(sure):
-        return []
-    after = np.append(0, np.searchsorted(sure, cuts))
-    before = np.append(np.searchsorted(sure, cuts, side="right") - 1, len(sure) - 1)
-    return [(int(sure[a]), int(sure[b])) for a, b in zip(after, before) if a < b]
+    cuts = np.flatnonzero((rolling >> np.uint32(8)) % np.uint32(CHUNK_CHARS) == 0) + 1
+    return cuts[(np.diff(cuts, prepend=0) >= LEAST_CHARS) & (cuts < len(text))].tolist()
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:

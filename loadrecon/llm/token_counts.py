@@ -10,7 +10,6 @@ holds it whole.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,12 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadrecon.llm.batches import pieces, texts_of
-from loadrecon.llm.bpe import ByteCoder, coder_of
+from loadrecon.llm.bpe import STABLE, ByteCoder, coder_of
 from loadrecon.session import ensure_checkpoint_dir
 
-#: White space after anything else, and punctuation after an ideograph or kana, start a new
-#: piece for every byte-level tokenizer of this family.
-STABLE = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[ぁ-ゖァ-ヺ一-龥])(?=[、。，！？；：])")
 #: By how much the overlap grows when chunks don't align.
 WIDER = 16
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import groupby
@@ -69,11 +70,34 @@ def test_encoding_agrees_with_the_tokenizer(odd_docs, odd_texts):
         assert row.text == library.decode(row.ids, skip_special_tokens=False) == text
 
 
-def test_chunks_are_cut_by_content():
-    """A shared passage gives the same chunks wherever it stands."""
-    passage = " ".join(f"word{chr(97 + i % 26)}{i}ly so" for i in range(2000))
-    chunks = [{text[a:b] for a, b in bpe.chunks_between_joins(text)} for text in (f"{head} {passage}".encode() for head in ("one", "quite another"))]
-    assert len(chunks[0]) > 10 and len(chunks[0] & chunks[1]) >= len(chunks[0]) - 2
+@pytest.mark.parametrize("words", ["word so", "слово так", "λόγος καὶ"])
+def test_shared_passages_are_encoded_once(words, monkeypatch):
+    """A passage gives the same chunks wherever it stands, in any script, and its ids stay those of the library."""
+    file = os.path.join(VOCABULARIES, "byte_bpe_50k.json")
+    coder, library = bpe.ByteCoder(file), Tokenizer.from_file(file)
+    passage = " ".join(f"{words}{i} {words}" for i in range(2000))
+    encoded = []
+    ids_of = coder.ids_of
+    monkeypatch.setattr(coder, "ids_of", lambda text: encoded.append(len(text)) or ids_of(text))
+    for head in ("one", "quite another"):
+        encoded.clear()
+        text = f"{head} {passage}"
+        assert np.frombuffer(coder.encode(text.encode()), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(encoded) < len(passage.encode()) / 4  # joins and the first chunk only
+
+
+def test_joins_are_repaired_in_any_text(monkeypatch):
+    """Many short chunks of made-up text, cut inside words, white space, contractions and special tokens."""
+    file = os.path.join(VOCABULARIES, "byte_bpe_50k.json")
+    coder, library = bpe.coder_of(file), Tokenizer.from_file(file)
+    monkeypatch.setattr(bpe, "CHUNK_CHARS", 7)
+    monkeypatch.setattr(bpe, "LEAST_CHARS", 3)
+    draw = random.Random(3)
+    parts = ["don't", "we'll", "'re", " ", "   ", "\n\n", "\t", "\u3000", "\xa0", "\x1c", "漢字、かな。", "слово", "12345", "½", "...", "<|endoftext|>", "<|end", "é", "e\u0301",
+             "\U0001f600", "internationalisation", "y" * 90]
+    for _ in range(1500):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 60)))
+        assert np.frombuffer(coder.encode(text.encode()), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_packing_keeps_every_token_once(odd_docs, odd_texts):
