@@ -77,6 +77,8 @@ class ByteCoder:
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.bytes_of = {rank: token for token, rank in ranks.items()} | {i: text.encode() for text, i in special.items()}
         self.token_bytes = np.array([len(self.bytes_of.get(i, b"")) for i in range(max(self.bytes_of) + 1)])
+        self.token_starts = np.cumsum(self.token_bytes) - self.token_bytes
+        self.all_bytes = np.frombuffer(b"".join(self.bytes_of.get(i, b"") for i in range(len(self.token_bytes))), np.uint8)
         self.longest_special = max((len(text.encode()) for text in special), default=0)
         # A run of white space leaves its last character to the word after it, but not to a special token or the end.
         after = "|".join(["\\Z", *map(re.escape, special)])
@@ -159,8 +161,11 @@ class ByteCoder:
             return self.ids_of(text.encode())
         return b"".join([*done, again[len(agreed) :]])
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids; bytes that are not valid UTF-8 become replacement characters."""
+        sizes = self.token_bytes[ids]
+        shifts = self.token_starts[ids] - np.cumsum(sizes) + sizes
+        return self.all_bytes[np.repeat(shifts, sizes) + np.arange(sizes.sum())].tobytes().decode("utf-8", "replace")
 
 
 def content_cuts(text: str) -> list[int]:
@@ -205,7 +210,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [coder.decode(ids or ()) for ids in part.column("ids").to_pylist()]
+                texts = [coder.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in part.column("ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
