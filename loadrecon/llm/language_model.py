@@ -7,9 +7,9 @@ bucket has a weight of its own, learned by expectation-maximisation. For that, e
 training token is scored with counts from which its own document's are deleted, as if the
 document had been held out.
 
-Documents that a task reads one after the other form groups of bounded size. A group asks
-for the counts of its distinct n-grams, one question each, and every n-gram's count is added
-up where the questions of all groups for it meet. So a word that is everywhere is one
+Documents are dealt into groups by a hash. A group asks for the counts of its distinct
+n-grams, one question each, and every n-gram's count is added up where the questions of all
+groups for it meet. So a word that is everywhere is one
 question for each group, however often it occurs. Questions travel as sorted hashes, and the
 answers are read in the same order, so they need not name their n-grams.
 
@@ -30,19 +30,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadrecon.llm.batches import pieces, texts_of, whole_groups
+from loadrecon.llm.batches import give_back, texts_of, whole_groups
 from loadrecon.session import fresh_output_dir
 
 #: Text of one group of documents, about.
 GROUP_BYTES = 2 << 20
 #: Text whose n-grams one part of the hash range counts, about.
 PART_BYTES = 8 << 20
-#: Parts that a group, or a bundle of groups, splits its questions into at most.
-FAN_OUT = 64
+#: Parts that a group, or a bundle of groups, splits its questions into at most: some hundred
+#: n-grams still share a row. More parts need another level, which stores the questions.
+FAN_OUT = 1024
 #: Contexts seen up to 2^b times share bucket b; all more frequent ones share the last.
 FREQUENCY_BUCKETS = 24
 #: Steps a decade in which the ratios of two estimates are counted for the weights.
@@ -134,7 +134,6 @@ def learn_weights(ratios: np.ndarray, steps: int = 200) -> np.ndarray:
     return weights
 
 
-DEALT_SCHEMA = "grp long, doc_id long, text string, learned boolean, part long, keys binary, counts binary"
 ASKED_SCHEMA = "grp long, part long, keys binary, counts binary"
 COUNTS_SCHEMA = "grp long, part long, counts binary, tokens long, words long"
 
@@ -173,29 +172,22 @@ def _answers(asked: pa.RecordBatch, places: list[np.ndarray], totals: np.ndarray
          pa.array([tokens, *once], pa.int64()), pa.array([words, *once], pa.int64())], ["grp", "part", "counts", "tokens", "words"])
 
 
-def deal_groups(docs: DataFrame, fan_out: int) -> DataFrame:
-    """Put documents into groups, and have each ask for the counts of its n-grams.
+def ask_counts(docs: DataFrame, fan_out: int) -> DataFrame:
+    """Have every group ask for the counts of its n-grams.
 
-    `docs` has doc_id, text and learned (whether to count the text). Returns its rows with
-    their group, grp, and a row for each question: grp, part (of the hash range), keys and
-    counts (packed).
+    `docs` has grp, text and learned (whether to count the text). Returns a row for each
+    group and part of the hash range: grp, part, keys and the group's own counts (packed).
     """
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grp = TaskContext.get().partitionId() << 32
-        for own in pieces(batches, max_bytes=GROUP_BYTES):
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in whole_groups(batches, "grp"):
             tokens = tokenize(texts_of(own))
             learned = own.column("learned").to_numpy(zero_copy_only=False).astype(bool)[tokens.doc]
             counts = sum(np.bincount(at[learned], minlength=len(tokens.keys)) for at in (tokens.word, tokens.pair)).astype(np.uint64)
-            asked = _questions(grp, tokens.keys, counts, 0, 1, fan_out)
-            for rows in (own.append_column("grp", pa.array([grp] * own.num_rows, pa.int64())), asked):
-                names = [column.split()[0] for column in DEALT_SCHEMA.split(", ")]
-                kinds = dict(zip(names, (pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.binary(), pa.binary())))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(name) if name in rows.schema.names else pa.nulls(rows.num_rows, kinds[name]) for name in names], names)
-            grp += 1
+            yield _questions(own.column("grp")[0].as_py(), tokens.keys, counts, 0, 1, fan_out)
+            give_back()
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "learned").mapInArrow(deal, DEALT_SCHEMA)
+    return docs.select("grp", "text", "learned").repartition("grp").sortWithinPartitions("grp").mapInArrow(ask, ASKED_SCHEMA)
 
 
 def count_ngrams(asked: DataFrame, groups: int, fan_out: int, levels: int) -> DataFrame:
@@ -234,13 +226,16 @@ def count_ngrams(asked: DataFrame, groups: int, fan_out: int, levels: int) -> Da
             totals = np.concatenate([expand(packed, np.uint64) for packed in found.column("counts").to_pylist()])
             yield _answers(own, _merge(own)[1], totals, pc.sum(found.column("tokens")).as_py(), pc.sum(found.column("words")).as_py())
 
-    steps = [(asked, groups)]
+    def stored(questions: DataFrame) -> DataFrame:
+        path = fresh_output_dir(spark, "ngram_questions")
+        questions.write.parquet(path)
+        return spark.read.schema(ASKED_SCHEMA).parquet(path)
+
+    steps = [(stored(asked) if levels > 1 else asked, groups)]
     for level in range(1, levels):
         bundles = max(1, math.ceil(groups / fan_out**level))
-        path = fresh_output_dir(spark, "ngram_questions")
         nodes = bundled(steps[-1][0], bundles).repartition("node").sortWithinPartitions("node")
-        nodes.mapInArrow(ask_below(bundles, fan_out**level), ASKED_SCHEMA).write.parquet(path)
-        steps.append((spark.read.schema(ASKED_SCHEMA).parquet(path), bundles))
+        steps.append((stored(nodes.mapInArrow(ask_below(bundles, fan_out**level), ASKED_SCHEMA)), bundles))
     counts = steps[-1][0].repartition("part").sortWithinPartitions("part").mapInArrow(answer, COUNTS_SCHEMA)
     for (questions, _), (_, bundles) in reversed(list(pairwise(steps))):
         found = counts.select(
@@ -313,13 +308,11 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     while FAN_OUT**levels < parts:
         levels += 1
     fan_out = next(n for n in range(1, FAN_OUT + 1) if n**levels >= parts)
-    paths = [fresh_output_dir(spark, name) for name in ("ngram_groups", "ngram_counts")]
-    deal_groups(marked, fan_out).write.parquet(paths[0])
-    dealt = spark.read.schema(DEALT_SCHEMA).parquet(paths[0])
-    marked = dealt.where("part is null")
-    asked = dealt.where("part is not null").select("grp", "part", "keys", "counts")
-    count_ngrams(asked, math.ceil(size / GROUP_BYTES), fan_out, levels).write.parquet(paths[1])
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(paths[1])
+    groups = max(1, math.ceil(size / GROUP_BYTES))
+    marked = marked.withColumn("grp", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+    path = fresh_output_dir(spark, "ngram_counts")
+    count_ngrams(ask_counts(marked, fan_out), groups, fan_out, levels).write.parquet(path)
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(path)
     tokens, vocabulary = (total or 0 for total in counts.agg(F.sum("tokens"), F.sum("words")).first())
     weights = learn_weights(_ratios(marked, counts, tokens, vocabulary))
 

@@ -280,16 +280,15 @@ def test_ngram_counts_through_several_levels(odd_docs, monkeypatch):
         assert split[doc_id] == pytest.approx(row, rel=1e-9)
 
 
-def test_questions_grow_with_the_texts(spark, monkeypatch):
+def test_questions_grow_with_the_texts(spark):
     """Twice the documents, in random order, give about twice the rows of questions and answers."""
-    monkeypatch.setattr(language_model, "GROUP_BYTES", 2_000)
     rows = []
     for count in (400, 800):
         docs = spark.range(count).orderBy(F.xxhash64("id")).select(
             F.col("id").alias("doc_id"), F.concat_ws(" ", *(F.hex(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(500))) for i in range(40))).alias("text"),
-            F.lit(True).alias("learned"))
-        asked = language_model.deal_groups(docs.coalesce(2), 4).where("part is not null").drop("doc_id", "text", "learned").checkpoint()
-        rows.append((asked.count(), language_model.count_ngrams(asked, count * 150 // 2_000, 4, 3).count()))
+            F.lit(True).alias("learned"), F.pmod(F.xxhash64("id"), F.lit(count // 10)).alias("grp"))
+        asked = language_model.ask_counts(docs, 4)
+        rows.append((asked.count(), language_model.count_ngrams(asked, count // 10, 4, 3).count()))
     assert all(1.5 < after / before < 2.5 for before, after in zip(*rows))
 
 
