@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadrecon.functions.text import clean_code, strip_ws
 from loadrecon.schema import DEFAULT_PROJECT, INCOMPLETE, PENDING
+from loadrecon.session import ensure_checkpoint_dir
 
 DAY_MICROS = 86_400_000_000
 
@@ -73,24 +74,40 @@ def backorder_followup(report: DataFrame, metadata: DataFrame, run_times: DataFr
     )
 
 
+def _candidates(short: DataFrame, spare: DataFrame, known: DataFrame) -> DataFrame:
+    """Every short item with the spare items of its run that are known to replace it.
+
+    A short item is matched with the spare items of its run or with its known substitutes,
+    whichever are fewer. So neither an item with many substitutes nor a run with many spare
+    items multiplies the rows.
+    """
+    in_run = spare.groupBy("run_id").agg(F.count("*").alias("in_run"))
+    in_all = known.groupBy("original_code").agg(F.count("*").alias("in_all"))
+    counted = short.join(in_run, "run_id").join(in_all, "original_code")
+    by_run = counted.where("in_run <= in_all").join(spare, "run_id").join(known, ["original_code", "item_code"])
+    by_item = counted.where("in_run > in_all").join(known, "original_code").join(spare, ["run_id", "item_code"])
+    return by_run.unionByName(by_item).drop("in_run", "in_all")
+
+
 def unrecorded_substitutions(report: DataFrame, requested: DataFrame, credited: DataFrame, pairs: DataFrame) -> DataFrame:
     """Short items whose run also loaded, unrequested, an item that replaced them in other runs.
 
     `requested` has the requested totals, `credited` the credited lines and `pairs` one row
-    per run, original and substitute. Candidates come from known pairs, never from all
-    pairs of a run's items.
+    per run, original and substitute. What is left of each is stored once, as it is read
+    several times.
     """
+    ensure_checkpoint_dir(report.sparkSession)
     short = report.where("item_code <> ''").groupBy("run_id", F.col("item_code").alias("original_code")).agg(
-        _short_units().alias("short_units")).where("short_units is not null")
+        _short_units().alias("short_units")).where("short_units is not null").checkpoint()
     spare = (
         credited.where("item_code = credit_code and item_code <> ''").groupBy("run_id", "item_code")
         .agg(F.sum("quantity").cast("decimal(38,6)").alias("loaded_units")).where("loaded_units > 0")
-        .join(requested.select("run_id", "item_code"), ["run_id", "item_code"], "left_anti")
+        .join(requested.select("run_id", "item_code"), ["run_id", "item_code"], "left_anti").checkpoint()
     )
-    known = pairs.groupBy("original_code", "item_code").agg(F.count(F.lit(1)).alias("runs"))
-    own = pairs.select("run_id", "original_code", "item_code", F.lit(1).alias("own"))
+    own = pairs.select("run_id", "original_code", "item_code", F.lit(1).alias("own")).checkpoint()
+    known = own.groupBy("original_code", "item_code").agg(F.count(F.lit(1)).alias("runs"))
     return (
-        short.join(known, "original_code").join(spare, ["run_id", "item_code"])
+        _candidates(short, spare, known)
         .join(own, ["run_id", "original_code", "item_code"], "left")
         .withColumn("known_runs", F.col("runs") - F.coalesce("own", F.lit(0)))
         .where("known_runs > 0")
