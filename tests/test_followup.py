@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
+from executed_plans import most_rows
 from loadrecon.operators.followup import unrecorded_substitutions
 from loadrecon.schema import PENDING
 
 
-def rows_of_joins(plan) -> int:
-    """The most rows that a join of an executed plan made."""
-    name = plan.nodeName()
-    inner = [plan.executedPlan()] if name == "AdaptiveSparkPlan" else [plan.plan()] if name.endswith("QueryStage") else []
-    inner += [plan.children().apply(i) for i in range(plan.children().size())]
-    rows = plan.metrics().get("numOutputRows") if "Join" in name else None
-    return max([rows.get().value() if rows and rows.isDefined() else 0, *map(rows_of_joins, inner)])
-
-
 def test_an_item_with_many_substitutes_and_a_run_with_many_spare_items(spark):
     # Made-up runs: A is short in each and has a substitute of its own in each; run 0 has spare items in plenty.
     n = 300
@@ -31,4 +23,4 @@ def test_an_item_with_many_substitutes_and_a_run_with_many_spare_items(spark):
     expected = {(f"r{i}", "A", f"S{(i + 1) % n}"): (5, 2, 1) for i in range(1, n)}
     expected |= {("r0", "A", f"S{i}"): (5, 2, 1) for i in range(1, n)} | {("r0", f"B{i}", f"S{i}"): (1, 2, 1) for i in range(n)}
     assert rows == expected
-    assert rows_of_joins(found._jdf.queryExecution().executedPlan()) < 10 * n
+    assert most_rows(found, "Join") < 10 * n

@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from executed_plans import most_rows
 from stored_tables import data_dir
 from loadrecon.operators.outbox import expired_artifacts
 from loadrecon.plans import jobs
@@ -66,6 +67,14 @@ def test_files_are_whole_and_delivered_once(spark):
     assert not os.path.exists(f"{root}/informes/same.csv")
 
 
+def test_a_batch_does_not_fetch_the_delivery_table(spark):
+    delivered = spark.range(5000).selectExpr("concat('informes/', id) as path")
+    pending = spark.createDataFrame([("informes/7",), ("informes/new",)], "path string")
+    found = watcher.undelivered(pending, delivered)
+    assert [row.path for row in found.collect()] == ["informes/new"]
+    assert most_rows(found, "BroadcastExchange") <= 2
+
+
 def test_deliveries_hold_the_whole_report(spark):
     tables = data_dir("sf0.01")
     found = {row.path: row for row in jobs.deliver_report_files(spark, tables).collect()}
