@@ -29,6 +29,10 @@ from loadrecon.llm.batches import pieces, runs_of, texts_of
 #: Text that a task packs at a time, and that a bucket or a group of documents should hold.
 PACKED_BYTES = 4 << 20
 BUCKET_BYTES = 3 << 19
+#: Text for each partition of an exchange. Tasks get their rows in batches that may hold a whole partition.
+PARTITION_BYTES = 8 << 20
+#: Windows that a bucket sorts at a time.
+SORTED_AT_ONCE = 1 << 17
 #: Repeats that a bucket gathers before it hands them on.
 REPEATS_AT_ONCE = 1 << 16
 #: Stands for a null doc_id, which comes after all others.
@@ -115,15 +119,22 @@ def repeated_spans(strings: list[bytes], spans: np.ndarray, window: int) -> np.n
     string = np.repeat(np.arange(len(spans)), spans["words"])
     first = np.flatnonzero(string[: len(string) - window + 1] == string[window - 1 :])
     data = text.tobytes()
-    windows = pa.array([data[a:b] for a, b in zip(starts[first].tolist(), ends[first + window - 1].tolist())], pa.binary())
-    rank = pc.array_sort_indices(windows)
-    ordered = windows.take(rank)
-    new = np.append(True, pc.not_equal(ordered[1:], ordered[:-1]).to_numpy(zero_copy_only=False).astype(bool))
-    rank = rank.to_numpy()
-    holder = spans["doc_id"][string[first[rank]]]
-    first_holder = holder[np.flatnonzero(new)][np.cumsum(new) - 1]
+    stops = ends[first + window - 1]
+    # Equal windows have equal sums of bytes, so they are sorted together, part by part.
+    sums = np.append(0, np.cumsum(text, dtype=np.int64))
+    part = (sums[stops] - sums[starts[first]]) % (len(first) // SORTED_AT_ONCE + 1)
     again = np.zeros(len(first), bool)
-    again[rank] = first_holder < holder
+    for own in (np.flatnonzero(part == i) for i in range(len(first) // SORTED_AT_ONCE + 1)):
+        if not len(own):
+            continue
+        windows = pa.array([data[a:b] for a, b in zip(starts[first[own]].tolist(), stops[own].tolist())], pa.binary())
+        rank = pc.array_sort_indices(windows)
+        ordered = windows.take(rank)
+        new = np.append(True, pc.not_equal(ordered[1:], ordered[:-1]).to_numpy(zero_copy_only=False).astype(bool))
+        rank = own[rank.to_numpy()]
+        holder = spans["doc_id"][string[first[rank]]]
+        first_holder = holder[np.flatnonzero(new)][np.cumsum(new) - 1]
+        again[rank] = first_holder < holder
     first = first[again]
     if not len(first):
         return spans[:0]
@@ -153,7 +164,7 @@ def group_of(doc_id: Column, groups: int) -> Column:
     return F.pmod(doc_id.bitwiseXOR(low).bitwiseXOR(high), F.lit(groups).cast("long"))
 
 
-def find_repeats(docs: DataFrame, window: int, buckets: int, groups: int) -> DataFrame:
+def find_repeats(docs: DataFrame, window: int, buckets: int, groups: int, partitions: int) -> DataFrame:
     """Rows (grp, spans) that together say which words of which document are repeats."""
     packer = _Packer(window, buckets)
 
@@ -205,7 +216,7 @@ def find_repeats(docs: DataFrame, window: int, buckets: int, groups: int) -> Dat
     packed = docs.mapInArrow(pack, "bucket long, strings binary, spans binary")
     # What a task knows to be repeated needs no sorting and is spread over all partitions.
     spread = F.when(F.col("bucket") < 0, F.xxhash64("spans")).otherwise(F.col("bucket"))
-    return packed.repartition(spread).sortWithinPartitions("bucket").mapInArrow(sort, "grp long, spans binary")
+    return packed.repartition(partitions, spread).sortWithinPartitions("bucket").mapInArrow(sort, "grp long, spans binary")
 
 
 def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
@@ -223,7 +234,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
     docs = docs.drop("n_words", "n_removed")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size / BUCKET_BYTES))
-    marks = find_repeats(docs.select("doc_id", "text"), window, groups, groups)
+    partitions = max(1, math.ceil(size / PARTITION_BYTES))
+    marks = find_repeats(docs.select("doc_id", "text"), window, groups, groups, partitions)
     group = group_of(F.coalesce("doc_id", F.lit(int(NO_ID))), groups)
     grouped = docs.select(group.alias("grp"), F.struct(*docs.columns).alias("doc"), F.lit(None).cast("binary").alias("spans"))
     marks = marks.select("grp", F.lit(None).cast(grouped.schema["doc"].dataType).alias("doc"), "spans")
@@ -256,7 +268,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
     fields = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     # In each group the spans come first, then the documents one by one.
     return (
-        grouped.unionByName(marks).repartition("grp").sortWithinPartitions("grp", F.col("spans").isNull())
+        grouped.unionByName(marks).repartition(partitions, "grp").sortWithinPartitions("grp", F.col("spans").isNull())
         .mapInArrow(remove, f"{fields}, n_words long, n_removed long")
     )
 

@@ -326,3 +326,20 @@ def test_language_of_a_long_text_is_that_of_its_parts(monkeypatch, spark):
     parts = language.predict(model, texts)
     assert whole[0] == parts[0] and np.allclose(whole[1], parts[1])
     assert whole[0][0] == "en" and whole[0][1] == "und" and whole[0][2] == "de"
+
+
+def test_passages_are_sorted_in_parts_over_partitions_of_bounded_size(spark, monkeypatch):
+    words = [" ".join(f"w{i * 31 % 97 + j}" for j in range(60)) for i in range(40)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(words + words[:20])], "doc_id long, text string")
+    expected = sorted(map(tuple, substring_dedup.remove_repeated_passages(docs).collect()))
+    monkeypatch.setattr(substring_dedup, "PARTITION_BYTES", 1000)
+    found = substring_dedup.remove_repeated_passages(docs)
+    assert sorted(map(tuple, found.collect())) == expected
+    assert found.rdd.getNumPartitions() > 10
+
+    spans = np.zeros(4, substring_dedup._SPANS)
+    spans["doc_id"], spans["words"] = range(4), 60
+    strings = [text.encode() for text in (words[0], words[1], words[0], words[1])]
+    whole = substring_dedup.repeated_spans(strings, spans, 13)
+    monkeypatch.setattr(substring_dedup, "SORTED_AT_ONCE", 10)
+    assert len(whole) and np.array_equal(substring_dedup.repeated_spans(strings, spans, 13), whole)
