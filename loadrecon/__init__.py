@@ -5,4 +5,4 @@ what the warehouse loaded. Every job here reconciles any number of runs in one
 Spark job, keyed by ``run_id``, using DataFrame operations only.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -6,7 +6,8 @@ nothing; rows of a newer export (or more rows of the applied one) make the
 run's report be recomputed from all stored lines of the run and replace its
 rows whole. Stored lines, report and summary are append-only versioned tables
 (see ``versioned``); applying a batch twice, or after a restart, finds no new
-rows and changes nothing.
+rows and changes nothing. Whole lines are shuffled once to find the new ones and
+once for the report; everything else is decided by one row per run.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadrecon.operators.cleaning import LOAD_COLUMNS, REQUEST_COLUMNS
-from loadrecon.operators.current import KEY, current_lines
-from loadrecon.operators.reconcile import reconcile
-from loadrecon.operators.summary import run_metadata, run_summaries
+from loadrecon.operators.current import KEY
+from loadrecon.operators.summary import load_metadata, run_summaries
+from loadrecon.operators.versions import reports_of_versions
+from loadrecon.schema import REPORT_COLUMNS
 from loadrecon.sinks import versioned
 
 REQUEST_SCHEMA = "run_id string, exported_at timestamp, line_no bigint, item_code string, product_name string, quantity string"
@@ -34,53 +35,55 @@ SUMMARY_SCHEMA = (
     "run_id string, project string, load_sheet string, total_requested bigint, total_loaded bigint, "
     "overall_fulfilment double, pending_items bigint"
 )
-META_COLUMNS = ["project", "load_sheet"]
+SIDES = {"request_lines": REQUEST_SCHEMA, "load_lines": LOAD_SCHEMA}
 
 
 def _columns(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def _new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch rows not stored yet and not older than the run's applied export."""
-    batch = batch.dropDuplicates(KEY)
-    mine = versioned.of_runs(stored, batch)
-    applied = mine.groupBy("run_id").agg(F.max("exported_at").alias("applied_at"))
-    fresh = batch.join(mine.select(*KEY), KEY, "left_anti")
+def _touched_runs(stored: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """run_id, request_at, load_at: the exports that now count, for runs with new lines not older than the applied export."""
+    times = None
+    for side in SIDES:
+        for lines, is_new in ((stored[side], False), (new[side], True)):
+            found = lines.select("run_id", "exported_at", F.lit(side).alias("side"), F.lit(is_new).alias("is_new"))
+            times = found if times is None else times.unionByName(found)
+    per_side = times.groupBy("run_id", "side").agg(
+        F.max("exported_at").alias("at"),
+        F.max(F.when(~F.col("is_new"), F.col("exported_at"))).alias("applied_at"),
+        F.max(F.when(F.col("is_new"), F.col("exported_at"))).alias("arrived_at"),
+        F.bool_or("is_new").alias("has_new"),
+    )
+    changes = F.col("has_new") & (F.col("applied_at").isNull() | (F.col("arrived_at") >= F.col("applied_at")))
+    at = {side: F.max(F.when(F.col("side") == side, F.col("at"))) for side in SIDES}
     return (
-        fresh.join(applied, "run_id", "left")
-        .filter(F.col("applied_at").isNull() | (F.col("exported_at") >= F.col("applied_at")))
-        .drop("applied_at")
+        per_side.groupBy("run_id")
+        .agg(at["request_lines"].alias("request_at"), at["load_lines"].alias("load_at"), F.bool_or(changes).alias("changed"))
+        .where("changed")
+        .drop("changed")
     )
 
 
 def apply_batch(spark: SparkSession, folder: str, request_batch: DataFrame, load_batch: DataFrame) -> bool:
     """Apply one batch of line rows to the standing table in `folder`; True when some run changed."""
-    request_batch = request_batch.select(*_columns(REQUEST_SCHEMA))
-    load_batch = load_batch.select(*_columns(LOAD_SCHEMA))
-    stored_request = versioned.read_or_empty(spark, f"{folder}/request_lines", REQUEST_SCHEMA + ", run_bucket int")
-    stored_load = versioned.read_or_empty(spark, f"{folder}/load_lines", LOAD_SCHEMA + ", run_bucket int")
-    new_request = _new_rows(request_batch, stored_request).checkpoint(eager=True)
-    new_load = _new_rows(load_batch, stored_load).checkpoint(eager=True)
-    touched = new_request.select("run_id").unionByName(new_load.select("run_id")).distinct()
+    attempt = versioned.new_attempt()
+    batch = {"request_lines": request_batch, "load_lines": load_batch}
+    batch = {side: lines.select(*_columns(SIDES[side])) for side, lines in batch.items()}
+    arrived = batch["request_lines"].select("run_id").unionByName(batch["load_lines"].select("run_id"))
+    stored = {side: versioned.stored_rows(spark, folder, side, schema, arrived) for side, schema in SIDES.items()}
+    new = {side: versioned.store_new_rows(batch[side], stored[side], KEY, folder, side, attempt) for side in SIDES}
+    touched = _touched_runs(stored, new).checkpoint(eager=True)
     if touched.isEmpty():
         return False
 
-    request_all = versioned.of_runs(stored_request, touched).unionByName(new_request)
-    load_all = versioned.of_runs(stored_load, touched).unionByName(new_load)
-    request_now = current_lines(request_all, REQUEST_COLUMNS)
-    load_now = current_lines(load_all, LOAD_COLUMNS + META_COLUMNS)
-    applied = (
-        request_now.groupBy("run_id").agg(F.max("exported_at").alias("applied_request_at"))
-        .join(load_now.groupBy("run_id").agg(F.max("exported_at").alias("applied_load_at")), "run_id", "full_outer")
+    request_all, load_all = (stored[side].unionByName(new[side]) for side in SIDES)
+    report = reports_of_versions(request_all, load_all, touched).select(
+        *REPORT_COLUMNS, F.col("version.request_at").alias("applied_request_at"), F.col("version.load_at").alias("applied_load_at")
     )
-    attempt = versioned.new_attempt()
-    report = reconcile(request_now, load_now).join(applied, "run_id", "left")
     written = versioned.write_attempt(report, folder, "report", attempt)
-    versioned.write_attempt(run_summaries(written, run_metadata(request_now, load_now)), folder, "summary", attempt)
+    versioned.write_attempt(run_summaries(written, load_metadata(load_all)), folder, "summary", attempt)
     versioned.commit_versions(spark, folder, touched.withColumn("valid", F.lit(True)), attempt)
-    versioned.append(new_request, f"{folder}/request_lines")
-    versioned.append(new_load, f"{folder}/load_lines")
     return True
 
 

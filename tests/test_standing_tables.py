@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from executed_plans import shuffles_by_item
 from stored_tables import assert_same_rows, data_dir
 from loadrecon.plans import jobs
 from loadrecon.session import ensure_checkpoint_dir
@@ -70,6 +71,43 @@ def test_stopped_batch_leaves_no_rows(spark, monkeypatch):
     assert [r.total_requested for r in upsert.current_summary(spark, folder).collect()] == [5]
 
 
+def _made_up_lines(spark, run, day, quantities):
+    """Request and load lines of one made-up export; every load line is there twice."""
+    at = dt.datetime(2025, 1, day)
+    request = [(run, at, n, f"A{n}", "Panel", str(q)) for n, q in enumerate(quantities, 1)]
+    load = [(run, at, n, f"A{n}", None, str(q), "Seleccionado", "P1", "Site", "HC-1") for n, q in enumerate(quantities, 1)]
+    return spark.createDataFrame(request, upsert.REQUEST_SCHEMA), spark.createDataFrame(load + load, upsert.LOAD_SCHEMA)
+
+
+def test_report_of_a_batch_shuffles_lines_once(spark, tmp_path, monkeypatch):
+    ensure_checkpoint_dir(spark)
+    write, shuffles = upsert.versioned.write_attempt, {}
+
+    def watched(df, folder, name, attempt):
+        shuffles[name] = shuffles_by_item(df)
+        return write(df, folder, name, attempt)
+
+    monkeypatch.setattr(upsert.versioned, "write_attempt", watched)
+    assert upsert.apply_batch(spark, str(tmp_path / "standing"), *_made_up_lines(spark, "r", 1, [1, 2]))
+    # The lines, and the few rows that say which exports count.
+    assert shuffles["report"] <= 2
+
+
+def test_batch_of_many_runs_with_long_exports(spark, tmp_path, monkeypatch):
+    """Stored rows of other runs are left out, and lines that are dealt over several tasks count once."""
+    ensure_checkpoint_dir(spark)
+    for name, value in (("RUN_BUCKETS", 1), ("FEW_RUNS", 0), ("LINES_TOGETHER", 2)):
+        monkeypatch.setattr(upsert.versioned, name, value)
+    folder = str(tmp_path / "standing")
+    first, other, newer = (_made_up_lines(spark, *x) for x in (("r", 1, range(1, 8)), ("s", 1, [5]), ("r", 2, [9, 9, 9])))
+    assert upsert.apply_batch(spark, folder, first[0].union(other[0]), first[1].union(other[1]))
+    assert upsert.apply_batch(spark, folder, *newer)
+    assert not upsert.apply_batch(spark, folder, *first)
+    got = {(r.run_id, r.item_code): (r.requested_qty, r.loaded_qty) for r in upsert.current_report(spark, folder).collect()}
+    assert got == {("r", "A1"): (9, 9), ("r", "A2"): (9, 9), ("r", "A3"): (9, 9), ("s", "A1"): (5, 5)}
+    assert upsert.current_report(spark, folder).count() == 4
+
+
 def test_batch_reads_buckets_of_its_runs_only(spark, tmp_path):
     versioned = upsert.versioned
     versioned.append(spark.range(500).select(F.col("id").cast("string").alias("run_id")), str(tmp_path / "lines"))
