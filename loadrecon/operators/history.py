@@ -1,9 +1,9 @@
 """What each run's report said at any time, from all exports of the run.
 
 Every distinct export time of a run, on either side, is a version of its report: the
-report over the newest lines that each side had by then. Versions are reconciled together,
-as if each were a run of its own, and rows that stay the same from one version to the next
-are joined into one stretch of time.
+report over the newest lines that each side had by then. All versions are reconciled in one
+pass over the lines, and rows that stay the same from one version to the next are joined into
+one stretch of time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadrecon.operators.reconcile import reconcile
+from loadrecon.operators.versions import reports_of_versions
 from loadrecon.schema import REPORT_COLUMNS
 
 
@@ -36,25 +36,18 @@ def report_versions(request_lines: DataFrame, load_lines: DataFrame) -> DataFram
     )
 
 
-def _lines_of_versions(lines: DataFrame, versions: DataFrame, side_at: str) -> DataFrame:
-    """The distinct lines behind every version, with the version in place of the run."""
-    version = F.struct("run_id", "number", "valid_from", "next_at").alias("version")
-    used = versions.select("run_id", F.col(side_at).alias("exported_at"), version)
-    return lines.distinct().join(used, ["run_id", "exported_at"]).drop("run_id").withColumnRenamed("version", "run_id")
-
-
-def report_history(request_lines: DataFrame, load_lines: DataFrame) -> DataFrame:
+def report_history(request_lines: DataFrame, load_lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The report columns with valid_from and valid_to: one row for each stretch in which a report row is unchanged.
 
     valid_to is the time of the first version without the row as it was, null if the run's last version has it.
+    Only the runs of `runs` (run_id, each once) are reported; the lines may hold others, but each line once.
     """
-    versions = report_versions(request_lines, load_lines)
-    report = reconcile(
-        _lines_of_versions(request_lines, versions, "request_at"), _lines_of_versions(load_lines, versions, "load_at")
-    )
-    key = ["run_id", "item_code", "product_name"]
+    versions = report_versions(request_lines, load_lines).join(runs, "run_id", "left_semi")
+    report = reports_of_versions(request_lines, load_lines, versions)
+    # With the slice, every step below finds its rows in one partition already.
+    key = ["run_id", "slice", "item_code", "product_name"]
     values = [c for c in REPORT_COLUMNS if c not in key]
-    rows = report.select("run_id.*", *[c for c in REPORT_COLUMNS if c != "run_id"])
+    rows = report.select("slice", *REPORT_COLUMNS, "version.number", "version.valid_from", "version.next_at")
     by_number = Window.partitionBy(*key).orderBy("number")
     now = F.struct("number", *values)
     before = F.lag(F.struct((F.col("number") + 1).alias("number"), *values)).over(by_number)

@@ -1,8 +1,9 @@
 """A standing table with every state of each run's report, corrected as exports arrive in any order.
 
 Each call stores the line rows that are new and writes the history of their runs anew, from
-all stored lines of those runs; other runs stay as they are. Lines are stored last, so a
-call that was stopped can be repeated, and one that brings nothing new changes nothing.
+all stored lines of those runs; other runs stay as they are. Stored lines count once their
+history does, so a call that was stopped can be repeated, and one that brings nothing new
+changes nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ LOAD_SCHEMA = (
     "run_id string, exported_at timestamp, line_no bigint, item_code string, original_code string, quantity string, "
     "issue_status string, pallet_id string"
 )
+SIDES = {"request_lines": REQUEST_SCHEMA, "load_lines": LOAD_SCHEMA}
 HISTORY_SCHEMA = (
     "run_id string, item_code string, product_name string, status string, substituted_by string, "
     "requested_qty bigint, loaded_qty bigint, difference bigint, fulfilment double, pallets string, "
@@ -28,22 +30,18 @@ HISTORY_SCHEMA = (
 
 def apply_exports(spark: SparkSession, folder: str, request_lines: DataFrame, load_lines: DataFrame) -> bool:
     """Add line rows to the history in `folder`; True when some run had new ones."""
-    sides = {"request_lines": (request_lines, REQUEST_SCHEMA), "load_lines": (load_lines, LOAD_SCHEMA)}
-    stored, new = {}, {}
-    for name, (lines, schema) in sides.items():
-        lines = lines.select(*[c.split()[0] for c in schema.split(", ")]).dropDuplicates(KEY)
-        stored[name] = versioned.read_or_empty(spark, f"{folder}/{name}", f"{schema}, run_bucket int")
-        known = versioned.of_runs(stored[name], lines).select(*KEY)
-        new[name] = lines.join(known, KEY, "left_anti").checkpoint(eager=True)
-    touched = new["request_lines"].select("run_id").unionByName(new["load_lines"].select("run_id")).distinct()
+    attempt = versioned.new_attempt()
+    batch = {"request_lines": request_lines, "load_lines": load_lines}
+    batch = {side: lines.select(*[c.split()[0] for c in SIDES[side].split(", ")]) for side, lines in batch.items()}
+    arrived = batch["request_lines"].select("run_id").unionByName(batch["load_lines"].select("run_id"))
+    stored = {side: versioned.stored_rows(spark, folder, side, schema, arrived) for side, schema in SIDES.items()}
+    new = {side: versioned.store_new_rows(batch[side], stored[side], KEY, folder, side, attempt) for side in SIDES}
+    touched = new["request_lines"].select("run_id").unionByName(new["load_lines"].select("run_id")).distinct().checkpoint(eager=True)
     if touched.isEmpty():
         return False
-    request_all, load_all = (versioned.of_runs(stored[name], touched).unionByName(new[name]) for name in sides)
-    attempt = versioned.new_attempt()
-    versioned.write_attempt(report_history(request_all, load_all), folder, "history", attempt)
+    request_all, load_all = (stored[side].unionByName(new[side]) for side in SIDES)
+    versioned.write_attempt(report_history(request_all, load_all, touched), folder, "history", attempt)
     versioned.commit_versions(spark, folder, touched.withColumn("valid", F.lit(True)), attempt)
-    for name in sides:
-        versioned.append(new[name], f"{folder}/{name}")
     return True
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from executed_plans import shuffles_by_item
 from stored_tables import assert_same_rows, data_dir
 from loadrecon.operators.reconcile import reconcile
 from loadrecon.operators.current import current_lines
@@ -57,6 +58,23 @@ def test_history_of_a_made_up_run(spark, tmp_path):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_all_versions_come_from_one_shuffle_of_the_lines(spark, tmp_path, monkeypatch):
+    ensure_checkpoint_dir(spark)
+    # Made-up lines of one run.
+    request = spark.createDataFrame([("r", _day(1), 1, "A", "Panel", "5")], history.REQUEST_SCHEMA)
+    load = spark.createDataFrame([("r", _day(2), 1, "A", None, "3", "Seleccionado", "P1")], history.LOAD_SCHEMA)
+    write, shuffles = history.versioned.write_attempt, []
+
+    def watched(df, *place):
+        shuffles.append(shuffles_by_item(df))
+        return write(df, *place)
+
+    monkeypatch.setattr(history.versioned, "write_attempt", watched)
+    assert history.apply_exports(spark, str(tmp_path / "history"), request, load)
+    # The lines, and the few rows that say which exports count.
+    assert len(shuffles) == 1 and shuffles[0] <= 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_history_ends_in_the_current_report(spark, folder):
     found = jobs.report_history(spark, data_dir(folder))
