@@ -16,6 +16,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ class WordEncoder:
     punctuation, need no more than the merges; the tokenizer itself takes all others.
     """
 
-    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|]*)")
-    WORD_END = b"\xff"  # a byte that no text holds stands for the end of a word
+    #: A line that is one plain word: letters, then punctuation, of which each part is merged on its own.
+    PLAIN = re.compile(r"^([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|]*)$", re.MULTILINE)
+    WORD_END = b" "  # no word holds white space, so a space can stand for the end of a part and a line feed for that of a word
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps every core busy
@@ -60,23 +62,30 @@ class WordEncoder:
             if token not in special:
                 whole = token.removesuffix(suffix)
                 ranks[bytes(map(as_byte.__getitem__, whole)) + self.WORD_END * (whole != token)] = rank
-        self.merges = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+        self.line_feed = ranks[b"\n"]
         self.ids: dict[bytes, bytes] = {}
 
-    def encode_word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if plain := self.PLAIN.fullmatch(text):
-            parts = [part.lower().encode() + self.WORD_END for part in plain.groups() if part]
-            return b"".join(array("I", self.merges._encode_single_piece(part)).tobytes() for part in parts)
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of every word; all plain words are encoded in one call."""
+        lines = b"\n".join([*words, b""]).decode()
+        # Only parts of plain words get an end, and what has none is passed over.
+        ids = np.array(self.merges.encode_ordinary(self.PLAIN.sub(r"\1 \2 ", lines).lower()), "<u4")
+        ends = np.flatnonzero(ids == self.line_feed)
+        found = ids.tobytes()
+        for word, start, end in zip(words, [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
+            yield found[4 * start : 4 * end] if start < end else self.encode_other(word.decode())
+
+    def encode_other(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit numbers."""
         words = [text.encode().split() for text in texts]
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
-        for word in set().union(*words).difference(self.ids):
-            self.ids[word] = self.encode_word(word)
+        if new := list(set().union(*words).difference(self.ids)):
+            self.ids.update(zip(new, self.encode_words(new)))
         return [b"".join(map(self.ids.__getitem__, own)) for own in words]
 
 

@@ -343,3 +343,14 @@ def test_passages_are_sorted_in_parts_over_partitions_of_bounded_size(spark, mon
     whole = substring_dedup.repeated_spans(strings, spans, 13)
     monkeypatch.setattr(substring_dedup, "SORTED_AT_ONCE", 10)
     assert len(whole) and np.array_equal(substring_dedup.repeated_spans(strings, spans, 13), whole)
+
+
+def test_new_plain_words_are_encoded_together(monkeypatch):
+    encoder = packing.WordEncoder(os.path.join(VOCABULARIES, "word_bpe_49k.json"))
+    words = ["Straße,", "K", "ÀB?!", "|", "it's", "a-b", *(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}." for i in range(600))]
+    expected = [np.array(encoder.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in words]
+    others = []
+    encode_other = encoder.encode_other
+    monkeypatch.setattr(encoder, "encode_other", lambda word: others.append(word) or encode_other(word))
+    assert encoder.encode(words) == expected
+    assert sorted(others) == ["a-b", "it's"]
