@@ -197,6 +197,8 @@ def keep_first_rows(docs: DataFrame, *, shingle_words: int = 3, distance: int =
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint_of(text.encode(), shingle_words) for text in texts], np.uint64).view(np.int64))
 
+    # Otherwise the join would compute all fingerprints a second time, in workers of their own, to look for nulls.
+    fingerprint = fingerprint.asNondeterministic()
     _, groups = _grouped_fingerprints(docs, shingle_words, distance)
     rows = docs.select(F.struct(*docs.columns).alias("row"), fingerprint(F.coalesce("text", F.lit(""))).alias("fingerprint"))
     # Each task drops all but its own first row of a group before rows are exchanged.

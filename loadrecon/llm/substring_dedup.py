@@ -6,6 +6,10 @@ packed string to the bucket of that minimiser, so a word is moved about three ti
 not once for every window it is in. Equal windows have equal minimisers and meet in one
 bucket, where sorting brings them together and shows the first document of each exactly.
 
+A minimiser that stands all over the corpus would fill its bucket. So word pairs that a
+sample shows to be frequent are minimisers only of windows that have no rarer pair. The
+sample decides where windows meet, never which of them are equal.
+
 From every PACKED_BYTES of text a packed string is sent once, for the first document that
 holds it, and a bucket keeps only the first holder of those that arrive in several copies.
 So a passage that a third of all documents share fills neither the exchange nor its bucket.
@@ -35,6 +39,10 @@ PARTITION_BYTES = 8 << 20
 SORTED_AT_ONCE = 1 << 17
 #: Repeats that a bucket gathers before it hands them on.
 REPEATS_AT_ONCE = 1 << 16
+#: Occurrences in the corpus that make a word pair frequent, and bits of a pair's hash that tell frequent ones.
+FREQUENT, FREQUENT_BITS = 1 << 14, 22
+#: The sample for frequent pairs has this share of the text, but at least so many bytes.
+SAMPLED_SHARE, SAMPLED_BYTES = 1 / 1024, 16 << 20
 #: Stands for a null doc_id, which comes after all others.
 NO_ID = np.iinfo(np.int64).max
 
@@ -46,21 +54,51 @@ def split_words(text: str) -> list[bytes]:
     return text.encode().split()
 
 
-def minimisers(codes: np.ndarray, window: int) -> np.ndarray:
-    """The least hash of two neighbouring words in every window of words, given by their 64-bit codes."""
+def word_codes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+
+
+def pair_hashes(codes: np.ndarray, window: int) -> np.ndarray:
+    """Hashes of every two neighbouring words, given by their 64-bit codes; of single words for windows of one."""
     pairs = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] if window > 1 else codes
-    pairs = (pairs ^ pairs >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    return (pairs ^ pairs >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def minimisers(codes: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
+    """The least hash of two neighbouring words in every window of words, frequent pairs after all others.
+
+    `frequent` says for the first FREQUENT_BITS bits of a pair's hash whether it is frequent.
+    """
+    pairs = pair_hashes(codes, window)
+    pairs = pairs >> np.uint64(1) | frequent[pairs >> np.uint64(64 - FREQUENT_BITS)].astype(np.uint64) << np.uint64(63)
     span, width = max(1, window - 1), 1
     while 2 * width <= span:
         pairs, width = np.minimum(pairs[:-width], pairs[width:]), 2 * width
     return np.minimum(pairs[: width - span], pairs[span - width :]) if width < span else pairs
 
 
+def frequent_pairs(docs: DataFrame, window: int, size: int) -> np.ndarray:
+    """Beginnings (FREQUENT_BITS bits) of the hashes of frequent word pairs, from a sample of `size` bytes of text."""
+    share = min(1.0, max(SAMPLED_SHARE, SAMPLED_BYTES / max(1, size)))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            hashes = [pair_hashes(word_codes(split_words(text)).astype(np.uint64), window) for text in texts_of(batch)]
+            found, times = np.unique(np.concatenate(hashes) >> np.uint64(64 - FREQUENT_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(times.astype(np.int64))], ["pair", "times"])
+
+    sample = docs.select(F.substring("text", 1, PACKED_BYTES).alias("text")).sample(share, seed=1)
+    counted = sample.mapInArrow(count, "pair int, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    return counted.where(F.col("times") >= FREQUENT * share).select("pair").toArrow().column("pair").to_numpy()
+
+
 class _Packer:
     """Packs the super-k-mers of one stretch of documents, in order of doc_id."""
 
-    def __init__(self, window: int, buckets: int):
+    def __init__(self, window: int, buckets: int, frequent: np.ndarray):
         self.window, self.buckets = window, buckets
+        self.frequent = np.zeros(1 << FREQUENT_BITS, bool)
+        self.frequent[frequent] = True
 
     def rows(self, docs: list[tuple[int, str]]) -> Iterator[tuple[int, bytes, bytes]]:
         """Bucket, packed strings and their spans; known repeats go to no bucket (-1)."""
@@ -68,7 +106,7 @@ class _Packer:
         texts, codes, lengths, checks = [], [], [], []
         for _, raw in docs:  # the words of one document at a time are objects of their own
             own = split_words(raw)
-            codes.append(np.fromiter(map(zlib.crc32, own), np.uint32, len(own)))
+            codes.append(word_codes(own))
             lengths.append(np.fromiter(map(len, own), np.int32, len(own)))
             checks.append(zlib.crc32(raw.encode()))
             if own:
@@ -78,7 +116,7 @@ class _Packer:
             return
         ends_of_docs = np.cumsum(sizes)
         doc = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
-        least = minimisers(np.concatenate(codes).astype(np.uint64), self.window)
+        least = minimisers(np.concatenate(codes).astype(np.uint64), self.window, self.frequent)
         whole = doc[: len(least)] == doc[self.window - 1 :]  # windows within one document
         first = np.flatnonzero(whole & np.append(True, (least[1:] != least[:-1]) | (doc[1 : len(least)] != doc[: len(least) - 1])))
         # A super-k-mer ends with the last window before the next one or its document's end.
@@ -112,17 +150,17 @@ def repeated_spans(strings: list[bytes], spans: np.ndarray, window: int) -> np.n
     windows, with documents in order, puts the first holder of each window in front.
     """
     order = np.argsort(spans["doc_id"], kind="stable")
-    text = np.frombuffer(b"\n".join(strings[i] for i in order) + b"\n", np.uint8)
+    data = b"\n".join([*(strings[i] for i in order), b""])
+    text = np.frombuffer(data, np.uint8)
     spans = spans[order]
     ends = np.flatnonzero((text == 0x20) | (text == 0x0A))
     starts = np.append(0, ends[:-1] + 1)
     string = np.repeat(np.arange(len(spans)), spans["words"])
     first = np.flatnonzero(string[: len(string) - window + 1] == string[window - 1 :])
-    data = text.tobytes()
     stops = ends[first + window - 1]
     # Equal windows have equal sums of bytes, so they are sorted together, part by part.
-    sums = np.append(0, np.cumsum(text, dtype=np.int64))
-    part = (sums[stops] - sums[starts[first]]) % (len(first) // SORTED_AT_ONCE + 1)
+    sums = np.append(0, np.cumsum(np.add.reduceat(text, starts, dtype=np.int64) - text[ends]))
+    part = (sums[first + window] - sums[first]) % (len(first) // SORTED_AT_ONCE + 1)
     again = np.zeros(len(first), bool)
     for own in (np.flatnonzero(part == i) for i in range(len(first) // SORTED_AT_ONCE + 1)):
         if not len(own):
@@ -164,11 +202,11 @@ def group_of(doc_id: Column, groups: int) -> Column:
     return F.pmod(doc_id.bitwiseXOR(low).bitwiseXOR(high), F.lit(groups).cast("long"))
 
 
-def find_repeats(docs: DataFrame, window: int, buckets: int, groups: int, partitions: int) -> DataFrame:
+def find_repeats(docs: DataFrame, window: int, buckets: int, groups: int, partitions: int, frequent: np.ndarray) -> DataFrame:
     """Rows (grp, spans) that together say which words of which document are repeats."""
-    packer = _Packer(window, buckets)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = _Packer(window, buckets, frequent)
         squeeze = zstandard.ZstdCompressor(level=3).compress
 
         def flush(held: list[tuple[int, str]]) -> pa.RecordBatch:
@@ -235,7 +273,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size / BUCKET_BYTES))
     partitions = max(1, math.ceil(size / PARTITION_BYTES))
-    marks = find_repeats(docs.select("doc_id", "text"), window, groups, groups, partitions)
+    frequent = frequent_pairs(docs, window, size) if groups > 1 else np.zeros(0, np.int32)
+    marks = find_repeats(docs.select("doc_id", "text"), window, groups, groups, partitions, frequent)
     group = group_of(F.coalesce("doc_id", F.lit(int(NO_ID))), groups)
     grouped = docs.select(group.alias("grp"), F.struct(*docs.columns).alias("doc"), F.lit(None).cast("binary").alias("spans"))
     marks = marks.select("grp", F.lit(None).cast(grouped.schema["doc"].dataType).alias("doc"), "spans")

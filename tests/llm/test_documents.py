@@ -345,6 +345,31 @@ def test_passages_are_sorted_in_parts_over_partitions_of_bounded_size(spark, mon
     assert len(whole) and np.array_equal(substring_dedup.repeated_spans(strings, spans, 13), whole)
 
 
+def test_frequent_word_pair_fills_no_bucket(spark, monkeypatch):
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    codes = substring_dedup.word_codes([word.encode() for word in words]).astype(np.uint64)
+    least = int(np.argmin(substring_dedup.pair_hashes(codes, 13)))  # as a minimiser, this pair would win in every window
+    pair = " ".join(words[least : least + 2])
+    texts = [" ".join(f"{' '.join(draw.choices(words, k=8))} {pair}" for _ in range(40)) for _ in range(50)]
+    monkeypatch.setattr(substring_dedup, "FREQUENT", 1000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frequent = substring_dedup.frequent_pairs(docs, 13, sum(map(len, texts)))
+    assert len(frequent) == 1
+
+    def fullest(known: np.ndarray) -> float:
+        sizes = [len(strings) for _, strings, _ in substring_dedup._Packer(13, 20, known).rows(list(enumerate(texts)))]
+        return max(sizes) / sum(sizes)
+
+    assert fullest(frequent[:0]) > 0.5
+    assert fullest(frequent) < 0.15
+
+
+def test_near_duplicates_are_fingerprinted_once(odd_docs):
+    plan = simhash.keep_first_rows(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_new_plain_words_are_encoded_together(monkeypatch):
     encoder = packing.WordEncoder(os.path.join(VOCABULARIES, "word_bpe_49k.json"))
     words = ["Straße,", "K", "ÀB?!", "|", "it's", "a-b", *(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}." for i in range(600))]
